@@ -22,7 +22,7 @@ SECONDS_PER_DAY = 86400
 
 def valid_date(text: Column) -> Column:
     """The date written as ``yyyy-MM-dd`` in ``text``; null when null or malformed."""
-    return F.when(text.rlike(DATE_REGEX), F.try_to_date(text, F.lit(DATE_PATTERN)))
+    return F.when(text.rlike(DATE_REGEX), F.try_to_date(text, DATE_PATTERN))
 
 
 def iso_timestamp(text: Column) -> Column:

@@ -9,8 +9,9 @@ session's shared folder (see :func:`flightdeck.session.run_dir`).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flightdeck.operators import traffic
+from flightdeck.operators import explore, flatten, insights, quality, status, traffic
 from flightdeck.sources import tables
 
 
@@ -76,3 +77,134 @@ def live_airport_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 def airport_code_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airport codes that appear under more than one name."""
     return traffic.airport_code_conflicts(tables.flight_records(spark, data_dir))
+
+
+# --- flight status -----------------------------------------------------------------------
+
+def flight_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored flights per status, exactly as stored."""
+    return status.status_counts(tables.flight_records(spark, data_dir))
+
+
+def flight_status_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily counts of cancelled and delayed flights."""
+    return status.status_trend(tables.flight_records(spark, data_dir))
+
+
+def cancelled_delayed_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cancelled and delayed flights of the store."""
+    flights = status.filter_status(tables.flight_records(spark, data_dir))
+    return flights.select("batch_id", "flight_date", "flight_status",
+                          F.col("flight.iata").alias("flight_iata"),
+                          F.col("departure.iata").alias("departure_iata"),
+                          F.col("arrival.iata").alias("arrival_iata"),
+                          F.col("departure.delay").alias("departure_delay"),
+                          F.col("arrival.delay").alias("arrival_delay"))
+
+
+def status_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each flight status's share of all stored flights."""
+    return status.status_share(tables.flight_records(spark, data_dir))
+
+
+def status_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For cancelled and for delayed flights, the flight date with the most flights."""
+    return status.status_peaks(status.status_trend(tables.flight_records(spark, data_dir)))
+
+
+# --- dashboard insights ------------------------------------------------------------------
+
+def _top_reports(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    flights = tables.flight_records(spark, data_dir)
+    return {
+        "total_traffic": traffic.busiest_airports(flights),
+        "departure_count": traffic.busiest_departures(flights),
+        "arrival_count": traffic.busiest_arrivals(flights),
+    }
+
+
+def latest_day_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flight records of the latest valid flight date in the store."""
+    day = insights.latest_day(tables.flight_records(spark, data_dir))
+    return day.select("batch_id", "ingested_at", "flight_date", "flight_status",
+                      F.col("flight.iata").alias("flight_iata"),
+                      F.col("departure.iata").alias("departure_iata"),
+                      F.col("arrival.iata").alias("arrival_iata"))
+
+
+def latest_day_arrival_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shares of arrivals among the latest day's three busiest arrival airports."""
+    top = traffic.busiest_arrivals(tables.flight_records(spark, data_dir))
+    return insights.latest_day_share(top, "arrival_count")
+
+
+def latest_day_departure_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shares of departures among the latest day's three busiest departure airports."""
+    top = traffic.busiest_departures(tables.flight_records(spark, data_dir))
+    return insights.latest_day_share(top, "departure_count")
+
+
+def airport_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each airport's summed top-three values per metric, ordering the report charts."""
+    return insights.airport_totals(_top_reports(spark, data_dir)).orderBy(
+        "metric", F.col("total").desc(), F.col("airport_code").asc_nulls_first())
+
+
+def traffic_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date-by-airport matrix of the busiest-airports report (total traffic)."""
+    top = traffic.busiest_airports(tables.flight_records(spark, data_dir))
+    return insights.traffic_pivot(top, "total_traffic")
+
+
+def top_hub_by_metric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per traffic metric, the single busiest airport-day of the top-three reports."""
+    return insights.top_hub(_top_reports(spark, data_dir))
+
+
+# --- exploration -------------------------------------------------------------------------
+
+def aircraft_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights and distinct flight days per aircraft registration."""
+    return explore.aircraft_utilization(tables.flight_records(spark, data_dir))
+
+
+def codeshare_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each airline's flights are sold under a partner's code."""
+    return explore.codeshare_insights(tables.flight_records(spark, data_dir))
+
+
+def flight_delay_explorer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrival delay figures per airline."""
+    return explore.flight_delay_explorer(tables.flight_records(spark, data_dir))
+
+
+def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of arrival delay per airline."""
+    return explore.approx_delay_quantiles(tables.flight_records(spark, data_dir))
+
+
+def approx_airport_distinct_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct flight codes departing each airport per flight date."""
+    return explore.approx_airport_distinct_flights(tables.flight_records(spark, data_dir))
+
+
+# --- data quality ------------------------------------------------------------------------
+
+def duplicate_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch: rows, distinct rows, exact duplicates and redelivered records."""
+    return quality.duplicate_report(tables.flight_records(spark, data_dir))
+
+
+def late_arriving_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery day: records delivered more than two days after their flight date."""
+    return quality.late_arrivals(tables.flight_records(spark, data_dir))
+
+
+def loaded_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct flight dates held in the store, with row counts."""
+    return quality.loaded_dates(tables.flight_records(spark, data_dir))
+
+
+def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, columns and labelled rows of the flat flight table."""
+    return quality.table_profile(flatten.flatten_structs(tables.flight_records(spark, data_dir)))
