@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightdeck.model import features, metrics
 from flightdeck.operators import explore, flatten, insights, quality, status, traffic
 from flightdeck.sources import tables
 
@@ -208,3 +209,106 @@ def loaded_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, columns and labelled rows of the flat flight table."""
     return quality.table_profile(flatten.flatten_structs(tables.flight_records(spark, data_dir)))
+
+
+# --- delay model features and stand-in evaluation ------------------------------------------
+
+def flatten_flight_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 48-column flat table every report and the model read."""
+    return flatten.flatten_structs(tables.flight_records(spark, data_dir))
+
+
+def legacy_flatten_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The legacy 43-column flat layout."""
+    return flatten.legacy_flatten(tables.flight_records(spark, data_dir))
+
+
+def schedule_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scheduled arrival text parsed to a UTC instant."""
+    flights = tables.flight_records(spark, data_dir)
+    return flights.select("batch_id", F.col("flight.iata").alias("flight_iata"),
+                          F.col("arrival.scheduled").alias("arrival_scheduled"),
+                          features.schedule_timestamp(flights).alias("sched_ts"))
+
+
+def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """UTC hour, weekday, day, month and ISO week of each scheduled arrival."""
+    rows = features.with_calendar_features(tables.flight_records(spark, data_dir))
+    return rows.select("batch_id", F.col("flight.iata").alias("flight_iata"),
+                       F.col("arrival.scheduled").alias("arrival_scheduled"), *features.CALENDAR)
+
+
+def delay_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights with a known arrival delay, labelled delayed (> 15 minutes) or not."""
+    rows = features.labelled(tables.flight_records(spark, data_dir))
+    return rows.select("batch_id", "flight_date", F.col("flight.iata").alias("flight_iata"),
+                       F.col("arrival.delay").alias("arrival_delay"), features.LABEL)
+
+
+def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled flights per delay class."""
+    return features.class_distribution(features.labelled(tables.flight_records(spark, data_dir)))
+
+
+def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-class training weights and weighted class sizes."""
+    return features.class_weights(features.labelled(tables.flight_records(spark, data_dir)))
+
+
+def keyed_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The layout-independent 80/20 split of the labelled flights."""
+    rows = features.with_split(features.labelled(tables.flight_records(spark, data_dir)))
+    return rows.select("batch_id", F.col("flight.iata").alias("flight_iata"), "flight_date",
+                       F.col("arrival.scheduled").alias("arrival_scheduled"), features.LABEL, "side")
+
+
+def _labelled_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = features.labelled(tables.flight_records(spark, data_dir))
+    return rows.withColumns(features.categorical_inputs(rows))
+
+
+def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four categorical inputs indexed by descending frequency."""
+    return features.category_vocabulary(_labelled_inputs(spark, data_dir))
+
+
+def request_vocabulary_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inputs of each prediction request that the model never saw in training."""
+    vocab = features.category_vocabulary(_labelled_inputs(spark, data_dir))
+    requests = tables.prediction_requests(spark, data_dir).dropDuplicates(["request_id"])
+    return features.unknown_inputs(requests, vocab)
+
+
+def departure_delay_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stand-in scored rows: departure delay as a predictor of a late arrival."""
+    return features.departure_delay_scores(tables.flight_records(spark, data_dir))
+
+
+def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per true and predicted label of the stand-in predictions."""
+    return metrics.confusion_matrix(departure_delay_scores(spark, data_dir))
+
+
+def precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts, precision and recall of the stand-in predictions."""
+    return metrics.precision_recall(metrics.confusion_counts(departure_delay_scores(spark, data_dir)))
+
+
+def accuracy_weighted_f1(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy and class-size-weighted F1 of the stand-in predictions."""
+    return metrics.accuracy_f1(metrics.confusion_counts(departure_delay_scores(spark, data_dir)))
+
+
+def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact ROC curve of the stand-in scores."""
+    return metrics.roc_curve(departure_delay_scores(spark, data_dir))
+
+
+def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact area under the ROC curve of the stand-in scores."""
+    return metrics.roc_auc(departure_delay_scores(spark, data_dir))
+
+
+def binned_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area under the ROC curve of the stand-in scores from at most 1,000 thresholds."""
+    return metrics.binned_roc_auc(departure_delay_scores(spark, data_dir))
