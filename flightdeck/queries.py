@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from flightdeck.model import features, metrics
 from flightdeck.operators import explore, flatten, insights, quality, status, traffic
-from flightdeck.sources import tables
+from flightdeck.plans import ingest
+from flightdeck.session import run_dir
+from flightdeck.sources import envelopes, tables
 
 
 # --- airport traffic -------------------------------------------------------------------
@@ -312,3 +314,43 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def binned_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area under the ROC curve of the stand-in scores from at most 1,000 thresholds."""
     return metrics.binned_roc_auc(departure_delay_scores(spark, data_dir))
+
+
+# --- API envelopes, NDJSON ---------------------------------------------------------------
+
+def validate_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One verdict per stored API response: valid or why not, and its record count."""
+    return envelopes.envelope_verdicts(tables.api_responses(spark, data_dir))
+
+
+def envelope_pagination_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claimed page counts of valid envelopes against the records they hold."""
+    return envelopes.pagination_check(tables.api_responses(spark, data_dir))
+
+
+def ingest_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unpacks every valid stored response into the nested store; returns the records
+    flattened, keyed by response and position."""
+    out = run_dir(spark, "ingest_envelopes")
+    records = ingest.ingest_envelopes(tables.api_responses(spark, data_dir),
+                                      f"{out}/store", f"{out}/quarantine")
+    return flatten.flatten_structs(records)
+
+
+def repack_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the stored records back out as envelope files of 100 records and returns
+    the pages as written."""
+    out = run_dir(spark, "repack_envelopes")
+    pages = envelopes.repack(tables.flight_records(spark, data_dir))
+    envelopes.write_envelope_files(pages, out)
+    written = envelopes.read_envelope_files(spark, out)
+    pag = F.from_json("body", "pagination struct<count: bigint, total: bigint>")["pagination"]
+    return written.select("page_no", pag["count"].cast("int").alias("record_count"),
+                          pag["total"].alias("total"), "body")
+
+
+def export_ndjson(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exports the nested store as newline-delimited JSON and returns the written lines."""
+    out = run_dir(spark, "export_ndjson")
+    envelopes.write_ndjson(tables.flight_records(spark, data_dir), out)
+    return spark.read.text(out).select(F.col("value").alias("line"))
