@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightdeck.model import features, metrics
-from flightdeck.operators import explore, flatten, insights, quality, status, traffic
+from flightdeck.operators import explore, flatten, insights, quality, status, store, traffic
 from flightdeck.plans import ingest
 from flightdeck.session import run_dir
 from flightdeck.sources import envelopes, tables
@@ -354,3 +354,28 @@ def export_ndjson(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "export_ndjson")
     envelopes.write_ndjson(tables.flight_records(spark, data_dir), out)
     return spark.read.text(out).select(F.col("value").alias("line"))
+
+
+# --- rolling-window store and current state -----------------------------------------------
+
+def rolling_window_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First load of an empty store: the ten flight days ending two days before the run
+    date (the newest delivery day); returns the stored rows flattened."""
+    flights = tables.flight_records(spark, data_dir)
+    root = run_dir(spark, "store")
+    store.backfill_window(spark, root, flights, store.latest_delivery_day(flights))
+    return flatten.flatten_structs(store.read_store(spark, root))
+
+
+def rolling_window_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store left by replaying daily window maintenance over every delivery day."""
+    return store.replay_window(tables.flight_records(spark, data_dir))
+
+
+def latest_flight_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merges every delivery into a current-state table keyed by flight and returns it."""
+    deliveries = tables.flight_records(spark, data_dir)
+    state = store.merge_state(store.empty_state(spark), store.latest_state(deliveries))
+    path = run_dir(spark, "flight_state")
+    state.write.mode("error").parquet(path)
+    return spark.read.parquet(path).select(*store.STATE_COLUMNS)
