@@ -63,6 +63,22 @@ def accuracy_f1(counts: DataFrame) -> DataFrame:
                          weighted.cast("double").alias("weighted_f1"))
 
 
+def quality_row(counts: DataFrame, auc: Column) -> DataFrame:
+    """All figures of a confusion-count row: test rows, counts, accuracy, weighted F1,
+    precision, recall and the given AUC."""
+    tp, fp, tn, fn = (F.col(c) for c in ("tp", "fp", "tn", "fn"))
+    rows = tp + fp + tn + fn
+    f1_pos = _f1(_ratio(tp, tp + fp), _ratio(tp, tp + fn))
+    f1_neg = _f1(_ratio(tn, tn + fn), _ratio(tn, tn + fp))
+    return counts.select(
+        rows.cast("long").alias("test_rows"), "tp", "fp", "tn", "fn",
+        F.when(rows != 0, (tp + tn) / rows).cast("double").alias("accuracy"),
+        F.when(rows != 0, (f1_pos * (tp + fn) + f1_neg * (tn + fp)) / rows).cast("double")
+        .alias("weighted_f1"),
+        _ratio(tp, tp + fp).alias("precision"), _ratio(tp, tp + fn).alias("recall"),
+        auc.cast("double").alias("auc"))
+
+
 def _score_points(scored: DataFrame, label: str, score: str) -> DataFrame:
     """One row per distinct score: positives and negatives with that score."""
     return (scored.groupBy(F.col(score).cast("double").alias("score"))

@@ -8,12 +8,14 @@ session's shared folder (see :func:`flightdeck.session.run_dir`).
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightdeck.model import features, metrics
+from flightdeck.model import features, forest, metrics
 from flightdeck.operators import explore, flatten, insights, quality, status, store, traffic
-from flightdeck.plans import ingest
+from flightdeck.plans import delay_model, ingest, reports, wrangle
 from flightdeck.session import run_dir
 from flightdeck.sources import envelopes, tables
 
@@ -379,3 +381,85 @@ def latest_flight_state(spark: SparkSession, data_dir: str) -> DataFrame:
     path = run_dir(spark, "flight_state")
     state.write.mode("error").parquet(path)
     return spark.read.parquet(path).select(*store.STATE_COLUMNS)
+
+
+# --- delay model -------------------------------------------------------------------------
+
+def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each labelled flight encoded as the model's feature vector (as an array)."""
+    rows = delay_model.prepared_rows(tables.flight_records(spark, data_dir))
+    encoded = forest.fit_preparation(rows).transform(rows)
+    return encoded.select("batch_id", "flight_iata", "flight_date", features.LABEL,
+                          vector_to_array("features").alias("features"))
+
+
+def train_delay_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trains the unweighted forest and reports its quality on the held-out flights."""
+    return delay_model.train_and_evaluate(tables.flight_records(spark, data_dir), weighted=False)
+
+
+def train_weighted_delay_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trains the class-weighted forest, saves it with its feature preparation and
+    reports its quality and where it was saved."""
+    path = run_dir(spark, "delay_model")
+    out = delay_model.train_and_evaluate(tables.flight_records(spark, data_dir), weighted=True,
+                                         model_path=path)
+    return out.withColumn("model_path", F.lit(path))
+
+
+def score_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held-out flights scored by the weighted model."""
+    flights = tables.flight_records(spark, data_dir)
+    path = run_dir(spark, "delay_model")
+    delay_model.train_and_evaluate(flights, weighted=True, model_path=path)
+    model = PipelineModel.load(path)
+    scored = delay_model.test_scores(model, delay_model.prepared_rows(flights))
+    return scored.select("batch_id", "flight_iata", "flight_date", features.LABEL,
+                         "prediction", "probability")
+
+
+def predict_delay_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers each prediction request with the saved weighted model."""
+    flights = tables.flight_records(spark, data_dir)
+    path = run_dir(spark, "delay_model")
+    delay_model.train_and_evaluate(flights, weighted=True, model_path=path)
+    model = PipelineModel.load(path)
+    requests = tables.prediction_requests(spark, data_dir).dropDuplicates(["request_id"])
+    answers = forest.predict(model, requests)
+    unknown = request_vocabulary_check(spark, data_dir).select("request_id", "unknown_inputs")
+    return answers.join(unknown, "request_id").select("request_id", "probability", "label",
+                                                      "unknown_inputs")
+
+
+def delay_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay model job: both forests trained and evaluated, the weighted one saved."""
+    return delay_model.delay_model_training(tables.flight_records(spark, data_dir),
+                                            run_dir(spark, "delay_model"))
+
+
+# --- report, quality and wrangling jobs ---------------------------------------------------
+
+def airport_traffic_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the three top-three traffic tables; returns rows written per table."""
+    return reports.write_traffic_reports(spark, tables.flight_records(spark, data_dir),
+                                         run_dir(spark, "airport_traffic_reports"))
+
+
+def flight_status_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the status count and trend tables; returns rows written per table."""
+    return reports.write_status_reports(spark, tables.flight_records(spark, data_dir),
+                                        run_dir(spark, "flight_status_reports"))
+
+
+def quarantine_invalid_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Splits the records into a validated table and a quarantine; rows per failed rule."""
+    out = run_dir(spark, "quarantine")
+    return reports.quarantine(spark, tables.flight_records(spark, data_dir),
+                              f"{out}/validated", f"{out}/quarantine")
+
+
+def wrangle_flat_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flattens the nested store into the flat Parquet table and its CSV copy."""
+    out = run_dir(spark, "wrangle")
+    return wrangle.wrangle(spark, tables.flight_records(spark, data_dir), f"{out}/parquet",
+                           f"{out}/csv")
