@@ -34,7 +34,7 @@ def traffic_view(flights: DataFrame) -> DataFrame:
     )
 
 
-def _legs(flights: DataFrame) -> DataFrame:
+def legs(flights: DataFrame) -> DataFrame:
     """One row per flight end: (date, airport_code, airport_name, is_departure)."""
     def leg(side: str, is_dep: int) -> Column:
         return F.struct(
@@ -74,7 +74,7 @@ def airport_traffic(flights: DataFrame) -> DataFrame:
     # Counting per (date, code, name) first keeps the raw-row aggregate hash-based
     # (string minima need a sort-based aggregate); the name minimum then runs on the
     # few distinct names of each airport-day.
-    per_name = (_legs(flights)
+    per_name = (legs(flights)
                 .groupBy("date", "airport_code", "airport_name")
                 .agg(F.sum("is_departure").alias("dep"), F.count(F.lit(1)).alias("legs")))
     return (per_name.groupBy("date", "airport_code")
@@ -173,8 +173,8 @@ def busiest_airports_by_name(flights: DataFrame, k: int = 3) -> DataFrame:
 
 def live_airport_traffic(flights: DataFrame) -> DataFrame:
     """Active flights per (flight date, airport code): departures and arrivals."""
-    legs = _legs(flights.filter(F.col("flight_status") == "active"))
-    return (legs.groupBy(F.col("date").alias("flight_date"), "airport_code")
+    active = legs(flights.filter(F.col("flight_status") == "active"))
+    return (active.groupBy(F.col("date").alias("flight_date"), "airport_code")
             .agg(F.sum("is_departure").cast("long").alias("active_departures"),
                  F.sum(1 - F.col("is_departure")).cast("long").alias("active_arrivals")))
 
@@ -185,7 +185,7 @@ def airport_code_conflicts(flights: DataFrame) -> DataFrame:
     Counting (code, name) pairs first collapses hub traffic before the per-code
     step, which then only sees each code's few distinct names.
     """
-    pairs = (_legs(flights)
+    pairs = (legs(flights)
              .filter(F.col("airport_code").isNotNull() & F.col("airport_name").isNotNull())
              .groupBy("airport_code", "airport_name").agg(F.count(F.lit(1)).alias("legs")))
     return (pairs.groupBy("airport_code")

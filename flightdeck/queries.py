@@ -13,11 +13,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightdeck import schema as S
 from flightdeck.model import features, forest, metrics
 from flightdeck.operators import explore, flatten, insights, quality, status, store, traffic
 from flightdeck.plans import delay_model, ingest, reports, wrangle
 from flightdeck.session import run_dir
 from flightdeck.sources import envelopes, tables
+from flightdeck.streaming import jobs as streams
 
 
 # --- airport traffic -------------------------------------------------------------------
@@ -463,3 +465,41 @@ def wrangle_flat_table(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "wrangle")
     return wrangle.wrangle(spark, tables.flight_records(spark, data_dir), f"{out}/parquet",
                            f"{out}/csv")
+
+
+# --- streaming -----------------------------------------------------------------------------
+
+def stream_ingest_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams the stored API responses into the nested store, exactly once; returns the
+    store's rows flattened."""
+    out = run_dir(spark, "stream_ingest")
+    responses = streams.read_stream(spark, streams.table_glob(data_dir, "api_responses"),
+                                    S.API_RESPONSE)
+    streams.run(streams.ingest_stream(responses, f"{out}/store", f"{out}/quarantine",
+                                      f"{out}/checkpoint"))
+    return flatten.flatten_structs(spark.read.schema(S.STORE).parquet(f"{out}/store")
+                                   .select(*S.STORE_COLUMNS))
+
+
+def stream_airport_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-date airport departure and arrival counts kept current from the record stream."""
+    out = run_dir(spark, "stream_traffic")
+    flights = streams.read_stream(spark, streams.table_glob(data_dir, "flight_records"), S.STORE)
+    streams.run(streams.airport_traffic_stream(flights, f"{out}/table", f"{out}/checkpoint"))
+    return streams.latest_snapshot(spark, f"{out}/table")
+
+
+def stream_flight_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flight status counts kept current from the record stream."""
+    out = run_dir(spark, "stream_status")
+    flights = streams.read_stream(spark, streams.table_glob(data_dir, "flight_records"), S.STORE)
+    streams.run(streams.status_counts_stream(flights, f"{out}/table", f"{out}/checkpoint"))
+    return streams.latest_snapshot(spark, f"{out}/table")
+
+
+def stream_latest_flight_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current state of every flight, maintained from the record stream."""
+    out = run_dir(spark, "stream_state")
+    flights = streams.read_stream(spark, streams.table_glob(data_dir, "flight_records"), S.STORE)
+    streams.run(streams.latest_state_stream(flights, f"{out}/changes", f"{out}/checkpoint"))
+    return streams.current_state(spark, f"{out}/changes")
