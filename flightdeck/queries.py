@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from flightdeck import schema as S
 from flightdeck.model import features, forest, metrics
-from flightdeck.operators import explore, flatten, insights, quality, status, store, traffic
-from flightdeck.plans import delay_model, ingest, reports, wrangle
+from flightdeck.functions.dates import valid_date
+from flightdeck.operators import explore, flatten, generate, insights, quality, status, store, traffic
+from flightdeck.plans import delay_model, ingest, refresh, reports, wrangle
 from flightdeck.session import run_dir
 from flightdeck.sources import envelopes, tables
 from flightdeck.streaming import jobs as streams
@@ -503,3 +504,26 @@ def stream_latest_flight_state(spark: SparkSession, data_dir: str) -> DataFrame:
     flights = streams.read_stream(spark, streams.table_glob(data_dir, "flight_records"), S.STORE)
     streams.run(streams.latest_state_stream(flights, f"{out}/changes", f"{out}/checkpoint"))
     return streams.current_state(spark, f"{out}/changes")
+
+
+# --- synthetic data and the daily entry point ----------------------------------------------
+
+def synthesize_flight_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Synthetic records for every valid flight day of the store, at the store's mean
+    rate per day, drawn from the airport and airline lists."""
+    flights = tables.flight_records(spark, data_dir)
+    days = flights.select(F.date_format(valid_date(F.col("flight_date")), "yyyy-MM-dd")
+                          .alias("flight_date")).filter(F.col("flight_date").isNotNull())
+    stats = days.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("flight_date").alias("d")).first()
+    rate = max(1, round(stats["n"] / max(stats["d"], 1)))
+    return generate.generate_flights(spark, tables.airports(spark, data_dir),
+                                     tables.airlines(spark, data_dir), days.distinct(), rate,
+                                     store.latest_delivery_day(flights))
+
+
+def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily entry point run for the newest delivery day: ingestion, window
+    maintenance, flattening, the five reports and retraining, in one session."""
+    flights = tables.flight_records(spark, data_dir)
+    return refresh.refresh(spark, tables.api_responses(spark, data_dir), flights,
+                           run_dir(spark, "daily_refresh"), store.latest_delivery_day(flights))
