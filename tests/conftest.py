@@ -109,3 +109,32 @@ def assert_matches_sql(df, data_dir: str, sql: str) -> None:
     assert not missing and not extra, (
         f"{sum(missing.values())} rows missing, e.g. {list(missing)[:3]}; "
         f"{sum(extra.values())} extra, e.g. {list(extra)[:3]}")
+
+
+def make_flights(spark, specs):
+    """Nested flight rows from short specs (dicts); unspecified fields are null.
+
+    Keys: date, status, dep, dep_name, arr, arr_name, dep_delay, arr_delay,
+    dep_sched, arr_sched, airline, flight, model, registration, batch, ingested,
+    codeshare (partner code).
+    """
+    from flightdeck import schema as S
+
+    rows = []
+    for s in specs:
+        dep = (s.get("dep_name"), None, s.get("dep"), None, None, None, s.get("dep_delay"),
+               s.get("dep_sched"), None, None, None, None)
+        arr = (s.get("arr_name"), None, s.get("arr"), None, None, None, None, s.get("arr_sched"),
+               s.get("arr_delay"), None, None, None, None)
+        airline = (None, s.get("airline"), None)
+        cs = None
+        if s.get("codeshare") is not None:
+            cs = (None, s["codeshare"], None, None, None, None)
+        flight = (None, s.get("flight"), None, cs)
+        aircraft = None
+        if s.get("model") is not None or s.get("registration") is not None:
+            aircraft = (s.get("registration"), None, None, None, None, s.get("model"))
+        ingested = s.get("ingested", dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc))
+        rows.append((s.get("batch", 1), ingested, s.get("date"), s.get("status"), dep, arr,
+                     airline, flight, aircraft, None))
+    return spark.createDataFrame(rows, S.STORE)
