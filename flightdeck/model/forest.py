@@ -68,10 +68,15 @@ def forest(weighted: bool, trees: int = TREES, depth: int = DEPTH,
 
 def train(rows: DataFrame, weighted: bool, preparation: PipelineModel | None = None,
           trees: int = TREES, depth: int = DEPTH) -> PipelineModel:
-    """Trains a forest on the 'train' side of ``rows`` (from ``model_rows``) and returns
-    preparation and forest as one model."""
+    """Trains a forest on the 'train' side of ``rows`` (from ``model_rows``), using rows
+    whose calendar features are all known, and returns preparation and forest as one
+    model. Test rows with an unknown calendar value are still scored (the value is
+    encoded as out of range)."""
     preparation = preparation or fit_preparation(rows)
-    train_rows = preparation.transform(rows.filter(F.col("side") == "train"))
+    complete = F.lit(True)
+    for c in CALENDAR:
+        complete = complete & F.col(c).isNotNull()
+    train_rows = preparation.transform(rows.filter((F.col("side") == "train") & complete))
     train_rows = train_rows.select("features", LABEL, "weight")
     # Each tree level is one pass over the cached rows; spread them over every core.
     parallelism = train_rows.sparkSession.sparkContext.defaultParallelism

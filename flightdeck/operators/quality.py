@@ -98,8 +98,8 @@ def loaded_dates(flights: DataFrame) -> DataFrame:
 
 def table_profile(flat: DataFrame) -> DataFrame:
     """Rows, columns and labelled rows (known arrival delay) of a flat table."""
-    return flat.agg(F.count(F.lit(1)).alias("rows"),
-                    F.lit(len(flat.columns)).alias("columns"),
+    return flat.agg(F.count(F.lit(1)).alias("row_count"),
+                    F.lit(len(flat.columns)).alias("column_count"),
                     F.count("arrival_delay").alias("labelled_rows"))
 
 
@@ -164,5 +164,6 @@ SELECT flight_date, count(*) AS rows FROM flight_records GROUP BY flight_date
 """
 
 TABLE_PROFILE_SQL = """
-SELECT count(*) AS rows, 48 AS columns, count(arrival.delay) AS labelled_rows FROM flight_records
+SELECT count(*) AS row_count, 48 AS column_count, count(arrival.delay) AS labelled_rows
+FROM flight_records
 """

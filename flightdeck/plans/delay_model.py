@@ -26,17 +26,28 @@ def _materialise(df: DataFrame) -> DataFrame:
     return df.sparkSession.createDataFrame(df.collect(), df.schema)
 
 
+SUMMARY = ["test_rows", "accuracy", "weighted_f1", "auc"]
+
+
+def save_and_reload(model: PipelineModel, path: str) -> PipelineModel:
+    """Saves preparation and forest as one model, replacing any earlier one, and loads
+    it back; the reloaded model is the one that is evaluated and used."""
+    model.write().overwrite().save(path)
+    return PipelineModel.load(path)
+
+
 def train_and_evaluate(flights: DataFrame, weighted: bool, model_path: str | None = None,
                        trees: int = forest.TREES, depth: int = forest.DEPTH) -> DataFrame:
-    """Trains one forest and returns its quality row; saves it with its feature
-    preparation when ``model_path`` is set."""
+    """Trains one forest and returns its quality on the test side (test rows, accuracy,
+    weighted F1, AUC). With ``model_path`` the model is saved there and the figures
+    come from the reloaded model."""
     rows = prepared_rows(flights).persist()
     try:
         model = forest.train(rows, weighted, trees=trees, depth=depth)
         if model_path:
-            model.write().overwrite().save(model_path)
+            model = save_and_reload(model, model_path)
         name = "weighted" if weighted else "unweighted"
-        return _materialise(forest.evaluate(test_scores(model, rows), name))
+        return _materialise(forest.evaluate(test_scores(model, rows), name).select(*SUMMARY))
     finally:
         rows.unpersist()
 
@@ -53,7 +64,7 @@ def delay_model_training(flights: DataFrame, model_path: str, trees: int = fores
         for weighted in (False, True):
             model = forest.train(rows, weighted, prep, trees=trees, depth=depth)
             if weighted:
-                model.write().overwrite().save(model_path)
+                model = save_and_reload(model, model_path)
             name = "weighted" if weighted else "unweighted"
             results.append(_materialise(forest.evaluate(test_scores(model, rows), name)))
         return results[0].unionByName(results[1])

@@ -35,6 +35,9 @@ def refresh(spark: SparkSession, responses: DataFrame, feed: DataFrame, work_dir
     table it wrote and its row count."""
     steps: list[tuple[str, str, int]] = []
     ingest.ingest_envelopes(responses, f"{work_dir}/landing", f"{work_dir}/quarantine")
+    # Records from the web API join the day's deliveries.
+    landed = ingest.responses_to_store_rows(spark.read.parquet(f"{work_dir}/landing"))
+    feed = feed.unionByName(landed.select(*feed.columns))
     steps.append(("ingest", "landing", spark.read.parquet(f"{work_dir}/landing").count()))
     root = f"{work_dir}/store"
     if not store.backfill_window(spark, root, feed, as_of, days, lag):

@@ -402,12 +402,10 @@ def train_delay_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_weighted_delay_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trains the class-weighted forest, saves it with its feature preparation and
-    reports its quality and where it was saved."""
-    path = run_dir(spark, "delay_model")
-    out = delay_model.train_and_evaluate(tables.flight_records(spark, data_dir), weighted=True,
-                                         model_path=path)
-    return out.withColumn("model_path", F.lit(path))
+    """Trains the class-weighted forest, saves it with its feature preparation as one
+    model and reports the reloaded model's quality on the held-out flights."""
+    return delay_model.train_and_evaluate(tables.flight_records(spark, data_dir), weighted=True,
+                                          model_path=run_dir(spark, "delay_model"))
 
 
 def score_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -462,10 +460,11 @@ def quarantine_invalid_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wrangle_flat_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flattens the nested store into the flat Parquet table and its CSV copy."""
+    """Flattens the nested store into the flat Parquet table and its CSV copy; returns
+    the flat table as written."""
     out = run_dir(spark, "wrangle")
-    return wrangle.wrangle(spark, tables.flight_records(spark, data_dir), f"{out}/parquet",
-                           f"{out}/csv")
+    wrangle.wrangle(spark, tables.flight_records(spark, data_dir), f"{out}/parquet", f"{out}/csv")
+    return spark.read.schema(S.FLAT).parquet(f"{out}/parquet")
 
 
 # --- streaming -----------------------------------------------------------------------------
@@ -478,8 +477,8 @@ def stream_ingest_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
                                     S.API_RESPONSE)
     streams.run(streams.ingest_stream(responses, f"{out}/store", f"{out}/quarantine",
                                       f"{out}/checkpoint"))
-    return flatten.flatten_structs(spark.read.schema(S.STORE).parquet(f"{out}/store")
-                                   .select(*S.STORE_COLUMNS))
+    landed = spark.read.parquet(f"{out}/store")
+    return flatten.flatten_structs(landed.select("response_id", "position", *S.RECORD_COLUMNS))
 
 
 def stream_airport_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:

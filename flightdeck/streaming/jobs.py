@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flightdeck.operators import store, traffic
-from flightdeck.plans.ingest import responses_to_store_rows
 from flightdeck.sources import envelopes
 
 
@@ -43,11 +42,10 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 
 def ingest_stream(responses: DataFrame, store_path: str, quarantine_path: str,
                   checkpoint: str, available_now: bool = True) -> list[StreamingQuery]:
-    """Streams stored API responses into the nested store (partitioned by flight date)
-    and invalid bodies with their reason into a quarantine; both through the
-    exactly-once file sink."""
-    records = envelopes.unpack_records(responses)
-    rows = responses_to_store_rows(records)
+    """Streams stored API responses into the nested landing store (records keyed by
+    response and position, partitioned by flight date) and invalid bodies with their
+    reason into a quarantine; both through the exactly-once file sink."""
+    rows = envelopes.unpack_records(responses)
     q1 = _start(rows.writeStream.format("parquet").option("path", store_path)
                 .partitionBy("flight_date").outputMode("append"), f"{checkpoint}/store", available_now)
     bad = envelopes.invalid_responses(responses)

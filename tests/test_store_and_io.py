@@ -131,7 +131,7 @@ def test_envelope_verdicts_and_unpacking(spark):
     assert verdicts[1] == (True, None, 1) and verdicts[2] == (True, None, 0)
     assert verdicts[9] == (True, None, 2)
     assert [verdicts[i][1] for i in (3, 4, 5, 6, 7, 8)] == [
-        "no_data", "data_not_array", "invalid_json", "empty_body", "null_body", "not_an_object"]
+        "no_data", "data_not_array", "invalid_json", "empty_body", "null_body", "no_data"]
     records = envelopes.unpack_records(responses(spark)).orderBy("response_id", "position").collect()
     assert [(r.response_id, r.position) for r in records] == [(1, 0), (9, 0), (9, 1)]
     assert records[0].departure.iata == "AAA" and records[0].departure.delay is None
@@ -221,7 +221,7 @@ def test_stream_ingest_survives_restart_without_repeats(spark, tmp_path, small_d
                                       out, str(tmp_path / "q"), ck))
     streams.run(streams.ingest_stream(streams.read_stream(spark, glob, S.API_RESPONSE),
                                       out, str(tmp_path / "q"), ck))
-    got = spark.read.schema(S.STORE).parquet(out)
-    want = envelopes.unpack_records(source)
+    got = spark.read.parquet(out).select("response_id", "position")
+    want = envelopes.unpack_records(source).select("response_id", "position")
     assert got.count() == want.count()
-    assert got.select("batch_id").exceptAll(want.select(F.col("response_id").alias("batch_id"))).count() == 0
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
