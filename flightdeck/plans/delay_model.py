@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +28,16 @@ def _materialise(df: DataFrame) -> DataFrame:
     return df.sparkSession.createDataFrame(df.collect(), df.schema)
 
 
+def _quality(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
+    """Quality row of a model; its test scores are cached because every metric reads
+    them and scoring runs every tree."""
+    scored = test_scores(model, rows).persist()
+    try:
+        return _materialise(forest.evaluate(scored, name))
+    finally:
+        scored.unpersist()
+
+
 SUMMARY = ["test_rows", "accuracy", "weighted_f1", "auc"]
 
 
@@ -47,7 +59,7 @@ def train_and_evaluate(flights: DataFrame, weighted: bool, model_path: str | Non
         if model_path:
             model = save_and_reload(model, model_path)
         name = "weighted" if weighted else "unweighted"
-        return _materialise(forest.evaluate(test_scores(model, rows), name).select(*SUMMARY))
+        return _quality(model, rows, name).select(*SUMMARY)
     finally:
         rows.unpersist()
 
@@ -55,18 +67,22 @@ def train_and_evaluate(flights: DataFrame, weighted: bool, model_path: str | Non
 def delay_model_training(flights: DataFrame, model_path: str, trees: int = forest.TREES,
                          depth: int = forest.DEPTH) -> DataFrame:
     """Fits the feature preparation once, trains the unweighted and the weighted forest
-    on the same split, evaluates both on the test side and saves the weighted model
-    with its preparation. Returns one quality row per model."""
+    on the same split (concurrently), evaluates both on the test side and saves the
+    weighted model with its preparation. Returns one quality row per model."""
     rows = prepared_rows(flights).persist()
     try:
         prep = forest.fit_preparation(rows)
-        results = []
-        for weighted in (False, True):
+
+        def fit(weighted: bool) -> DataFrame:
             model = forest.train(rows, weighted, prep, trees=trees, depth=depth)
             if weighted:
                 model = save_and_reload(model, model_path)
-            name = "weighted" if weighted else "unweighted"
-            results.append(_materialise(forest.evaluate(test_scores(model, rows), name)))
-        return results[0].unionByName(results[1])
+            return _quality(model, rows, "weighted" if weighted else "unweighted")
+
+        # The two forests are independent: fitting them from two threads lets their
+        # jobs share the executors instead of leaving cores idle between tree levels.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            unweighted, weighted = pool.map(fit, (False, True))
+        return unweighted.unionByName(weighted)
     finally:
         rows.unpersist()

@@ -59,16 +59,22 @@ def write_status_reports(spark: SparkSession, flights: DataFrame, out_dir: str)
     return _write_all(spark, status_reports(flights), out_dir)
 
 
-def quarantine(spark: SparkSession, flights: DataFrame, validated_path: str,
-               quarantine_path: str) -> DataFrame:
-    """Writes rows passing every validity rule to ``validated_path`` and failing rows
-    with their rule names to ``quarantine_path``; returns rows per failed rule and the
-    clean count, taken from the written tables."""
-    checked = quality.with_failed_rules(flights)
-    checked.filter(F.size("failed_rules") == 0).drop("failed_rules").write.mode(
-        "overwrite").parquet(validated_path)
-    checked.filter(F.size("failed_rules") > 0).write.mode("overwrite").parquet(quarantine_path)
-    bad = spark.read.parquet(quarantine_path).select("failed_rules")
-    clean = spark.read.parquet(validated_path).select(F.array().cast("array<string>")
-                                                      .alias("failed_rules"))
-    return quality.rule_counts(bad.unionByName(clean))
+def quarantine(spark: SparkSession, flights: DataFrame, out_dir: str) -> DataFrame:
+    """Checks every record once and writes both outcomes in one pass: rows passing
+    every validity rule to ``<out_dir>/table=validated`` and failing rows with their
+    rule names to ``<out_dir>/table=quarantine``. Returns rows per failed rule and the
+    clean count, read from the written tables."""
+    checked = quality.with_failed_rules(flights).withColumn(
+        "table", F.when(F.size("failed_rules") == 0, "validated").otherwise("quarantine"))
+    checked.write.mode("overwrite").partitionBy("table").parquet(out_dir)
+    return quality.rule_counts(spark.read.parquet(out_dir).select("failed_rules"))
+
+
+def validated_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The rows that passed every rule, as written by :func:`quarantine`."""
+    return spark.read.parquet(f"{out_dir}/table=validated").drop("failed_rules")
+
+
+def quarantine_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The failing rows with their rule names, as written by :func:`quarantine`."""
+    return spark.read.parquet(f"{out_dir}/table=quarantine")

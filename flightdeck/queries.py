@@ -454,9 +454,8 @@ def flight_status_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_invalid_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Splits the records into a validated table and a quarantine; rows per failed rule."""
-    out = run_dir(spark, "quarantine")
     return reports.quarantine(spark, tables.flight_records(spark, data_dir),
-                              f"{out}/validated", f"{out}/quarantine")
+                              run_dir(spark, "quarantine"))
 
 
 def wrangle_flat_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -477,7 +476,7 @@ def stream_ingest_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
                                     S.API_RESPONSE)
     streams.run(streams.ingest_stream(responses, f"{out}/store", f"{out}/quarantine",
                                       f"{out}/checkpoint"))
-    landed = spark.read.parquet(f"{out}/store")
+    landed = spark.read.schema(S.LANDING).parquet(f"{out}/store")
     return flatten.flatten_structs(landed.select("response_id", "position", *S.RECORD_COLUMNS))
 
 

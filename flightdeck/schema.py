@@ -54,6 +54,13 @@ STORE = T.StructType(
     + list(RECORD.fields)
 )
 
+# Records unpacked from API responses, keyed by response and position in ``data``.
+LANDING = T.StructType(
+    [T.StructField("response_id", L, True), T.StructField("fetched_at", T.TimestampType(), True),
+     T.StructField("position", T.IntegerType(), True)]
+    + list(RECORD.fields)
+)
+
 PAGINATION = _struct([("limit", L), ("offset", L), ("count", L), ("total", L)])
 
 # A page of the web API: pagination plus an array of records.

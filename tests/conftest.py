@@ -75,9 +75,9 @@ def normalise(value):
     if isinstance(value, dt.datetime):
         if value.tzinfo is None:
             value = value.replace(tzinfo=dt.timezone.utc)
-        return value.astimezone(dt.timezone.utc).isoformat()
+        return "timestamp " + value.astimezone(dt.timezone.utc).isoformat()
     if isinstance(value, dt.date):
-        return value.isoformat()
+        return "date " + value.isoformat()
     return value
 
 
