@@ -152,6 +152,37 @@ def _auc_row(scored: DataFrame, label: str, area: DataFrame) -> DataFrame:
         "positives", "negatives")
 
 
+def compare_auc(scored_by_model: dict[str, DataFrame], label: str = "label",
+                score: str = "score", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Exact AUC of several models' scores, one row per model, in one pass: the scored
+    rows are stacked with a ``model`` column and each model's ranges are summed apart."""
+    stacked = None
+    for name, df in scored_by_model.items():
+        part = df.select(F.lit(name).alias("model"), F.col(label).alias("label"),
+                         F.col(score).cast("double").alias("score"))
+        stacked = part if stacked is None else stacked.unionByName(part)
+    points = (stacked.groupBy("model", "score")
+              .agg(F.count_if(F.col("label") == 1).alias("pos"),
+                   F.count_if(F.col("label") == 0).alias("neg")))
+    points = _bucketed(points, buckets)
+    totals = points.groupBy("model", "bucket").agg(F.sum("pos").alias("b_pos"))
+    above = (Window.partitionBy("model").orderBy(F.col("bucket").desc())
+             .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = totals.select("model", "bucket",
+                            F.coalesce(F.sum("b_pos").over(above), F.lit(0)).alias("off_pos"))
+    within = (Window.partitionBy("model", "bucket").orderBy(F.col("score").desc())
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    cum = (points.join(offsets, ["model", "bucket"])
+           .withColumn("cum_pos", F.sum("pos").over(within) + F.col("off_pos")))
+    agg = cum.groupBy("model").agg(
+        F.sum(F.col("neg") * (2 * F.col("cum_pos") - F.col("pos"))).alias("a"),
+        F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"))
+    p, n = F.col("positives"), F.col("negatives")
+    return agg.select("model", F.when((p > 0) & (n > 0), F.col("a") / (2 * p * n)).cast("double")
+                      .alias("auc"), p.cast("long").alias("positives"),
+                      n.cast("long").alias("negatives"))
+
+
 def binned_roc_auc(scored: DataFrame, label: str = "label", score: str = "score",
                    bins: int = DEFAULT_BUCKETS) -> DataFrame:
     """Area under the ROC curve from at most ``bins`` thresholds at approximate score

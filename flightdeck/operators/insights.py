@@ -84,6 +84,19 @@ def top_hub(reports: dict[str, DataFrame]) -> DataFrame:
     return out.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
+def sort_report(df: DataFrame, keys: list[tuple[str, str]]) -> DataFrame:
+    """Sorts by ``keys`` given as (column, 'asc' | 'desc'); nulls go first when
+    ascending and last when descending, stated so on every key."""
+    order = [F.col(c).asc_nulls_first() if d == "asc" else F.col(c).desc_nulls_last()
+             for c, d in keys]
+    return df.orderBy(*order)
+
+
+def preview(df: DataFrame, n: int, keys: list[tuple[str, str]]) -> DataFrame:
+    """The first ``n`` rows in a stated order (a top-n, planned without a full sort)."""
+    return sort_report(df, keys).limit(n)
+
+
 LATEST_DAY_FLIGHTS_SQL = """
 WITH v AS (
   SELECT max(try_strptime(flight_date, '%Y-%m-%d')) AS d FROM flight_records

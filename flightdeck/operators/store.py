@@ -246,6 +246,17 @@ def empty_state(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def merge_batch(existing: DataFrame | None, batch: DataFrame, mode: str = "append") -> DataFrame:
+    """Stored records plus a new batch, duplicates kept (``UNION ALL`` by column name;
+    a column missing on one side is null there). ``mode="overwrite"`` or a missing
+    store gives the batch alone."""
+    if mode not in ("append", "overwrite"):
+        raise ValueError("mode must be 'append' or 'overwrite'")
+    if existing is None or mode == "overwrite":
+        return batch
+    return existing.unionByName(batch, allowMissingColumns=True)
+
+
 def latest_delivery_day(flights: DataFrame) -> dt.date | None:
     """The UTC date of the newest delivery: the natural run date of the daily job."""
     return flights.select(F.max(utc_date(F.col("ingested_at")))).first()[0]
