@@ -60,7 +60,12 @@ def traffic_pivot(top: DataFrame, metric: str, codes: list[str] | None = None) -
     if codes is None:
         ranked = (top.groupBy("airport_code").agg(F.sum(metric).alias("_t"))
                   .orderBy(F.col("_t").desc(), F.col("airport_code").asc_nulls_first()))
-        codes = [r[0] for r in ranked.select("airport_code").collect()]
+        # One column per airport: the list is read to the driver, so its size is
+        # checked against Spark's own bound on pivot values first.
+        limit = int(top.sparkSession.conf.get("spark.sql.pivotMaxValues", "10000"))
+        codes = [r[0] for r in ranked.select("airport_code").limit(limit + 1).collect()]
+        if len(codes) > limit:
+            raise ValueError(f"more than {limit} airports to pivot; pass the codes to show")
     pivoted = top.groupBy("date").pivot("airport_code", codes).agg(F.sum(metric))
     value_cols = [c for c in pivoted.columns if c != "date"]
     return (pivoted.select("date", *[F.coalesce(F.col(f"`{c}`"), F.lit(0)).cast("long").alias(c)

@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 
 from flightdeck import schema as S
 from flightdeck.functions.dates import as_date, utc_date, valid_date
+from flightdeck.session import committed_folders
 
 WINDOW_DAYS = 10  # days kept by the first load
 LAG_DAYS = 2  # the newest day is two days before the run date
@@ -59,15 +60,8 @@ def _snapshot_name() -> str:
 
 
 def live_days(spark: SparkSession, root: str) -> DataFrame:
-    """The live (flight_date, load) pairs of the store's newest snapshot."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    days_dir = jvm.org.apache.hadoop.fs.Path(f"{root}/days")
-    fs = days_dir.getFileSystem(conf)
-    if not fs.exists(days_dir):
-        return spark.createDataFrame([], _DAYS)
-    names = sorted(s.getPath().getName() for s in fs.listStatus(days_dir) if s.isDirectory()
-                   and not s.getPath().getName().startswith(("_", ".")))
+    """The live (flight_date, load) pairs of the store's newest committed snapshot."""
+    names = committed_folders(spark, f"{root}/days")
     if not names:
         return spark.createDataFrame([], _DAYS)
     return spark.read.schema(_DAYS).parquet(f"{root}/days/{names[-1]}")

@@ -69,3 +69,22 @@ def run_dir(spark: SparkSession, job: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Path of a Parquet table ``name`` inside ``data_dir``."""
     return os.path.join(data_dir, f"{name}.parquet")
+
+
+def committed_folders(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
+    """Names of the sub-folders of ``path`` (starting with ``prefix``) whose write was
+    committed, i.e. that hold Spark's ``_SUCCESS`` marker, in name order. A folder left
+    by a failed or running write is skipped."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(conf)
+    if not fs.exists(root):
+        return []
+    names = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if (status.isDirectory() and name.startswith(prefix) and not name.startswith(("_", "."))
+                and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))):
+            names.append(name)
+    return sorted(names)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flightdeck.operators import store, traffic
+from flightdeck.session import committed_folders
 from flightdeck.sources import envelopes
 
 
@@ -61,13 +62,10 @@ def _snapshot_writer(path: str):
 
 
 def latest_snapshot(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """The newest complete snapshot written by a snapshot stream."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(conf)
-    names = sorted(s.getPath().getName() for s in fs.listStatus(p)
-                   if s.isDirectory() and s.getPath().getName().startswith("batch="))
+    """The newest committed snapshot written by a snapshot stream."""
+    names = committed_folders(spark, path, "batch=")
+    if not names:
+        raise FileNotFoundError(f"no committed snapshot under {path}")
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(f"{path}/{names[-1]}")
 
