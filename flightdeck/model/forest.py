@@ -66,28 +66,41 @@ def forest(weighted: bool, trees: int = TREES, depth: int = DEPTH,
     return RandomForestClassifier(**params)
 
 
-def train(rows: DataFrame, weighted: bool, preparation: PipelineModel | None = None,
-          trees: int = TREES, depth: int = DEPTH) -> PipelineModel:
-    """Trains a forest on the 'train' side of ``rows`` (from ``model_rows``), using rows
-    whose calendar features are all known, and returns preparation and forest as one
-    model. Test rows with an unknown calendar value are still scored (the value is
-    encoded as out of range)."""
-    preparation = preparation or fit_preparation(rows)
+def training_table(rows: DataFrame, preparation: PipelineModel) -> DataFrame:
+    """Encoded training rows: the 'train' side of ``rows`` (from ``model_rows``) whose
+    calendar features are all known, as (features, label, weight). Test rows with an
+    unknown calendar value are still scored later (the value encodes as out of range).
+
+    Each tree level is one pass over this table, so it is spread over every core; the
+    caller caches it.
+    """
     complete = F.lit(True)
     for c in CALENDAR:
         complete = complete & F.col(c).isNotNull()
-    train_rows = preparation.transform(rows.filter((F.col("side") == "train") & complete))
-    train_rows = train_rows.select("features", LABEL, "weight")
-    # Each tree level is one pass over the cached rows; spread them over every core.
-    parallelism = train_rows.sparkSession.sparkContext.defaultParallelism
-    if train_rows.rdd.getNumPartitions() < parallelism:
-        train_rows = train_rows.repartition(parallelism)
-    train_rows = train_rows.persist()
+    encoded = preparation.transform(rows.filter((F.col("side") == "train") & complete))
+    encoded = encoded.select("features", LABEL, "weight")
+    parallelism = encoded.sparkSession.sparkContext.defaultParallelism
+    if encoded.rdd.getNumPartitions() < parallelism:
+        encoded = encoded.repartition(parallelism)
+    return encoded
+
+
+def fit_forest(table: DataFrame, preparation: PipelineModel, weighted: bool,
+               trees: int = TREES, depth: int = DEPTH) -> PipelineModel:
+    """Fits a forest on a training table; returns preparation and forest as one model."""
+    fitted = forest(weighted, trees, depth).fit(table)
+    return PipelineModel(stages=list(preparation.stages) + [fitted])
+
+
+def train(rows: DataFrame, weighted: bool, preparation: PipelineModel | None = None,
+          trees: int = TREES, depth: int = DEPTH) -> PipelineModel:
+    """Trains one forest on the training side of ``rows``; see :func:`training_table`."""
+    preparation = preparation or fit_preparation(rows)
+    table = training_table(rows, preparation).persist()
     try:
-        fitted = forest(weighted, trees, depth).fit(train_rows)
+        return fit_forest(table, preparation, weighted, trees, depth)
     finally:
-        train_rows.unpersist()
-    return PipelineModel(stages=list(preparation.stages) + [fitted])
+        table.unpersist()
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -70,19 +70,24 @@ def delay_model_training(flights: DataFrame, model_path: str, trees: int = fores
     on the same split (concurrently), evaluates both on the test side and saves the
     weighted model with its preparation. Returns one quality row per model."""
     rows = prepared_rows(flights).persist()
+    table = None
     try:
         prep = forest.fit_preparation(rows)
+        table = forest.training_table(rows, prep).persist()
 
         def fit(weighted: bool) -> DataFrame:
-            model = forest.train(rows, weighted, prep, trees=trees, depth=depth)
+            model = forest.fit_forest(table, prep, weighted, trees=trees, depth=depth)
             if weighted:
                 model = save_and_reload(model, model_path)
             return _quality(model, rows, "weighted" if weighted else "unweighted")
 
-        # The two forests are independent: fitting them from two threads lets their
-        # jobs share the executors instead of leaving cores idle between tree levels.
+        # The two forests read the same cached training table and are otherwise
+        # independent: fitting them from two threads lets their jobs share the
+        # executors instead of leaving cores idle between tree levels.
         with ThreadPoolExecutor(max_workers=2) as pool:
             unweighted, weighted = pool.map(fit, (False, True))
         return unweighted.unionByName(weighted)
     finally:
+        if table is not None:
+            table.unpersist()
         rows.unpersist()

@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from conftest import make_flights
+from helpers import make_flights
 from flightdeck.model import features, forest, metrics
 from flightdeck.plans import delay_model
 

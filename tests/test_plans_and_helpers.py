@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import make_flights
+from helpers import make_flights
 from flightdeck import queries as q
 from flightdeck.functions import display
 from flightdeck.model import metrics

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_matches_sql, sf_dir
+from helpers import assert_matches_sql, sf_dir
 from flightdeck import queries as q
 from flightdeck.model import features, metrics
 from flightdeck.operators import explore, flatten, insights, quality, status, store, traffic

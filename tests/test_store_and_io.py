@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from conftest import make_flights
+from helpers import make_flights
 from flightdeck import schema as S
 from flightdeck.functions.dates import utc_date
 from flightdeck.operators import flatten, generate, store

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import make_flights
+from helpers import make_flights
 from flightdeck.operators import insights, status, traffic
 
 D = "2025-09-01"
