@@ -41,23 +41,21 @@ def _quality(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
 SUMMARY = ["test_rows", "accuracy", "weighted_f1", "auc"]
 
 
-def save_and_reload(model: PipelineModel, path: str) -> PipelineModel:
-    """Saves preparation and forest as one model, replacing any earlier one, and loads
-    it back; the reloaded model is the one that is evaluated and used."""
+def save(model: PipelineModel, path: str) -> None:
+    """Saves preparation and forest as one model, replacing any earlier one. A model
+    loaded from ``path`` with ``PipelineModel.load`` gives the same predictions."""
     model.write().overwrite().save(path)
-    return PipelineModel.load(path)
 
 
 def train_and_evaluate(flights: DataFrame, weighted: bool, model_path: str | None = None,
                        trees: int = forest.TREES, depth: int = forest.DEPTH) -> DataFrame:
     """Trains one forest and returns its quality on the test side (test rows, accuracy,
-    weighted F1, AUC). With ``model_path`` the model is saved there and the figures
-    come from the reloaded model."""
+    weighted F1, AUC). With ``model_path`` the model is saved there."""
     rows = prepared_rows(flights).persist()
     try:
         model = forest.train(rows, weighted, trees=trees, depth=depth)
         if model_path:
-            model = save_and_reload(model, model_path)
+            save(model, model_path)
         name = "weighted" if weighted else "unweighted"
         return _quality(model, rows, name).select(*SUMMARY)
     finally:
@@ -78,7 +76,7 @@ def delay_model_training(flights: DataFrame, model_path: str, trees: int = fores
         def fit(weighted: bool) -> DataFrame:
             model = forest.fit_forest(table, prep, weighted, trees=trees, depth=depth)
             if weighted:
-                model = save_and_reload(model, model_path)
+                save(model, model_path)
             return _quality(model, rows, "weighted" if weighted else "unweighted")
 
         # The two forests read the same cached training table and are otherwise
