@@ -129,3 +129,22 @@ def test_predictions_answer_each_request_once(spark, small_dir):
     labels = {r.label for r in answers.collect()}
     assert labels <= {"Delayed", "On-time", None}
     assert answers.filter(F.col("probability").isNull() != F.col("label").isNull()).count() == 0
+
+
+def test_daily_refresh_steps(spark, small_dir, tmp_path):
+    from flightdeck.operators import store
+    from flightdeck.plans import refresh
+
+    flights = tables.flight_records(spark, small_dir)
+    as_of = store.latest_delivery_day(flights)
+    work = str(tmp_path / "refresh")
+    steps = refresh.refresh(spark, tables.api_responses(spark, small_dir), flights, work, as_of,
+                            train_model=False).collect()
+    by_table = {r.table_name: r.row_count for r in steps}
+    assert by_table["landing"] == q.ingest_envelopes(spark, small_dir).count()
+    assert by_table["store"] == by_table["flat"] > 0
+    assert set(by_table) >= {"top_3_busiest_airports_daily", "flight_status_counts", "flight_status_trend"}
+    # A second run on the same day changes nothing in the store.
+    again = refresh.refresh(spark, tables.api_responses(spark, small_dir), flights, work, as_of,
+                            train_model=False).collect()
+    assert {r.table_name: r.row_count for r in again}["store"] == by_table["store"]
