@@ -22,8 +22,16 @@ def latest_valid_date(df: DataFrame, date_col: str):
 
 def latest_day(df: DataFrame, date_col: str = "flight_date") -> DataFrame:
     """Rows on the latest valid date of ``date_col``; malformed and null dates never
-    qualify, even where they sort later as text."""
-    return df.filter(F.col(date_col) == latest_valid_date(df, date_col))
+    qualify, even where they sort later as text.
+
+    The date is found first (one small aggregate over the date column), so the row
+    filter is a literal that reaches the scan: Parquet skips row groups by their
+    statistics, and a store partitioned by date reads one partition.
+    """
+    day = df.select(F.date_format(F.max(valid_date(F.col(date_col))), DATE_PATTERN)).first()[0]
+    if day is None:
+        return df.limit(0)
+    return df.filter(F.col(date_col) == F.lit(day))
 
 
 def latest_day_share(top: DataFrame, metric: str) -> DataFrame:
@@ -35,6 +43,23 @@ def latest_day_share(top: DataFrame, metric: str) -> DataFrame:
                       F.when(total != 0, F.col(metric) / total).cast("double").alias("share"))
 
 
+def airport_totals_long(top: DataFrame) -> DataFrame:
+    """Per metric and airport code of a long-form top-three table (metric, date,
+    airport_code, value): the summed value and the number of days listed."""
+    return (top.groupBy("metric", "airport_code")
+            .agg(F.sum("value").cast("long").alias("total"), F.count(F.lit(1)).alias("days_in_top3")))
+
+
+def top_hub_long(top: DataFrame) -> DataFrame:
+    """Per metric of a long-form top-three table, the airport-day with the highest
+    value; ties go to the earliest date, then the smallest code."""
+    w = Window.partitionBy("metric").orderBy(F.col("value").desc(), F.col("date").asc_nulls_last(),
+                                             F.col("airport_code").asc_nulls_first())
+    return (top.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
+            .select("metric", "date", "airport_code", "airport_name",
+                    F.col("value").cast("long").alias("value")))
+
+
 def airport_totals(reports: dict[str, DataFrame]) -> DataFrame:
     """Per metric and airport code: the metric summed over the report's rows and the
     number of days the airport is listed. ``reports`` maps metric -> top-three report."""

@@ -152,6 +152,24 @@ def busiest_arrivals(flights: DataFrame, k: int = 3) -> DataFrame:
     return top.select("date", "airport_code", "airport_name", "arrival_count")
 
 
+def top_k_all_metrics(flights: DataFrame, k: int = 3) -> DataFrame:
+    """The three daily top-``k`` reports in long form (``metric``, ``date``,
+    ``airport_code``, ``airport_name``, ``value``) from one traffic aggregate: the three
+    rankings are window functions over one partitioning by date, so the flights are
+    scanned and aggregated once."""
+    daily = with_total_traffic(airport_traffic(flights))
+    by_date = Window.partitionBy("date")
+    ranked = daily.select(
+        "date", "airport_code", "airport_name",
+        *[F.col(m) for m in METRICS],
+        *[F.row_number().over(by_date.orderBy(*_daily_order(m))).alias(f"_rank_{m}") for m in METRICS])
+    stacked = F.inline(F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.col(m).alias("value"), F.col(f"_rank_{m}").alias("rank"))
+        for m in METRICS]))
+    return (ranked.select("date", "airport_code", "airport_name", stacked)
+            .filter(F.col("rank") <= k).drop("rank"))
+
+
 def busiest_airports_by_name(flights: DataFrame, k: int = 3) -> DataFrame:
     """Top ``k`` per date from the by-name join, keeping one best row per code.
 

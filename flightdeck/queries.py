@@ -122,15 +122,6 @@ def status_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- dashboard insights ------------------------------------------------------------------
 
-def _top_reports(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    flights = tables.flight_records(spark, data_dir)
-    return {
-        "total_traffic": traffic.busiest_airports(flights),
-        "departure_count": traffic.busiest_departures(flights),
-        "arrival_count": traffic.busiest_arrivals(flights),
-    }
-
-
 def latest_day_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flight records of the latest valid flight date in the store."""
     day = insights.latest_day(tables.flight_records(spark, data_dir))
@@ -141,20 +132,23 @@ def latest_day_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_day_arrival_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shares of arrivals among the latest day's three busiest arrival airports."""
-    top = traffic.busiest_arrivals(tables.flight_records(spark, data_dir))
-    return insights.latest_day_share(top, "arrival_count")
+    """Shares of arrivals among the latest day's three busiest arrival airports. Daily
+    rankings are per date, so only the latest day's flights are read and ranked."""
+    day = insights.latest_day(tables.flight_records(spark, data_dir))
+    return insights.latest_day_share(traffic.busiest_arrivals(day), "arrival_count")
 
 
 def latest_day_departure_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shares of departures among the latest day's three busiest departure airports."""
-    top = traffic.busiest_departures(tables.flight_records(spark, data_dir))
-    return insights.latest_day_share(top, "departure_count")
+    """Shares of departures among the latest day's three busiest departure airports,
+    ranked from the latest day's flights only."""
+    day = insights.latest_day(tables.flight_records(spark, data_dir))
+    return insights.latest_day_share(traffic.busiest_departures(day), "departure_count")
 
 
 def airport_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airport's summed top-three values per metric, ordering the report charts."""
-    return insights.airport_totals(_top_reports(spark, data_dir)).orderBy(
+    top = traffic.top_k_all_metrics(tables.flight_records(spark, data_dir))
+    return insights.airport_totals_long(top).orderBy(
         "metric", F.col("total").desc(), F.col("airport_code").asc_nulls_first())
 
 
@@ -166,7 +160,7 @@ def traffic_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_hub_by_metric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per traffic metric, the single busiest airport-day of the top-three reports."""
-    return insights.top_hub(_top_reports(spark, data_dir))
+    return insights.top_hub_long(traffic.top_k_all_metrics(tables.flight_records(spark, data_dir)))
 
 
 # --- exploration -------------------------------------------------------------------------
