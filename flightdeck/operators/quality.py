@@ -54,19 +54,21 @@ def duplicate_report(flights: DataFrame) -> DataFrame:
     """Per batch: rows, distinct rows, exact duplicates and rows already delivered in an
     earlier batch.
 
-    Rows are first counted per (content, batch) with the number of distinct
-    ``ingested_at`` values, so a record copied many times collapses inside each task;
-    the earliest batch of each content is then a window over those few rows.
+    Exact copies are first counted per distinct row (content, batch and delivery
+    time); partial aggregation collapses a record copied many times inside each task.
+    The distinct rows are then partitioned once by content, and both the per-batch
+    counts and the earliest batch of each content are computed within those
+    partitions, so the wide content key is shuffled twice in all.
     """
-    content = [F.col(c) for c in S.CONTENT_COLUMNS]
-    per_batch = (flights.groupBy(*content, "batch_id")
-                 .agg(F.count(F.lit(1)).alias("rows"),
-                      F.count_distinct("ingested_at").alias("distinct_rows"),
-                      F.max(F.col("ingested_at").isNull().cast("int")).alias("_null_ts")))
-    first_batch = F.min("batch_id").over(Window.partitionBy(*S.CONTENT_COLUMNS))
-    # count_distinct skips a null ingested_at; a null still forms one distinct row.
+    content = list(S.CONTENT_COLUMNS)
+    distinct = (flights.groupBy(*content, "batch_id", "ingested_at")
+                .agg(F.count(F.lit(1)).alias("copies"))
+                .repartition(*content))
+    per_batch = (distinct.groupBy(*content, "batch_id")
+                 .agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")))
+    first_batch = F.min("batch_id").over(Window.partitionBy(*content))
     marked = per_batch.select(
-        "batch_id", "rows", (F.col("distinct_rows") + F.col("_null_ts")).alias("distinct_rows"),
+        "batch_id", "rows", "distinct_rows",
         F.when(F.col("batch_id") > first_batch, F.col("rows")).otherwise(0).alias("redelivered"))
     return (marked.groupBy("batch_id")
             .agg(F.sum("rows").cast("long").alias("rows"),
