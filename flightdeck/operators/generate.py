@@ -113,6 +113,9 @@ def generate_flights(spark: SparkSession, airports: DataFrame, airlines: DataFra
     )
     drawn = drawn.withColumn("cs_idx", F.pmod(F.col("al_idx") + 1 + _uniform(seed, "partner", max(n_al - 1, 1)),
                                               F.lit(n_al)))
+    # Every draw becomes a plain column before the joins; the record is then assembled
+    # from ready columns, which keeps each generated projection small.
+    drawn = drawn.select("*", *_draws(seed))
     dep = ap.select(*[F.col(c).alias(f"dep_{c}") for c in ap.columns])
     arr = ap.select(*[F.col(c).alias(f"arr_{c}") for c in ap.columns])
     air = al.select(*[F.col(c).alias(f"al_{c}") for c in al.columns])
@@ -121,71 +124,86 @@ def generate_flights(spark: SparkSession, airports: DataFrame, airlines: DataFra
             .join(arr, drawn["arr_idx"] == arr["arr_idx"])
             .join(air, drawn["al_idx"] == air["al_idx"])
             .join(cs, drawn["cs_idx"] == cs["cs_idx"]))
-    return rows.select(*_record_columns(seed))
+    return rows.select(*_record_columns())
 
 
-def _record_columns(seed: int) -> list[Column]:
+def _draws(seed: int) -> list[Column]:
+    """The record's random values for rows that carry ``flight_date``, ``row`` and
+    ``status``, one column each."""
     landed = F.col("status") == "landed"
     has_delay = F.col("status").isin("landed", "delayed")
+    day = F.to_date("flight_date")
     dep_ts = F.make_timestamp_ntz(
-        F.year(F.to_date("flight_date")), F.month(F.to_date("flight_date")),
-        F.dayofmonth(F.to_date("flight_date")), _uniform(seed, "dep_hour", 24).cast("int"),
+        F.year(day), F.month(day), F.dayofmonth(day), _uniform(seed, "dep_hour", 24).cast("int"),
         _uniform(seed, "dep_minute", 60).cast("int"), F.lit(0))
     arr_ts = dep_ts + F.make_dt_interval(F.lit(0), (2 + _uniform(seed, "duration", 11)).cast("int"))
 
     def iso(ts: Column) -> Column:
         return F.concat(F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss"), F.lit("+00:00"))
 
-    def when_landed(value: Column) -> Column:
-        return F.when(landed, value)
-
     def delay(field: str) -> Column:
         return F.when(has_delay & _coin(seed, f"{field}_known"),
                       (5 + _uniform(seed, field, 56)).cast("long"))
 
-    number = (100 + _uniform(seed, "number", 9900)).cast("string")
-    cs_number = (100 + _uniform(seed, "cs_number", 9900)).cast("string")
-    model = _uniform(seed, "model", len(AIRCRAFT_MODELS))
-    models = F.array(*[F.struct(*[F.lit(v) for v in m]) for m in AIRCRAFT_MODELS])
-    picked = F.element_at(models, (model + 1).cast("int"))
     registration = F.concat(
         _pick(seed, "reg_prefix", REGISTRATION_PREFIXES), F.lit("-"),
         *[F.substring(F.lit(REGISTRATION_CHARS), (_uniform(seed, f"reg_{i}", 36) + 1).cast("int"), 1)
           for i in range(3)])
-    icao24 = F.lpad(F.lower(F.hex(_uniform(seed, "icao24", 16 ** 6))), 6, "0")
-    codeshare = F.when(_coin(seed, "codeshare"), F.struct(
+    return [
+        iso(dep_ts).alias("g_dep_iso"),
+        iso(arr_ts).alias("g_arr_iso"),
+        _pick(seed, "dep_terminal", DEPARTURE_TERMINALS).alias("g_dep_terminal"),
+        F.when(landed, _pick(seed, "dep_gate", DEPARTURE_GATES)).alias("g_dep_gate"),
+        delay("dep_delay").alias("g_dep_delay"),
+        _pick(seed, "arr_terminal", ARRIVAL_TERMINALS).alias("g_arr_terminal"),
+        F.when(landed, _pick(seed, "arr_gate", ARRIVAL_GATES)).alias("g_arr_gate"),
+        F.when(landed, _pick(seed, "baggage", BAGGAGE_BELTS)).alias("g_baggage"),
+        delay("arr_delay").alias("g_arr_delay"),
+        (100 + _uniform(seed, "number", 9900)).cast("string").alias("g_number"),
+        (100 + _uniform(seed, "cs_number", 9900)).cast("string").alias("g_cs_number"),
+        _coin(seed, "codeshare").alias("g_codeshare"),
+        (_uniform(seed, "model", len(AIRCRAFT_MODELS)) + 1).cast("int").alias("g_model"),
+        registration.alias("g_registration"),
+        F.lpad(F.lower(F.hex(_uniform(seed, "icao24", 16 ** 6))), 6, "0").alias("g_icao24"),
+    ]
+
+
+def _record_columns() -> list[Column]:
+    """The nested record assembled from the drawn and joined columns."""
+    landed = F.col("status") == "landed"
+    dep_iso, arr_iso = F.col("g_dep_iso"), F.col("g_arr_iso")
+    number, cs_number = F.col("g_number"), F.col("g_cs_number")
+    models = F.array(*[F.struct(*[F.lit(v) for v in m]) for m in AIRCRAFT_MODELS])
+    picked = F.element_at(models, F.col("g_model"))
+    codeshare = F.when(F.col("g_codeshare"), F.struct(
         F.lower("cs_airline_name").alias("airline_name"), F.lower("cs_iata").alias("airline_iata"),
         F.lower("cs_icao").alias("airline_icao"), cs_number.alias("flight_number"),
         F.concat(F.lower("cs_iata"), cs_number).alias("flight_iata"),
         F.concat(F.lower("cs_icao"), cs_number).alias("flight_icao")))
-    dep_iso, arr_iso = iso(dep_ts), iso(arr_ts)
     return [
         F.col("flight_date"),
         F.col("status").alias("flight_status"),
         F.struct(F.col("dep_airport_name").alias("airport"), F.col("dep_timezone").alias("timezone"),
                  F.col("dep_iata").alias("iata"), F.col("dep_icao").alias("icao"),
-                 _pick(seed, "dep_terminal", DEPARTURE_TERMINALS).alias("terminal"),
-                 when_landed(_pick(seed, "dep_gate", DEPARTURE_GATES)).alias("gate"),
-                 delay("dep_delay").alias("delay"), dep_iso.alias("scheduled"),
-                 dep_iso.alias("estimated"), when_landed(dep_iso).alias("actual"),
-                 when_landed(dep_iso).alias("estimated_runway"),
-                 when_landed(dep_iso).alias("actual_runway")).alias("departure"),
+                 F.col("g_dep_terminal").alias("terminal"), F.col("g_dep_gate").alias("gate"),
+                 F.col("g_dep_delay").alias("delay"), dep_iso.alias("scheduled"),
+                 dep_iso.alias("estimated"), F.when(landed, dep_iso).alias("actual"),
+                 F.when(landed, dep_iso).alias("estimated_runway"),
+                 F.when(landed, dep_iso).alias("actual_runway")).alias("departure"),
         F.struct(F.col("arr_airport_name").alias("airport"), F.col("arr_timezone").alias("timezone"),
                  F.col("arr_iata").alias("iata"), F.col("arr_icao").alias("icao"),
-                 _pick(seed, "arr_terminal", ARRIVAL_TERMINALS).alias("terminal"),
-                 when_landed(_pick(seed, "arr_gate", ARRIVAL_GATES)).alias("gate"),
-                 when_landed(_pick(seed, "baggage", BAGGAGE_BELTS)).alias("baggage"),
-                 arr_iso.alias("scheduled"), delay("arr_delay").alias("delay"),
-                 when_landed(arr_iso).alias("estimated"), when_landed(arr_iso).alias("actual"),
-                 when_landed(arr_iso).alias("estimated_runway"),
-                 when_landed(arr_iso).alias("actual_runway")).alias("arrival"),
+                 F.col("g_arr_terminal").alias("terminal"), F.col("g_arr_gate").alias("gate"),
+                 F.col("g_baggage").alias("baggage"), arr_iso.alias("scheduled"),
+                 F.col("g_arr_delay").alias("delay"),
+                 F.when(landed, arr_iso).alias("estimated"), F.when(landed, arr_iso).alias("actual"),
+                 F.when(landed, arr_iso).alias("estimated_runway"),
+                 F.when(landed, arr_iso).alias("actual_runway")).alias("arrival"),
         F.struct(F.col("al_airline_name").alias("name"), F.col("al_iata").alias("iata"),
                  F.col("al_icao").alias("icao")).alias("airline"),
         F.struct(number.alias("number"), F.concat("al_iata", number).alias("iata"),
                  F.concat("al_icao", number).alias("icao"), codeshare.alias("codeshared")).alias("flight"),
-        F.struct(registration.alias("registration"), picked["col3"].alias("iata"),
-                 picked["col4"].alias("icao"), icao24.alias("icao24"),
+        F.struct(F.col("g_registration").alias("registration"), picked["col3"].alias("iata"),
+                 picked["col4"].alias("icao"), F.col("g_icao24").alias("icao24"),
                  picked["col1"].alias("manufacturer"), picked["col2"].alias("model")).alias("aircraft"),
         F.lit(None).cast("string").alias("live"),
     ]
-
