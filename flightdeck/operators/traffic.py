@@ -85,7 +85,7 @@ def airport_traffic(flights: DataFrame) -> DataFrame:
 
 
 def airport_traffic_by_name(flights: DataFrame) -> DataFrame:
-    """Traffic the original way: each side grouped by date, code and name, then the two
+    """Traffic by name: each side grouped by date, code and name, then the two
     sides full-outer-joined on date and code.
 
     A code with two names pairs every departure group with every arrival group of

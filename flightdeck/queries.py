@@ -46,7 +46,7 @@ def airport_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def airport_daily_traffic_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Traffic from per-name counts joined on date and code, as the original reports did."""
+    """Traffic from per-name counts of each side, full-outer-joined on date and code."""
     return traffic.airport_traffic_by_name(tables.flight_records(spark, data_dir))
 
 
