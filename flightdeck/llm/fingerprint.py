@@ -49,7 +49,8 @@ def _densify(minima: np.ndarray) -> None:
 
 def sketch(column: pa.Array) -> list[bytes]:
     """The packed fingerprint of each text of a column."""
-    values, rows = shingles(word_hashes(column), SHINGLE_WORDS)
+    found = shingles(word_hashes(column), SHINGLE_WORDS)
+    values, rows = found.hashes, found.rows
     counts = np.diff(rows)
     minima = np.full((len(counts), BINS), _EMPTY, dtype=np.uint64)
     slot = np.repeat(np.arange(len(counts)), counts) * BINS + (values % np.uint64(BINS)).astype(np.int64)

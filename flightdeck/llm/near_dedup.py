@@ -162,7 +162,8 @@ def _aligned(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """One row per document: doc_id, class_id, class_size (documents) and key, a digest of its text."""
+    """One row per document: doc_id, class_id, class_size (documents), kept (whether it stands
+    for its class) and key, a digest of its text."""
     folder = run_dir(docs.sparkSession, "near-dedup")
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.withColumn("key", F.unhex(F.md5("text")))
@@ -211,5 +212,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     labelled = (members.select("doc_id", "key").join(classes.withColumnRenamed("node", "key"), "key", "left")
                 .withColumn("component", F.coalesce("component", "key")))
-    named = labelled.groupBy("component").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
-    return labelled.join(named, "component").select("doc_id", "class_id", "class_size", "key")
+    named = labelled.groupBy("component").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")).alias("best"),
+        F.count("*").alias("class_size"))
+    return labelled.join(named, "component").select(
+        "doc_id", F.col("best.doc_id").alias("class_id"), "class_size",
+        (F.col("doc_id").eqNullSafe(F.col("best.doc_id")) & (F.col("key") == F.col("best.key"))).alias("kept"), "key")
+
+
+def without_near_copies(docs: DataFrame) -> DataFrame:
+    """One row of each class, with all columns of ``docs``."""
+    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("id"), "key").distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"),
+                       F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("key"))
+    met = rows.join(kept, (rows.key == kept.key) & rows.id.eqNullSafe(kept.id), "left_semi")
+    return met.dropDuplicates(["key"]).select("row.*")
