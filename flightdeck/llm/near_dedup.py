@@ -7,10 +7,10 @@ share a sketch are aligned, and count as near-duplicates when the shingles they
 in the same order make up ``SIMILARITY`` of all their shingles. Classes are the connected
 components of these links; texts of equal words are represented once.
 
-Texts sharing a sketch are not all paired. First each meets one centre of the sketch's group.
-Then only pairs from different components are left; those whose distances to the centre differ
-too much for the pair to be close are ruled out (the distance is a metric), and the rest are
-aligned too, so that no link found by a sketch is lost.
+Texts sharing a sketch are not all aligned. First each meets one centre of the sketch's group.
+Only texts outside the group's largest component then meet the others, in blocks of bounded
+size, so that no link found by a sketch is lost. A block aligns the pairs that have enough
+shingles in common and emits links alone, never the pairs it has tried.
 
 Null, empty and blank texts are near-duplicates of none but their exact copies. Repeated rows
 fall into one class. A class is named by its smallest doc_id (null if it has none).
@@ -19,6 +19,7 @@ fall into one class. A class is named by its smallest doc_id (null if it has non
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 16
 PICKS = 3
+#: Texts of one sketch's group that meet in a block, on either side.
+BLOCK_TEXTS = 512
 
 _LAST = np.uint64(0xFFFFFFFFFFFFFFFF)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -112,11 +115,11 @@ def common_in_order(left: np.ndarray, right: np.ndarray, band: int) -> int:
     return matched + rest - (state & ((1 << rest) - 1)).bit_count()
 
 
-def alignment(left: np.ndarray, right: np.ndarray) -> tuple[bool, int, bool]:
-    """Whether two shingle sequences are near-duplicates, their distance (shingles outside the
-    common subsequence), and whether the distance is exact or only a lower bound."""
+def aligned(left: np.ndarray, right: np.ndarray) -> bool:
+    """Whether two shingle sequences are near-duplicates. The band is as wide as the number of
+    shingles that near-duplicates may have apart, so it excludes none."""
     total = len(left) + len(right)
-    band = int(2 * total * (1 - SIMILARITY) / (1 + SIMILARITY)) + 1
+    band = int(total * (1 - SIMILARITY) / (1 + SIMILARITY)) + 1
     head = min(len(left), len(right))
     differ = np.flatnonzero(left[:head] != right[:head])
     head = int(differ[0]) if len(differ) else head
@@ -125,8 +128,7 @@ def alignment(left: np.ndarray, right: np.ndarray) -> tuple[bool, int, bool]:
     differ = np.flatnonzero(left[::-1][:tail] != right[::-1][:tail])
     tail = int(differ[0]) if len(differ) else tail
     common = head + tail + common_in_order(left[:len(left) - tail], right[:len(right) - tail], band)
-    distance = total - 2 * common
-    return common >= SIMILARITY * (total - common) - 1e-9, min(distance, band), distance <= band
+    return common >= SIMILARITY * (total - common) - 1e-9
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,19 +148,92 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "left_text"):
             left, right = (shingles(word_hashes(part.column(c)), SHINGLE_WORDS) for c in ("left_text", "right_text"))
-            out = [alignment(left.hashes[left.rows[k]:left.rows[k + 1]], right.hashes[right.rows[k]:right.rows[k + 1]])
-                   for k in range(part.num_rows)]
-            yield pa.RecordBatch.from_arrays(
-                [part.column("a"), part.column("b"), *(pa.array(c, t) for c, t in
-                                                       zip(zip(*out), (pa.bool_(), pa.int32(), pa.bool_())))],
-                names=["a", "b", "near", "distance", "exact"])
+            near = [aligned(left.hashes[left.rows[k]:left.rows[k + 1]], right.hashes[right.rows[k]:right.rows[k + 1]])
+                    for k in range(part.num_rows)]
+            yield part.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
 
-def _aligned(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+class _Text(NamedTuple):
+    key: bytes
+    component: bytes
+    stray: bool
+    shingles: np.ndarray
+    distinct: set[int]
+
+
+def _links(block: list[_Text]) -> Iterator[tuple[bytes, bytes]]:
+    """Links between the strays of a block and its other side that join two components."""
+    linked = set()
+    others = [y for y in block if not y.stray]
+    for x in (x for x in block if x.stray):
+        for y in others:
+            both = frozenset((x.component, y.component))
+            less, more = sorted((len(x.shingles), len(y.shingles)))
+            if len(both) == 1 or both in linked or less < SIMILARITY * more:
+                continue
+            repeats = min(len(x.shingles) - len(x.distinct), len(y.shingles) - len(y.distinct))
+            common = len(x.distinct & y.distinct) + repeats
+            if common >= SIMILARITY * (less + more - common) - 1e-9 and aligned(x.shingles, y.shingles):
+                linked.add(both)
+                yield x.key, y.key
+
+
+def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links within blocks whose rows follow one another."""
+    def blocks() -> Iterator[list[_Text]]:
+        place, block = None, []
+        for batch in batches:
+            for part in slices(batch, "text"):
+                values = shingles(word_hashes(part.column("text")), SHINGLE_WORDS)
+                columns = (part.column(c).to_pylist() for c in ("sketch", "row", "column", "key", "component", "stray"))
+                for k, (sketch, row, column, *text) in enumerate(zip(*columns, strict=True)):
+                    if place != (sketch, row, column):
+                        yield block
+                        place, block = (sketch, row, column), []
+                    own = values.hashes[values.rows[k]:values.rows[k + 1]]
+                    block.append(_Text(*text, own, set(own.tolist())))
+        yield block
+
+    for block in blocks():
+        found = list(_links(block))
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary()) for c in zip(*found)], names=["a", "b"])
+
+
+def _met_centres(shared: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (a, b) between texts and the centres of their sketches' groups."""
+    close = F.least("size", "centre_size") >= SIMILARITY * F.greatest("size", "centre_size")
+    pairs = (shared.where("key != centre").where(close)
+             .select(F.col("key").alias("a"), F.col("centre").alias("b")).distinct())
     left = texts.select(F.col("key").alias("a"), F.col("text").alias("left_text"))
     right = texts.select(F.col("key").alias("b"), F.col("text").alias("right_text"))
-    return pairs.join(left, "a").join(right, "b").mapInArrow(
-        _align, "a binary, b binary, near boolean, distance int, exact boolean")
+    return pairs.join(left, "a").join(right, "b").mapInArrow(_align, "a binary, b binary")
+
+
+def _met_others(shared: DataFrame, parts: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
+    """Links (a, b) that join texts outside the largest component of a group to the group."""
+    placed = written(shared.join(parts.withColumnRenamed("node", "key"), "key", "left").select(
+        "sketch", "key", F.coalesce("component", "key").alias("component")), folder, "placed")
+    main = (placed.groupBy("sketch", "component").count().groupBy("sketch")
+            .agg(F.max(F.struct("count", "component")).alias("main"), F.sum("count").alias("members"))
+            .where("members > main.count")
+            .select("sketch", F.col("main.component").alias("main"),
+                    F.ceil((F.col("members") - F.col("main.count")) / BLOCK_TEXTS).cast("int").alias("rows"),
+                    F.ceil(F.col("members") / BLOCK_TEXTS).cast("int").alias("columns")))
+
+    def side(df: DataFrame, stray: bool) -> DataFrame:
+        """Every text has a block row or column of its own and goes to all blocks along it."""
+        own, across = ("rows", "columns") if stray else ("columns", "rows")
+        dealt = F.pmod(F.xxhash64("key", "sketch"), F.col(own)).cast("int")
+        along = F.explode(F.sequence(F.lit(0), F.col(across) - 1))
+        return df.select("sketch", "key", "component", F.lit(stray).alias("stray"),
+                         (dealt if stray else along).alias("row"), (along if stray else dealt).alias("column"))
+
+    open_groups = placed.join(main, "sketch")
+    blocks = side(open_groups.where("component != main"), True).union(side(open_groups, False))
+    place = ["sketch", "row", "column"]
+    return (blocks.join(texts, "key").repartition(*place).sortWithinPartitions(*place)
+            .mapInArrow(_meet, "a binary, b binary"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -181,34 +256,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     wanted = shared.select("key").distinct()
     candidates = written(texts.select("key", "text").join(wanted, "key").dropDuplicates(["key"]), folder, "texts")
 
-    close = f"least({{0}}, {{1}}) >= {SIMILARITY} * greatest({{0}}, {{1}})"
-    pairs = (shared.where("key != centre").where(close.format("size", "centre_size"))
-             .select(F.col("key").alias("a"), F.col("centre").alias("b")).distinct())
-    first = written(_aligned(pairs, candidates), folder, "first_links")
-    links = first.where("near").select("a", "b")
-    parts = connected_components(links, f"{folder}/first")
-
-    known = first.select(F.col("a").alias("key"), F.col("b").alias("centre"), "distance", "exact")
-    placed = (shared.join(known, ["key", "centre"], "left")
-              .join(parts.withColumnRenamed("node", "key"), "key", "left")
-              .select("sketch", "key", "size", F.coalesce("component", "key").alias("component"),
-                      F.when(F.col("key") == F.col("centre"), 0).otherwise(F.coalesce("distance", F.lit(0))).alias("low"),
-                      F.when(F.col("key") == F.col("centre"), 0).when(F.col("exact"), F.col("distance"))
-                      .otherwise((1 << 31) - 1).alias("high")))
-    placed = written(placed, folder, "placed")
-    main = (placed.groupBy("sketch", "component").count().groupBy("sketch")
-            .agg(F.max(F.struct("count", "component")).alias("main"), F.count("*").alias("parts"))
-            .where("parts > 1").select("sketch", F.col("main.component").alias("main")))
-    strays = placed.join(main, "sketch").where("component != main").drop("main")
-    reach = f"(x.size + y.size) * {(1 - SIMILARITY) / (1 + SIMILARITY)} + 1"
-    rest = (strays.alias("x").join(placed.alias("y"), F.expr(
-        f"x.sketch = y.sketch and x.component != y.component and {close.format('x.size', 'y.size')}"
-        f" and cast(x.low as long) - y.high <= {reach} and cast(y.low as long) - x.high <= {reach}"))
-        .select(F.greatest("x.key", "y.key").alias("a"), F.least("x.key", "y.key").alias("b")).distinct())
-    tested = first.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    second = written(_aligned(rest.join(tested, ["a", "b"], "left_anti"), candidates), folder, "second_links")
+    first = written(_met_centres(shared, candidates), folder, "first_links")
+    parts = connected_components(first, f"{folder}/first")
+    second = written(_met_others(shared, parts, candidates, folder), folder, "second_links")
     joined = parts.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    classes = connected_components(joined.union(second.where("near").select("a", "b")), f"{folder}/second")
+    classes = connected_components(joined.union(second), f"{folder}/second")
 
     labelled = (members.select("doc_id", "key").join(classes.withColumnRenamed("node", "key"), "key", "left")
                 .withColumn("component", F.coalesce("component", "key")))
