@@ -15,10 +15,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from flightdeck.llm.words import mix, shingles, slices, word_hashes
@@ -61,21 +59,27 @@ def sketch(column: pa.Array) -> list[bytes]:
     return [packed[k].tobytes() if counts[k] else b"" for k in range(len(counts))]
 
 
-def with_fingerprints(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
+def with_fingerprints(docs: DataFrame, columns: dict[str, str],
+                      compared: dict[str, tuple[str, str]] | None = None) -> DataFrame:
     """``docs`` without the text columns named by the keys of ``columns``, each replaced by its
-    binary fingerprint under the name given as value. Other columns pass unchanged, except
-    those that bear the name of a fingerprint, which are dropped."""
-    kept = [c for c in docs.columns if c not in columns and c not in columns.values()]
+    binary fingerprint under the name given as value. ``compared`` adds the similarity of pairs
+    of these fingerprints. Other columns pass unchanged, but for those that bear a new name."""
+    compared = compared or {}
+    added = [*columns.values(), *compared]
+    kept = [c for c in docs.columns if c not in columns and c not in added]
     schema = T.StructType([docs.schema[c] for c in kept]
-                          + [T.StructField(name, T.BinaryType()) for name in columns.values()])
+                          + [T.StructField(name, T.BinaryType()) for name in columns.values()]
+                          + [T.StructField(name, T.DoubleType()) for name in compared])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, next(iter(columns))):
+                prints = {name: sketch(part.column(c)) for c, name in columns.items()}
+                likeness = [[similarity(*pair) for pair in zip(prints[a], prints[b], strict=True)]
+                            for a, b in compared.values()]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(c) for c in kept]
-                    + [pa.array(sketch(part.column(c)), pa.binary()) for c in columns],
-                    names=[*kept, *columns.values()])
+                    [part.column(c) for c in kept] + [pa.array(x, pa.binary()) for x in prints.values()]
+                    + [pa.array(x, pa.float64()) for x in likeness], names=[*kept, *added])
 
     return docs.select(*kept, *columns).mapInArrow(run, schema)
 
@@ -88,12 +92,3 @@ def similarity(left: bytes, right: bytes) -> float:
     equal = np.count_nonzero(differ & 15 == 0) + np.count_nonzero(differ >> 4 == 0)
     chance = 1 / (1 << BITS)
     return float(min(max((equal / BINS - chance) / (1 - chance), 0.0), 1.0))
-
-
-def likeness(left: Column | str, right: Column | str) -> Column:
-    """Column form of ``similarity``; null counts as the empty fingerprint."""
-    @F.pandas_udf(T.DoubleType())
-    def run(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([similarity(x or b"", y or b"") for x, y in zip(a, b, strict=True)], dtype=float)
-
-    return run(left, right)

@@ -29,6 +29,8 @@ ORDER = 3
 SAMPLE_TEXTS = 4000
 SAMPLE_BYTES = 8 << 20
 UNDETERMINED = "und"
+#: Languages up to which their thresholds are broadcast; more are joined by shuffle.
+BROADCAST_LANGUAGES = 10_000
 
 
 class ContextTrees(NamedTuple):
@@ -69,16 +71,24 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def fit(labelled: DataFrame) -> ContextTrees:
     """Learn from the columns text and lang; rows without either are left out."""
+    draw = F.shiftrightunsigned(F.xxhash64("text"), 1)
     rows = (labelled.where("text is not null and lang is not null")
-            .select("text", "lang", F.xxhash64("text").alias("draw"), F.octet_length("text").alias("size"))
+            .select("text", "lang", draw.alias("draw"), F.octet_length("text").alias("size"))
             .where(F.col("size") <= SAMPLE_BYTES))
+    # Copies count once. Only about twice the sample of each language is ordered.
+    marks = rows.select("lang", "draw", "size").distinct()
+    sizes = marks.groupBy("lang").agg(F.count("*").alias("texts"))
+    few = sizes.limit(BROADCAST_LANGUAGES + 1).count() <= BROADCAST_LANGUAGES
+
+    def met(df: DataFrame, table: DataFrame) -> DataFrame:
+        return df.join(F.broadcast(table) if few else table, "lang")
+
+    low = met(marks, sizes).where(F.col("draw") / float(1 << 63) <= 2.0 * SAMPLE_TEXTS / F.col("texts"))
     order = Window.partitionBy("lang").orderBy("draw", "size")
-    drawn = (rows.select("lang", "draw", "size").withColumn("place", F.row_number().over(order))
-             .where(F.col("place") <= SAMPLE_TEXTS)
+    drawn = (low.withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLE_TEXTS)
              .withColumn("sum", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)))
              .where(F.col("sum") <= SAMPLE_BYTES).groupBy("lang").agg(F.max("draw").alias("last")))
-    # Copies of one text share their draw; one stands for all, which keeps the bound.
-    sample = rows.join(drawn, "lang").where("draw <= last").select("lang", "text").distinct()
+    sample = met(rows, drawn).where("draw <= last").select("lang", "text").distinct()
     table = (sample.mapInArrow(_count, "lang string, gram long, n long")
              .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
     languages = sorted(table["lang"].unique())
