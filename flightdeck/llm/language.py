@@ -28,6 +28,8 @@ from flightdeck.llm.words import slices, text_bytes
 ORDER = 3
 SAMPLE_TEXTS = 4000
 SAMPLE_BYTES = 8 << 20
+#: Text scored at once; each byte takes some 40 bytes of working memory.
+SLICE_BYTES = 1 << 20
 UNDETERMINED = "und"
 #: Languages up to which their thresholds are broadcast; more are joined by shuffle.
 BROADCAST_LANGUAGES = 10_000
@@ -58,7 +60,7 @@ def byte_grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch, "text"):
+        for part in slices(batch, "text", SLICE_BYTES):
             grams, offsets = byte_grams(part.column("text"))
             names = part.column("lang").dictionary_encode()
             language = np.repeat(names.indices.to_numpy().astype(np.uint64), np.diff(offsets))
@@ -148,20 +150,20 @@ class Coder:
         return result
 
 
-def identify(docs: DataFrame, trees: ContextTrees) -> DataFrame:
-    """``docs`` with lang_pred and score, the winner's share of probability among all languages.
+def identify(docs: DataFrame, trees: ContextTrees, columns: list[str] | None = None) -> DataFrame:
+    """``columns`` (all by default) of ``docs`` with lang_pred and score, the winner's share of probability among all languages.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text when nothing
     was learned. Equal code lengths go to the first language by name. Columns of the same names
     are replaced."""
-    kept = [c for c in docs.columns if c.lower() not in ("lang_pred", "score")]
+    kept = [c for c in columns or docs.columns if c.lower() not in ("lang_pred", "score")]
     shared = docs.sparkSession.sparkContext.broadcast(trees)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = Coder(shared.value)
         names = [*coder.trees.languages, UNDETERMINED]
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 column = part.column("text")
                 best = np.full(part.num_rows, len(names) - 1)
                 score = np.zeros(part.num_rows)
@@ -173,9 +175,9 @@ def identify(docs: DataFrame, trees: ContextTrees) -> DataFrame:
                     share = np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)
                     score[lettered] = 1 / share[lettered]
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.array([names[k] for k in best], pa.string()), pa.array(score)],
-                    names=[*part.schema.names, "lang_pred", "score"])
+                    [*part.select(kept).columns, pa.array([names[k] for k in best], pa.string()), pa.array(score)],
+                    names=[*kept, "lang_pred", "score"])
 
     schema = T.StructType([*docs.select(*kept).schema.fields, T.StructField("lang_pred", T.StringType()),
                            T.StructField("score", T.DoubleType())])
-    return docs.select(*kept).mapInArrow(run, schema)
+    return docs.select(*[c for c in kept if c != "text"], "text").mapInArrow(run, schema)

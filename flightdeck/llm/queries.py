@@ -61,5 +61,5 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document by a model that never saw the held-out quarter."""
     docs, held_out = _documents(spark, data_dir), _in_fold(4, 2)
     trees = language.fit(docs.where(~held_out))
-    found = language.identify(docs.select("doc_id", held_out.alias("held_out"), "text"), trees)
-    return found.select("doc_id", "held_out", "lang_pred", "score")
+    return language.identify(docs.select("doc_id", held_out.alias("held_out"), "text"), trees,
+                             columns=["doc_id", "held_out"])
