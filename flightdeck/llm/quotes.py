@@ -85,21 +85,22 @@ def conversations(messages: DataFrame) -> DataFrame:
     links = written(origins.groupBy("message_id").agg(F.max(F.struct(-F.col("level"), "origin")).alias("best"))
                     .select("message_id", F.col("best.origin").alias("parent_id")), folder, "links")
 
-    # Each pass doubles how far back every message has followed its replies.
+    # Each pass doubles how far back the open messages have followed their replies.
     ids = parsed.where("message_id is not null").select("message_id").distinct()
-    paths = ids.join(links, "message_id", "left").select(
+    paths = written(ids.join(links, "message_id", "left").select(
         "message_id", F.coalesce("parent_id", "message_id").alias("root"),
-        F.col("parent_id").isNotNull().cast("long").alias("depth"))
-    paths, steps = written(paths, folder, "paths_0"), 0
-    while True:
+        F.col("parent_id").isNotNull().cast("long").alias("depth"), F.col("parent_id").isNotNull().alias("open")),
+        folder, "paths_0")
+    steps = 0
+    while not paths.where("open").isEmpty():
         further = paths.where("depth > 0").select(F.col("message_id").alias("root"), F.col("root").alias("next"),
                                                   F.col("depth").alias("more"))
-        if paths.join(further, "root", "left_semi").isEmpty():
-            break
-        steps += 1
-        paths = written(paths.join(further, "root", "left").select(
+        moved = paths.where("open").join(further, "root", "left").select(
             "message_id", F.coalesce("next", "root").alias("root"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")), folder, f"paths_{steps}")
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("next").isNotNull().alias("open"))
+        steps += 1
+        paths = written(paths.where("not open").union(moved), folder, f"paths_{steps}")
+    paths = paths.drop("open")
     order = ["conversation_id", "depth", "message_id"]
     return (parsed.select("message_id", "body").join(paths, "message_id", "left").join(links, "message_id", "left")
             .select(F.col("root").alias("conversation_id"), "depth", "message_id", "parent_id", "body")
