@@ -139,7 +139,7 @@ def roc_auc(scored: DataFrame, label: str = "label", score: str = "score",
     with the class counts. Null when a class is absent."""
     cum = cumulative_counts(scored, label, score, buckets)
     # Trapezoid of one point: (neg / N) * (tpr + previous tpr) / 2.
-    area = cum.agg(F.sum(F.col("neg") * (2 * F.col("cum_pos") - F.col("pos"))).alias("a"))
+    area = cum.agg(F.sum(F.col("neg").cast("double") * (2 * F.col("cum_pos") - F.col("pos"))).alias("a"))
     return _auc_row(scored, label, area)
 
 
@@ -148,7 +148,7 @@ def _auc_row(scored: DataFrame, label: str, area: DataFrame) -> DataFrame:
     a = area.select("a").scalar()
     p, n = F.col("positives"), F.col("negatives")
     return totals.select(
-        F.when((p > 0) & (n > 0), a.cast("double") / (2 * p * n)).cast("double").alias("auc"),
+        F.when((p > 0) & (n > 0), a / (F.lit(2.0) * p * n)).cast("double").alias("auc"),
         "positives", "negatives")
 
 
@@ -175,10 +175,10 @@ def compare_auc(scored_by_model: dict[str, DataFrame], label: str = "label",
     cum = (points.join(offsets, ["model", "bucket"])
            .withColumn("cum_pos", F.sum("pos").over(within) + F.col("off_pos")))
     agg = cum.groupBy("model").agg(
-        F.sum(F.col("neg") * (2 * F.col("cum_pos") - F.col("pos"))).alias("a"),
+        F.sum(F.col("neg").cast("double") * (2 * F.col("cum_pos") - F.col("pos"))).alias("a"),
         F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"))
     p, n = F.col("positives"), F.col("negatives")
-    return agg.select("model", F.when((p > 0) & (n > 0), F.col("a") / (2 * p * n)).cast("double")
+    return agg.select("model", F.when((p > 0) & (n > 0), F.col("a") / (F.lit(2.0) * p * n)).cast("double")
                       .alias("auc"), p.cast("long").alias("positives"),
                       n.cast("long").alias("negatives"))
 
@@ -193,7 +193,7 @@ def binned_roc_auc(scored: DataFrame, label: str = "label", score: str = "score"
                    F.count_if(F.col("_label") == 0).alias("neg")))
     above = Window.orderBy(F.col("bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
     with_above = binned.withColumn("pos_above", F.coalesce(F.sum("pos").over(above), F.lit(0)))
-    area = with_above.agg(F.sum(F.col("neg") * (2 * F.col("pos_above") + F.col("pos"))).alias("a"))
+    area = with_above.agg(F.sum(F.col("neg").cast("double") * (2 * F.col("pos_above") + F.col("pos"))).alias("a"))
     return _auc_row(scored, label, area)
 
 

@@ -91,11 +91,12 @@ def traffic_pivot(top: DataFrame, metric: str, codes: list[str] | None = None) -
         codes = [r[0] for r in ranked.select("airport_code").limit(limit + 1).collect()]
         if len(codes) > limit:
             raise ValueError(f"more than {limit} airports to pivot; pass the codes to show")
-    pivoted = top.groupBy("date").pivot("airport_code", codes).agg(F.sum(metric))
-    value_cols = [c for c in pivoted.columns if c != "date"]
-    return (pivoted.select("date", *[F.coalesce(F.col(f"`{c}`"), F.lit(0)).cast("long").alias(c)
-                                     for c in value_cols])
-            .orderBy(F.col("date").asc_nulls_last()))
+    # Codes may differ in case only, so no column is looked up by its name.
+    cells = [F.coalesce(F.sum(F.when(F.col("airport_code").eqNullSafe(F.lit(c)), F.col(metric))), F.lit(0))
+             .cast("long").alias("null" if c is None else c) for c in codes]
+    by_date = top.groupBy("date")
+    dates = by_date.agg(*cells) if cells else top.select("date").distinct()
+    return dates.orderBy(F.col("date").asc_nulls_last())
 
 
 def top_hub(reports: dict[str, DataFrame]) -> DataFrame:

@@ -16,7 +16,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightdeck import schema as S
 from flightdeck.functions.dates import utc_midnight_epoch
 from flightdeck.operators import store
 from flightdeck.plans import delay_model, ingest, reports, wrangle
@@ -35,12 +34,10 @@ def refresh(spark: SparkSession, responses: DataFrame, feed: DataFrame, work_dir
     """Runs the day's steps under ``work_dir`` and returns one row per step with the
     table it wrote and its row count."""
     steps: list[tuple[str, str, int]] = []
-    ingest.ingest_envelopes(responses, f"{work_dir}/landing", f"{work_dir}/quarantine")
+    landed = ingest.land_envelopes(responses, f"{work_dir}/landing", f"{work_dir}/quarantine")
     # Records from the web API join the day's deliveries.
-    landed = ingest.responses_to_store_rows(
-        spark.read.schema(S.LANDING).parquet(f"{work_dir}/landing"))
-    feed = feed.unionByName(landed.select(*feed.columns))
-    steps.append(("ingest", "landing", spark.read.schema(S.LANDING).parquet(f"{work_dir}/landing").count()))
+    feed = feed.unionByName(ingest.responses_to_store_rows(landed).select(*feed.columns))
+    steps.append(("ingest", "landing", landed.count()))
     root = f"{work_dir}/store"
     if not store.backfill_window(spark, root, feed, as_of, days, lag):
         store.append_missing_days(spark, root, deliveries_on(feed, as_of))

@@ -108,7 +108,8 @@ def latest_state_stream(flights: DataFrame, changes_path: str, checkpoint: str,
 
 def current_state(spark: SparkSession, changes_path: str) -> DataFrame:
     """The current state table from the change table: each key's latest change."""
-    changes = spark.read.parquet(changes_path)
+    folders = committed_folders(spark, changes_path, "batch=")
+    changes = spark.read.parquet(*[f"{changes_path}/{name}" for name in folders])
     newest = F.max_by(F.struct(*[c for c in store.STATE_COLUMNS if c not in store.STATE_KEY]),
                       F.col("change_batch"))
     return (changes.groupBy(*store.STATE_KEY).agg(newest.alias("_s"))
