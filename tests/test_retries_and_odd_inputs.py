@@ -65,3 +65,13 @@ def test_refresh_after_a_stop_equals_a_clean_run(spark, small_dir, tmp_path):
         refresh.refresh(spark, responses, feed, f"{tmp_path}/{run}", day, train_model=False)
         sizes.append(store.read_store(spark, f"{tmp_path}/{run}/store").count())
     assert sizes[0] == sizes[1] > 0
+
+
+def test_values_of_another_json_type_are_null(spark):
+    body = ('{"data": [{"flight_date": "d", "flight_status": 5, "departure": {"terminal": 3, "gate": true, "iata": "DEL",'
+            ' "icao": {"a": 1}, "delay": 7}}, 9]}')
+    rows = spark.createDataFrame([(1, None, body)], "response_id long, fetched_at timestamp, body string")
+    first, second = envelopes.unpack_records(rows).orderBy("position").collect()
+    assert (first.flight_date, first.flight_status, first.departure.iata, first.departure.delay) == ("d", None, "DEL", 7)
+    assert first.departure.terminal is first.departure.gate is first.departure.icao is None
+    assert second.flight_date is None and second.departure is None
