@@ -16,6 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightdeck.functions.dates import calendar_fields, iso_timestamp
 from flightdeck.model import metrics
 from flightdeck.model.features import CALENDAR, CATEGORICAL, LABEL
 
@@ -106,7 +107,8 @@ def train(rows: DataFrame, weighted: bool, preparation: PipelineModel | None = N
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Adds ``probability`` (of delay) and ``prediction`` (0 or 1) to ``rows``."""
     scored = model.transform(rows)
-    prob = vector_to_array(F.col("probability"))[1]
+    # A forest that saw on-time flights only knows one class and gives one probability.
+    prob = F.coalesce(F.get(vector_to_array(F.col("probability")), 1), F.lit(0.0))
     keep = [c for c in rows.columns]
     return scored.select(*keep, prob.alias("probability"),
                          F.col("prediction").cast("int").alias("prediction"))
@@ -137,3 +139,20 @@ def predict(model: PipelineModel, requests: DataFrame) -> DataFrame:
     answers = scored.select("request_id", "probability",
                             F.when(F.col("prediction") == 1, "Delayed").otherwise("On-time").alias("label"))
     return requests.select("request_id").join(answers, "request_id", "left")
+
+
+def with_planned_times(requests: DataFrame, schedules: DataFrame) -> DataFrame:
+    """``requests`` (unique by request_id) with the calendar inputs of their flights' planned
+    arrival, where that is known.
+
+    Adds ``sched_ts``, the planned arrival as an instant, and ``wrong_inputs``, the names of
+    the calendar values that the request had null or different. Without a planned time both
+    are null and the request keeps its own values.
+    """
+    planned = schedules.select("request_id", iso_timestamp(F.col("scheduled_arrival")).alias("sched_ts"))
+    joined = requests.join(planned.dropDuplicates(["request_id"]), "request_id", "left")
+    derived = calendar_fields(F.col("sched_ts"))
+    wrong = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(derived[c]), F.lit(c)) for c in CALENDAR]))
+    known = F.col("sched_ts").isNotNull()
+    return (joined.withColumn("wrong_inputs", F.when(known, wrong))
+            .withColumns({c: F.when(known, derived[c]).otherwise(F.col(c)) for c in CALENDAR}))

@@ -13,13 +13,6 @@ from pyspark.sql import functions as F
 from flightdeck.functions.dates import DATE_PATTERN, valid_date
 
 
-def latest_valid_date(df: DataFrame, date_col: str):
-    """Scalar column: the greatest value of ``date_col`` that is a valid ``yyyy-MM-dd``
-    date, as text."""
-    return (df.select(F.date_format(F.max(valid_date(F.col(date_col))), DATE_PATTERN))
-            .scalar())
-
-
 def latest_day(df: DataFrame, date_col: str = "flight_date") -> DataFrame:
     """Rows on the latest valid date of ``date_col``; malformed and null dates never
     qualify, even where they sort later as text.
@@ -34,12 +27,11 @@ def latest_day(df: DataFrame, date_col: str = "flight_date") -> DataFrame:
     return df.filter(F.col(date_col) == F.lit(day))
 
 
-def latest_day_share(top: DataFrame, metric: str) -> DataFrame:
-    """On the latest date of a top-three report, each listed airport's share of the
-    listed airports' ``metric``; null when their sum is 0."""
-    day = latest_day(top, "date")
+def listed_share(top: DataFrame, metric: str) -> DataFrame:
+    """Per date of a top-three report, each listed airport's share of the listed airports'
+    ``metric``; null when their sum is 0."""
     total = F.sum(metric).over(Window.partitionBy("date"))
-    return day.select("date", "airport_code", "airport_name", metric,
+    return top.select("date", "airport_code", "airport_name", metric,
                       F.when(total != 0, F.col(metric) / total).cast("double").alias("share"))
 
 
@@ -60,21 +52,6 @@ def top_hub_long(top: DataFrame) -> DataFrame:
                     F.col("value").cast("long").alias("value")))
 
 
-def airport_totals(reports: dict[str, DataFrame]) -> DataFrame:
-    """Per metric and airport code: the metric summed over the report's rows and the
-    number of days the airport is listed. ``reports`` maps metric -> top-three report."""
-    parts = [
-        df.groupBy("airport_code")
-        .agg(F.sum(metric).cast("long").alias("total"), F.count(F.lit(1)).alias("days_in_top3"))
-        .select(F.lit(metric).alias("metric"), "airport_code", "total", "days_in_top3")
-        for metric, df in reports.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def traffic_pivot(top: DataFrame, metric: str, codes: list[str] | None = None) -> DataFrame:
     """Date-by-airport matrix of a top-three report: one column per airport code, 0 where
     the airport was not in that day's top three, rows in date order.

@@ -54,19 +54,19 @@ def duplicate_report(flights: DataFrame) -> DataFrame:
     """Per batch: rows, distinct rows, exact duplicates and rows already delivered in an
     earlier batch.
 
-    Exact copies are first counted per distinct row (content, batch and delivery
-    time); partial aggregation collapses a record copied many times inside each task.
-    The distinct rows are then partitioned once by content, and both the per-batch
-    counts and the earliest batch of each content are computed within those
-    partitions, so the wide content key is shuffled twice in all.
+    Records are told apart by a digest of their JSON text with nulls written out, so only
+    digests, batches and counts are shuffled, never whole records. Exact copies are first
+    counted per digest, batch and delivery time, which collapses a record copied many times
+    inside each task. Those rows are then partitioned once by digest for both the per-batch
+    counts and the earliest batch of each record.
     """
-    content = list(S.CONTENT_COLUMNS)
-    distinct = (flights.groupBy(*content, "batch_id", "ingested_at")
-                .agg(F.count(F.lit(1)).alias("copies"))
-                .repartition(*content))
-    per_batch = (distinct.groupBy(*content, "batch_id")
+    record = F.to_json(F.struct(*S.CONTENT_COLUMNS), {"ignoreNullFields": "false"})
+    distinct = (flights.select(F.unhex(F.sha2(record, 256)).alias("digest"), "batch_id", "ingested_at")
+                .groupBy("digest", "batch_id", "ingested_at").agg(F.count(F.lit(1)).alias("copies"))
+                .repartition("digest"))
+    per_batch = (distinct.groupBy("digest", "batch_id")
                  .agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")))
-    first_batch = F.min("batch_id").over(Window.partitionBy(*content))
+    first_batch = F.min("batch_id").over(Window.partitionBy("digest"))
     marked = per_batch.select(
         "batch_id", "rows", "distinct_rows",
         F.when(F.col("batch_id") > first_batch, F.col("rows")).otherwise(0).alias("redelivered"))

@@ -1,9 +1,9 @@
-"""The rolling-window flight store: backfill, daily append, retention and current state.
+"""The rolling-window flight store: backfill, daily append and retention.
 
 Layout under a store root::
 
-    loads/load=<id>/flight_date=<day>/part-*.parquet   one folder per write, never rewritten
-    days/<snapshot>/part-*.parquet                     which (load, day) pairs are live
+    loads/load=<id>/day=<day>/part-*.parquet   one folder per write, never rewritten
+    days/<snapshot>/part-*.parquet             which (load, day) pairs are live
 
 Every write of new days goes to a fresh ``load=<id>`` folder, and every change of
 the live set writes a new ``days`` snapshot; nothing is rewritten or deleted in
@@ -14,7 +14,9 @@ which Spark prunes from the file listing. Files of expired days stay on disk unt
 the store's owner removes them.
 
 A day is the exact ``flight_date`` text, null included: the store keeps whatever the
-feed sent, and only retention requires a valid ``yyyy-MM-dd`` date.
+feed sent, and only retention requires a valid ``yyyy-MM-dd`` date. The text itself stays
+in the files, because a folder name cannot tell empty text from null; folders are named
+after the valid date, and every other text shares the folder ``day=other``.
 """
 
 from __future__ import annotations
@@ -24,20 +26,21 @@ import time
 import uuid
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flightdeck import schema as S
 from flightdeck.functions.dates import as_date, utc_date, valid_date
-from flightdeck.session import committed_folders
+from flightdeck.session import committed_folders, write_committed
 
 WINDOW_DAYS = 10  # days kept by the first load
 LAG_DAYS = 2  # the newest day is two days before the run date
 
 _DAYS = T.StructType([T.StructField("flight_date", T.StringType(), True),
                       T.StructField("load", T.StringType(), True)])
-_LOADED = T.StructType(S.STORE.fields + [T.StructField("load", T.StringType(), True)])
+_LOADED = T.StructType(S.STORE.fields + [T.StructField("load", T.StringType(), True),
+                                         T.StructField("day", T.StringType(), True)])
 
 
 def window_bounds(as_of: str | dt.date, days: int = WINDOW_DAYS,
@@ -68,12 +71,19 @@ def live_days(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _write_days(days: DataFrame, root: str) -> None:
-    days.select("flight_date", "load").coalesce(1).write.mode("error").parquet(
-        f"{root}/days/{_snapshot_name()}")
+    write_committed(days.select("flight_date", "load").coalesce(1), f"{root}/days/{_snapshot_name()}")
+
+
+def by_day(rows: DataFrame) -> DataFrame:
+    """``rows`` with the partition column ``day``, brought together by it before a write: a
+    small day gives one file, and adaptive execution splits a large one over several tasks."""
+    day = F.when(valid_date(F.col("flight_date")).isNotNull(), F.col("flight_date")).otherwise("other")
+    keyed = rows.withColumn("day", day)
+    return keyed if rows.isStreaming else keyed.hint("rebalance", F.col("day"))
 
 
 def _live_predicate(pairs: list[tuple[str | None, str]]) -> Column:
-    """Partition filter selecting the live (load, day) folders."""
+    """Filter selecting the live days of each load: by folder, then by the exact text."""
     by_load: dict[str, list[str | None]] = {}
     for day, load in pairs:
         by_load.setdefault(load, []).append(day)
@@ -83,7 +93,8 @@ def _live_predicate(pairs: list[tuple[str | None, str]]) -> Column:
         day_cond = F.col("flight_date").isin(values) if values else F.lit(False)
         if len(values) < len(days):
             day_cond = day_cond | F.col("flight_date").isNull()
-        terms.append((F.col("load") == load) & day_cond)
+        folders = F.col("day").isin([*values, "other"])
+        terms.append((F.col("load") == load) & folders & day_cond)
     return reduce(lambda a, b: a | b, terms)
 
 
@@ -106,7 +117,7 @@ def add_days(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
     days after the change."""
     load = uuid.uuid4().hex
     path = f"{root}/loads/load={load}"
-    rows.select(*S.STORE_COLUMNS).write.mode("error").partitionBy("flight_date").parquet(path)
+    by_day(rows.select(*S.STORE_COLUMNS)).write.mode("error").partitionBy("day").parquet(path)
     written = (spark.read.schema(_LOADED).parquet(f"{root}/loads")
                .filter(F.col("load") == load).select("flight_date", "load").distinct())
     days = live_days(spark, root).unionByName(written)
@@ -163,81 +174,20 @@ def replay_window(flights: DataFrame, days: int = WINDOW_DAYS, lag: int = LAG_DA
     last day's window.
     """
     delivered = utc_date(F.col("ingested_at"))
-    rows = flights.select(valid_date(F.col("flight_date")).alias("t"), delivered.alias("d"),
-                          "batch_id", "flight_date").filter(F.col("t").isNotNull())
     first_d = flights.select(F.min(delivered)).scalar()
     last_d = flights.select(F.max(delivered)).scalar()
-    per_day = rows.groupBy("t").agg(F.min("d").alias("first_seen"))
-    loaded_on = F.greatest(F.date_add("t", lag), first_d, F.col("first_seen"))
+    # Only counts are shuffled: a few rows per flight date, however busy the day was.
+    counts = (flights.select("flight_date", delivered.alias("d"), "batch_id")
+              .groupBy("flight_date", "d", "batch_id").agg(F.count(F.lit(1)).alias("n"))
+              .withColumn("t", valid_date(F.col("flight_date"))).filter(F.col("t").isNotNull()))
+    first_seen = F.min("d").over(Window.partitionBy("flight_date"))
     span = days + lag - 1
-    loaded = (per_day.withColumn("loaded_on", loaded_on)
-              .filter((F.col("loaded_on") <= F.least(F.date_add("t", span), last_d))
-                      & F.col("t").between(F.date_sub(last_d, span), F.date_sub(last_d, lag)))
-              .select("t", "loaded_on"))
-    kept = rows.join(loaded, "t").filter(F.col("d") <= F.col("loaded_on"))
+    kept = (counts.withColumn("loaded_on", F.greatest(F.date_add("t", lag), first_d, first_seen))
+            .filter((F.col("loaded_on") <= F.least(F.date_add("t", span), last_d))
+                    & F.col("t").between(F.date_sub(last_d, span), F.date_sub(last_d, lag))
+                    & (F.col("d") <= F.col("loaded_on"))))
     return (kept.groupBy("flight_date")
-            .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("batch_id").alias("batches")))
-
-
-def latest_state(deliveries: DataFrame) -> DataFrame:
-    """Per flight key (flight date, flight code, departure code, scheduled departure),
-    the most recently delivered state and the number of stored versions.
-
-    The newest row is the greatest ingestion time, then batch, then status (null
-    lowest); ``max`` over a struct ordered that way picks it inside the aggregate, so
-    partial aggregation keeps one candidate per key and task.
-    """
-    newest = F.max(F.struct(
-        F.col("ingested_at"), F.col("batch_id"), F.col("flight_status"),
-        F.col("departure.delay").alias("departure_delay"),
-        F.col("arrival.delay").alias("arrival_delay")))
-    return (deliveries.groupBy(
-        "flight_date", F.col("flight.iata").alias("flight_iata"),
-        F.col("departure.iata").alias("departure_iata"),
-        F.col("departure.scheduled").alias("departure_scheduled"))
-        .agg(newest.alias("_n"), F.count(F.lit(1)).alias("versions"))
-        .select("flight_date", "flight_iata", "departure_iata", "departure_scheduled",
-                F.col("_n.flight_status").alias("flight_status"),
-                F.col("_n.departure_delay").alias("departure_delay"),
-                F.col("_n.arrival_delay").alias("arrival_delay"),
-                F.col("_n.ingested_at").alias("last_ingested_at"),
-                F.col("_n.batch_id").alias("_batch"), "versions"))
-
-
-STATE_KEY = ["flight_date", "flight_iata", "departure_iata", "departure_scheduled"]
-STATE_COLUMNS = STATE_KEY + ["flight_status", "departure_delay", "arrival_delay",
-                             "last_ingested_at", "versions"]
-
-
-def merge_state(current: DataFrame, update: DataFrame) -> DataFrame:
-    """Upserts per-key states of new deliveries into a current-state table.
-
-    Both sides hold one row per key (``_batch`` carried along); the newer state wins
-    and version counts add up. Keys compare null-equal.
-    """
-    both = current.select(*STATE_COLUMNS, "_batch").unionByName(update.select(*STATE_COLUMNS, "_batch"))
-    newest = F.max(F.struct("last_ingested_at", "_batch", "flight_status",
-                            "departure_delay", "arrival_delay"))
-    return (both.groupBy(*STATE_KEY)
-            .agg(newest.alias("_n"), F.sum("versions").cast("long").alias("versions"))
-            .select(*STATE_KEY, F.col("_n.flight_status").alias("flight_status"),
-                    F.col("_n.departure_delay").alias("departure_delay"),
-                    F.col("_n.arrival_delay").alias("arrival_delay"),
-                    F.col("_n.last_ingested_at").alias("last_ingested_at"),
-                    "versions", F.col("_n._batch").alias("_batch")))
-
-
-def empty_state(spark: SparkSession) -> DataFrame:
-    """A current-state table with no flights."""
-    schema = T.StructType(
-        [T.StructField(c, T.StringType(), True) for c in STATE_KEY]
-        + [T.StructField("flight_status", T.StringType(), True),
-           T.StructField("departure_delay", T.LongType(), True),
-           T.StructField("arrival_delay", T.LongType(), True),
-           T.StructField("last_ingested_at", T.TimestampType(), True),
-           T.StructField("versions", T.LongType(), True),
-           T.StructField("_batch", T.LongType(), True)])
-    return spark.createDataFrame([], schema)
+            .agg(F.sum("n").alias("rows"), F.count_distinct("batch_id").alias("batches")))
 
 
 def merge_batch(existing: DataFrame | None, batch: DataFrame, mode: str = "append") -> DataFrame:
@@ -290,22 +240,3 @@ SELECT r.flight_date, count(*) AS rows, count(DISTINCT r.batch_id) AS batches
 FROM r JOIN live USING (t) WHERE r.d <= live.loaded_on
 GROUP BY r.flight_date
 """
-
-LATEST_FLIGHT_STATE_SQL = """
-WITH k AS (
-  SELECT flight_date, flight.iata AS flight_iata, departure.iata AS departure_iata,
-         departure.scheduled AS departure_scheduled, flight_status,
-         departure.delay AS departure_delay, arrival.delay AS arrival_delay, ingested_at, batch_id
-  FROM flight_records
-), ranked AS (
-  SELECT *, count(*) OVER w AS versions,
-         row_number() OVER (PARTITION BY flight_date, flight_iata, departure_iata, departure_scheduled
-           ORDER BY ingested_at DESC, batch_id DESC, flight_status DESC NULLS LAST,
-                    departure_delay DESC NULLS LAST, arrival_delay DESC NULLS LAST) AS rn
-  FROM k
-  WINDOW w AS (PARTITION BY flight_date, flight_iata, departure_iata, departure_scheduled)
-)
-SELECT flight_date, flight_iata, departure_iata, departure_scheduled, flight_status,
-       departure_delay, arrival_delay, ingested_at AS last_ingested_at, versions
-FROM ranked WHERE rn = 1
-"""

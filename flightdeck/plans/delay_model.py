@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightdeck.functions.dates import utc_midnight_epoch, valid_date
 from flightdeck.model import features, forest
+from flightdeck.operators.store import LAG_DAYS, WINDOW_DAYS, window_bounds
 
 
 def prepared_rows(flights: DataFrame) -> DataFrame:
@@ -42,9 +45,64 @@ SUMMARY = ["test_rows", "accuracy", "weighted_f1", "auc"]
 
 
 def save(model: PipelineModel, path: str) -> None:
-    """Saves preparation and forest as one model, replacing any earlier one. A model
-    loaded from ``path`` with ``PipelineModel.load`` gives the same predictions."""
-    model.write().overwrite().save(path)
+    """Saves preparation and forest as one model at the new path ``path``. A model loaded
+    from there with ``PipelineModel.load`` gives the same predictions."""
+    model.save(path)
+
+
+def train_and_save(flights: DataFrame, model_path: str, trees: int = forest.TREES,
+                   depth: int = forest.DEPTH) -> PipelineModel:
+    """Trains the weighted forest, saves it and returns the model as loaded again. Nothing is
+    evaluated; see :func:`train_and_evaluate` for that."""
+    rows = prepared_rows(flights).persist()
+    try:
+        save(forest.train(rows, weighted=True, trees=trees, depth=depth), model_path)
+    finally:
+        rows.unpersist()
+    return PipelineModel.load(model_path)
+
+
+BACKTEST = ("run_date date, train_rows long, test_rows long, delayed_rows long, majority_share double, "
+            "accuracy double, auc double")
+
+
+def backtest(flights: DataFrame, run_dates: list[dt.date], test_days: int = 7, days: int = WINDOW_DAYS,
+             lag: int = LAG_DAYS, trees: int = forest.TREES, depth: int = forest.DEPTH) -> DataFrame:
+    """How well the daily retrained model would have done: for each run date, the weighted
+    forest is trained on the window's flights delivered before that day and judged on the
+    flights of the ``test_days`` days from it on.
+
+    Only labelled flights with a valid date and known calendar inputs take part. Vocabularies
+    come from the training flights. ``accuracy`` and ``auc`` are null when there is nothing to
+    train or test on, and ``auc`` also when all tested flights are of one class.
+    """
+    day, known = valid_date(F.col("flight_date")), F.lit(True)
+    for c in features.CALENDAR:
+        known = known & F.col(c).isNotNull()
+    rows = features.model_rows(flights).filter(known & day.isNotNull()).select(
+        day.alias("day"), "ingested_at", *features.CATEGORICAL, *features.CALENDAR, features.LABEL, "weight").persist()
+    found = []
+    try:
+        for run_date in run_dates:
+            start, end = window_bounds(run_date, days, lag)
+            delivered = F.unix_micros("ingested_at") < utc_midnight_epoch(run_date) * 1_000_000
+            last = run_date + dt.timedelta(days=test_days - 1)
+            side = (F.when(F.col("day").between(F.lit(start), F.lit(end)) & delivered, "train")
+                    .when(F.col("day").between(F.lit(run_date), F.lit(last)), "test"))
+            sides = rows.withColumn("side", side).filter(F.col("side").isNotNull())
+            test, delayed = F.col("side") == "test", F.col(features.LABEL) == 1
+            n = sides.agg(F.count_if(~test).alias("train"), F.count_if(test).alias("test"),
+                          F.count_if(test & delayed).alias("delayed")).first()
+            quality = None
+            if n.train and n.test:
+                model = forest.train(sides, True, forest.fit_preparation(sides.filter(~test)), trees, depth)
+                quality = _quality(model, sides, "weighted").first()
+            found.append((run_date, n.train, n.test, n.delayed,
+                          max(n.delayed, n.test - n.delayed) / n.test if n.test else None,
+                          quality.accuracy if quality else None, quality.auc if quality else None))
+    finally:
+        rows.unpersist()
+    return flights.sparkSession.createDataFrame(found, BACKTEST)
 
 
 def train_and_evaluate(flights: DataFrame, weighted: bool, model_path: str | None = None,

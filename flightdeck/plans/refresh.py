@@ -12,6 +12,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,27 +33,29 @@ def refresh(spark: SparkSession, responses: DataFrame, feed: DataFrame, work_dir
             as_of: dt.date, days: int = store.WINDOW_DAYS, lag: int = store.LAG_DAYS,
             train_model: bool = True) -> DataFrame:
     """Runs the day's steps under ``work_dir`` and returns one row per step with the
-    table it wrote and its row count."""
+    table it wrote and its row count. The landing table and the store carry over from day to
+    day; the flat table, reports and model of each run go to a new folder
+    ``runs/<as_of>-<id>``, so earlier ones stay readable."""
     steps: list[tuple[str, str, int]] = []
     landed = ingest.land_envelopes(responses, f"{work_dir}/landing", f"{work_dir}/quarantine")
     # Records from the web API join the day's deliveries.
     feed = feed.unionByName(ingest.responses_to_store_rows(landed).select(*feed.columns))
     steps.append(("ingest", "landing", landed.count()))
-    root = f"{work_dir}/store"
+    root, out = f"{work_dir}/store", f"{work_dir}/runs/{as_of}-{uuid.uuid4().hex[:12]}"
     if not store.backfill_window(spark, root, feed, as_of, days, lag):
         store.append_missing_days(spark, root, deliveries_on(feed, as_of))
     store.retain_window(spark, root, as_of, days, lag)
     live = store.read_store(spark, root).persist()
     try:
         steps.append(("store", "store", live.count()))
-        flat = wrangle.wrangle(spark, live, f"{work_dir}/flat")
+        flat = wrangle.wrangle(spark, live, f"{out}/flat")
         steps.append(("flatten", "flat", flat.first()["row_count"]))
-        for table, n in reports.write_traffic_reports(spark, live, f"{work_dir}/reports").collect():
+        for table, n in reports.write_traffic_reports(spark, live, f"{out}/reports").collect():
             steps.append(("report", table, n))
-        for table, n in reports.write_status_reports(spark, live, f"{work_dir}/reports").collect():
+        for table, n in reports.write_status_reports(spark, live, f"{out}/reports").collect():
             steps.append(("report", table, n))
         if train_model:
-            quality = delay_model.delay_model_training(live, f"{work_dir}/model")
+            quality = delay_model.delay_model_training(live, f"{out}/model")
             steps.append(("model", "delay_model", quality.first()["test_rows"]))
     finally:
         live.unpersist()

@@ -46,7 +46,7 @@ def _write_all(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str)
 
 
 def write_traffic_reports(spark: SparkSession, flights: DataFrame, out_dir: str) -> DataFrame:
-    """Overwrites the three top-three tables under ``out_dir``; returns rows written."""
+    """Writes the three top-three tables under the new folder ``out_dir``; returns rows written."""
     daily = traffic.with_total_traffic(traffic.airport_traffic(flights)).persist()
     try:
         return _write_all(spark, traffic_reports(daily), out_dir)
@@ -55,7 +55,7 @@ def write_traffic_reports(spark: SparkSession, flights: DataFrame, out_dir: str)
 
 
 def write_status_reports(spark: SparkSession, flights: DataFrame, out_dir: str) -> DataFrame:
-    """Overwrites the status count and trend tables under ``out_dir``."""
+    """Writes the status count and trend tables under the new folder ``out_dir``."""
     return _write_all(spark, status_reports(flights), out_dir)
 
 
@@ -66,15 +66,5 @@ def quarantine(spark: SparkSession, flights: DataFrame, out_dir: str) -> DataFra
     clean count, read from the written tables."""
     checked = quality.with_failed_rules(flights).withColumn(
         "table", F.when(F.size("failed_rules") == 0, "validated").otherwise("quarantine"))
-    checked.write.mode("overwrite").partitionBy("table").parquet(out_dir)
+    checked.write.mode("error").partitionBy("table").parquet(out_dir)
     return quality.rule_counts(spark.read.parquet(out_dir).select("failed_rules"))
-
-
-def validated_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The rows that passed every rule, as written by :func:`quarantine`."""
-    return spark.read.parquet(f"{out_dir}/table=validated").drop("failed_rules")
-
-
-def quarantine_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The failing rows with their rule names, as written by :func:`quarantine`."""
-    return spark.read.parquet(f"{out_dir}/table=quarantine")

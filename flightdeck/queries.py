@@ -8,7 +8,8 @@ session's shared folder (see :func:`flightdeck.session.run_dir`).
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
+import datetime as dt
+
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +17,16 @@ from pyspark.sql import functions as F
 from flightdeck import schema as S
 from flightdeck.model import features, forest, metrics
 from flightdeck.functions.dates import valid_date
-from flightdeck.operators import explore, flatten, generate, insights, quality, status, store, traffic
+from flightdeck.operators import (cleanse, explore, flatten, generate, insights, quality, state, status, store,
+                                  traffic)
 from flightdeck.plans import delay_model, ingest, refresh, reports, wrangle
 from flightdeck.session import run_dir
 from flightdeck.sources import envelopes, tables
 from flightdeck.streaming import jobs as streams
 
+#: Mondays on which the backtest retrains the delay model.
+BACKTEST_RUN_DATES = [dt.date(2026, 3, 9), dt.date(2026, 3, 16), dt.date(2026, 3, 23)]
+
 
 # --- airport traffic -------------------------------------------------------------------
 
@@ -135,14 +140,14 @@ def latest_day_arrival_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shares of arrivals among the latest day's three busiest arrival airports. Daily
     rankings are per date, so only the latest day's flights are read and ranked."""
     day = insights.latest_day(tables.flight_records(spark, data_dir))
-    return insights.latest_day_share(traffic.busiest_arrivals(day), "arrival_count")
+    return insights.listed_share(traffic.busiest_arrivals(day), "arrival_count")
 
 
 def latest_day_departure_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shares of departures among the latest day's three busiest departure airports,
     ranked from the latest day's flights only."""
     day = insights.latest_day(tables.flight_records(spark, data_dir))
-    return insights.latest_day_share(traffic.busiest_departures(day), "departure_count")
+    return insights.listed_share(traffic.busiest_departures(day), "departure_count")
 
 
 def airport_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -336,6 +341,15 @@ def ingest_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten.flatten_structs(records)
 
 
+def append_fetched_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored flight records with those of every accepted API response appended; returns
+    the written table's record columns flattened."""
+    out = run_dir(spark, "append_fetched")
+    merged = ingest.append_fetched(tables.flight_records(spark, data_dir), tables.api_responses(spark, data_dir),
+                                   f"{out}/store", f"{out}/rejected")
+    return flatten.flatten_structs(merged.select(*S.RECORD_COLUMNS))
+
+
 def repack_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the stored records back out as envelope files of 100 records and returns
     the pages as written."""
@@ -372,12 +386,20 @@ def rolling_window_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_flight_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merges every delivery into a current-state table keyed by flight and returns it."""
-    deliveries = tables.flight_records(spark, data_dir)
-    state = store.merge_state(store.empty_state(spark), store.latest_state(deliveries))
-    path = run_dir(spark, "flight_state")
-    state.write.mode("error").parquet(path)
-    return spark.read.parquet(path).select(*store.STATE_COLUMNS)
+    """The current state of every flight: the newest day's deliveries merged into the state
+    table that the earlier ones left."""
+    flights = tables.flight_records(spark, data_dir)
+    newest_day = F.date_trunc("day", flights.select(F.max("ingested_at")).scalar())
+    newest = F.coalesce(F.col("ingested_at") >= newest_day, F.lit(False))
+    root = run_dir(spark, "flight_state")
+    state.merge_delivery(spark, root, flights.filter(~newest))
+    state.merge_delivery(spark, root, flights.filter(newest))
+    return state.read_state(spark, root).select(*state.STATE_COLUMNS)
+
+
+def flight_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state each flight went through, with the time span in which it was current."""
+    return state.state_history(tables.flight_records(spark, data_dir))
 
 
 # --- delay model -------------------------------------------------------------------------
@@ -405,9 +427,7 @@ def train_weighted_delay_forest(spark: SparkSession, data_dir: str) -> DataFrame
 def score_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out flights scored by the weighted model."""
     flights = tables.flight_records(spark, data_dir)
-    path = run_dir(spark, "delay_model")
-    delay_model.train_and_evaluate(flights, weighted=True, model_path=path)
-    model = PipelineModel.load(path)
+    model = delay_model.train_and_save(flights, run_dir(spark, "delay_model"))
     scored = delay_model.test_scores(model, delay_model.prepared_rows(flights))
     return scored.select("batch_id", "flight_iata", "flight_date", features.LABEL,
                          "prediction", "probability")
@@ -415,15 +435,29 @@ def score_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_delay_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers each prediction request with the saved weighted model."""
-    flights = tables.flight_records(spark, data_dir)
-    path = run_dir(spark, "delay_model")
-    delay_model.train_and_evaluate(flights, weighted=True, model_path=path)
-    model = PipelineModel.load(path)
+    model = delay_model.train_and_save(tables.flight_records(spark, data_dir), run_dir(spark, "delay_model"))
     requests = tables.prediction_requests(spark, data_dir).dropDuplicates(["request_id"])
-    answers = forest.predict(model, requests)
     unknown = request_vocabulary_check(spark, data_dir).select("request_id", "unknown_inputs")
-    return answers.join(unknown, "request_id").select("request_id", "probability", "label",
-                                                      "unknown_inputs")
+    return forest.predict(model, requests).join(unknown, "request_id").select(
+        "request_id", "probability", "label", "unknown_inputs")
+
+
+def predict_planned_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers each prediction request from its flight's planned arrival time and names the
+    calendar values that the request got wrong."""
+    model = delay_model.train_and_save(tables.flight_records(spark, data_dir), run_dir(spark, "delay_model"))
+    requests = forest.with_planned_times(
+        tables.prediction_requests(spark, data_dir).dropDuplicates(["request_id"]),
+        tables.request_schedules(spark, data_dir))
+    unknown = request_vocabulary_check(spark, data_dir).select("request_id", "unknown_inputs")
+    return (requests.select("request_id", "sched_ts", "wrong_inputs")
+            .join(forest.predict(model, requests), "request_id").join(unknown, "request_id")
+            .select("request_id", "sched_ts", "wrong_inputs", "unknown_inputs", "probability", "label"))
+
+
+def delay_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily retrained delay model judged on the week after each of three run dates."""
+    return delay_model.backtest(tables.flight_records(spark, data_dir), BACKTEST_RUN_DATES)
 
 
 def delay_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -452,6 +486,14 @@ def quarantine_invalid_records(spark: SparkSession, data_dir: str) -> DataFrame:
                               run_dir(spark, "quarantine"))
 
 
+def cleanse_flight_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the cleansed table for analysts, one typed row per record, and returns it."""
+    path = f"{run_dir(spark, 'cleansed')}/flights"
+    cleansed = cleanse.cleanse(tables.flight_records(spark, data_dir))
+    cleansed.write.mode("error").parquet(path)
+    return spark.read.schema(cleansed.schema).parquet(path)
+
+
 def wrangle_flat_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flattens the nested store into the flat Parquet table and its CSV copy; returns
     the flat table as written."""
@@ -494,8 +536,8 @@ def stream_latest_flight_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current state of every flight, maintained from the record stream."""
     out = run_dir(spark, "stream_state")
     flights = streams.read_stream(spark, streams.table_glob(data_dir, "flight_records"), S.STORE)
-    streams.run(streams.latest_state_stream(flights, f"{out}/changes", f"{out}/checkpoint"))
-    return streams.current_state(spark, f"{out}/changes")
+    streams.run(streams.latest_state_stream(flights, f"{out}/table", f"{out}/checkpoint"))
+    return state.read_state(spark, f"{out}/table").select(*state.STATE_COLUMNS)
 
 
 # --- synthetic data and the daily entry point ----------------------------------------------

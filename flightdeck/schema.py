@@ -117,6 +117,8 @@ PREDICTION_REQUEST = T.StructType([
     T.StructField("sched_weekofyear", T.IntegerType(), True),
 ])
 
+REQUEST_SCHEDULE = _struct([("request_id", L), ("scheduled_arrival", S)])
+
 API_RESPONSE = T.StructType([
     T.StructField("response_id", L, True),
     T.StructField("fetched_at", T.TimestampType(), True),

@@ -12,7 +12,10 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+#: Marks a folder whose write has finished; readers of Parquet ignore names with an underscore.
+COMMITTED = "_committed"
 
 
 def build_session(app_name: str = "flightdeck", master: str | None = None,
@@ -71,20 +74,30 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    """``path`` and its file system, as Hadoop objects."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def write_committed(df: DataFrame, path: str) -> None:
+    """Writes ``df`` as a new Parquet folder and then marks it as complete.
+
+    The marker is the library's own: Spark's ``_SUCCESS`` file can be switched off, and
+    finished tables would then look unfinished.
+    """
+    df.write.mode("error").parquet(path)
+    marker, fs = _hadoop_path(df.sparkSession, f"{path}/{COMMITTED}")
+    fs.create(marker, True).close()
+
+
 def committed_folders(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
-    """Names of the sub-folders of ``path`` (starting with ``prefix``) whose write was
-    committed, i.e. that hold Spark's ``_SUCCESS`` marker, in name order. A folder left
-    by a failed or running write is skipped."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(conf)
+    """Names of the sub-folders of ``path`` (starting with ``prefix``) that
+    :func:`write_committed` finished, in name order. A folder left by a failed or running
+    write is skipped."""
+    root, fs = _hadoop_path(spark, path)
     if not fs.exists(root):
         return []
-    names = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if (status.isDirectory() and name.startswith(prefix) and not name.startswith(("_", "."))
-                and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))):
-            names.append(name)
-    return sorted(names)
+    names = [status.getPath().getName() for status in fs.listStatus(root) if status.isDirectory()]
+    return sorted(n for n in names if n.startswith(prefix)
+                  and fs.exists(_hadoop_path(spark, f"{path}/{n}/{COMMITTED}")[0]))

@@ -26,8 +26,8 @@ CSV_OPTIONS = {
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
-                  mode: str = "overwrite") -> None:
-    """Writes Parquet, optionally partitioned."""
+                  mode: str = "error") -> None:
+    """Writes Parquet, optionally partitioned. By default a table already there is an error."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -45,7 +45,7 @@ def csv_ready(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "error") -> None:
     """Writes CSV with a header. One file only on request: it funnels every row
     through one task."""
     out = csv_ready(df)

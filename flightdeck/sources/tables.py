@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 from flightdeck import schema as S
 from flightdeck.session import table_path
@@ -17,16 +16,6 @@ def read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Scan a Parquet store; a missing or empty store reads as an empty table."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
-
-
 def flight_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested flight store: one delivered flight record per row."""
     return read_parquet(spark, table_path(data_dir, "flight_records"), S.STORE)
@@ -42,6 +31,11 @@ def prediction_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, "prediction_requests"), S.PREDICTION_REQUEST)
 
 
+def request_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planned arrival times of the flights behind prediction requests."""
+    return read_parquet(spark, table_path(data_dir, "request_schedules"), S.REQUEST_SCHEDULE)
+
+
 def airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reference list of airports."""
     return read_parquet(spark, table_path(data_dir, "airports"), S.AIRPORTS)

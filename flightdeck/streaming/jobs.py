@@ -3,20 +3,22 @@
 Sources are file streams over a folder (or glob) where new Parquet files land; each
 job keeps its progress in a checkpoint under the shared folder, so a stopped job
 resumes where it left off. Sinks are exactly-once: the file sink commits its files
-through its own log, and ``foreachBatch`` writers overwrite a folder named after the
-micro-batch, so a batch replayed after a failure replaces its own output instead of
-adding to it. ``available_now=True`` processes everything present and stops, which
+through its own log, and ``foreachBatch`` writers number their output by micro-batch, of
+which readers take one finished folder each, so a batch replayed after a failure adds
+nothing. ``available_now=True`` processes everything present and stops, which
 suits a daily run; without it the job keeps running.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flightdeck.operators import store, traffic
-from flightdeck.session import committed_folders
+from flightdeck.operators import state, store, traffic
+from flightdeck.session import committed_folders, write_committed
 from flightdeck.sources import envelopes
 
 
@@ -44,11 +46,11 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 def ingest_stream(responses: DataFrame, store_path: str, quarantine_path: str,
                   checkpoint: str, available_now: bool = True) -> list[StreamingQuery]:
     """Streams stored API responses into the nested landing store (records keyed by
-    response and position, partitioned by flight date) and invalid bodies with their
+    response and position, in one folder per flight date) and invalid bodies with their
     reason into a quarantine; both through the exactly-once file sink."""
     rows = envelopes.unpack_records(responses)
-    q1 = _start(rows.writeStream.format("parquet").option("path", store_path)
-                .partitionBy("flight_date").outputMode("append"), f"{checkpoint}/store", available_now)
+    q1 = _start(store.by_day(rows).writeStream.format("parquet").option("path", store_path)
+                .partitionBy("day").outputMode("append"), f"{checkpoint}/store", available_now)
     bad = envelopes.invalid_responses(responses)
     q2 = _start(bad.writeStream.format("parquet").option("path", quarantine_path)
                 .outputMode("append"), f"{checkpoint}/quarantine", available_now)
@@ -57,7 +59,7 @@ def ingest_stream(responses: DataFrame, store_path: str, quarantine_path: str,
 
 def _snapshot_writer(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id:012d}")
+        write_committed(batch, f"{path}/batch={batch_id:012d}-{uuid.uuid4().hex}")
     return write
 
 
@@ -91,29 +93,15 @@ def status_counts_stream(flights: DataFrame, out_path: str, checkpoint: str,
                   checkpoint, available_now)
 
 
-def latest_state_stream(flights: DataFrame, changes_path: str, checkpoint: str,
+def latest_state_stream(flights: DataFrame, state_path: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
-    """Maintains the current state of every flight. The streaming aggregate keeps the
-    newest state per flight key; each micro-batch appends the keys it changed, with
-    their full current state, to a change table."""
-    state = store.latest_state(flights)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("change_batch", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").parquet(f"{changes_path}/batch={batch_id:012d}"))
-
-    return _start(state.writeStream.outputMode("update").foreachBatch(write), checkpoint,
-                  available_now)
-
+    """Maintains the current state of every flight: each micro-batch is merged into the
+    state table at ``state_path`` under its own number. The stream itself keeps no state;
+    read the table with :func:`flightdeck.operators.state.read_state`."""
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        state.merge_delivery(batch.sparkSession, state_path, batch, batch_id)
 
-def current_state(spark: SparkSession, changes_path: str) -> DataFrame:
-    """The current state table from the change table: each key's latest change."""
-    folders = committed_folders(spark, changes_path, "batch=")
-    changes = spark.read.parquet(*[f"{changes_path}/{name}" for name in folders])
-    newest = F.max_by(F.struct(*[c for c in store.STATE_COLUMNS if c not in store.STATE_KEY]),
-                      F.col("change_batch"))
-    return (changes.groupBy(*store.STATE_KEY).agg(newest.alias("_s"))
-            .select(*store.STATE_KEY, "_s.*"))
+    return _start(flights.writeStream.foreachBatch(merge), checkpoint, available_now)
 
 
 def run(queries: list[StreamingQuery] | StreamingQuery) -> None:

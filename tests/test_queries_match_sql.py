@@ -7,7 +7,8 @@ import pytest
 from helpers import assert_matches_sql, sf_dir
 from flightdeck import queries as q
 from flightdeck.model import features, metrics
-from flightdeck.operators import explore, flatten, insights, quality, status, store, traffic
+from flightdeck.operators import cleanse, explore, flatten, insights, quality, state, status, store, traffic
+from flightdeck.plans import ingest
 from flightdeck.sources import envelopes
 
 SCORES = features.DEPARTURE_DELAY_SCORES_SQL
@@ -65,10 +66,13 @@ CASES = [
     (q.stream_ingest_envelopes, envelopes.STREAM_INGEST_ENVELOPES_SQL),
     (q.rolling_window_backfill, store.ROLLING_WINDOW_BACKFILL_SQL),
     (q.rolling_window_replay, store.ROLLING_WINDOW_REPLAY_SQL),
-    (q.latest_flight_state, store.LATEST_FLIGHT_STATE_SQL),
+    (q.latest_flight_state, state.LATEST_FLIGHT_STATE_SQL),
+    (q.flight_state_history, state.FLIGHT_STATE_HISTORY_SQL),
+    (q.cleanse_flight_records, cleanse.CLEANSE_FLIGHT_RECORDS_SQL),
+    (q.append_fetched_batch, ingest.APPEND_FETCHED_SQL),
     (q.stream_airport_daily_traffic, traffic.AIRPORT_DAILY_TRAFFIC_SQL),
     (q.stream_flight_status_counts, status.FLIGHT_STATUS_COUNTS_SQL),
-    (q.stream_latest_flight_state, store.LATEST_FLIGHT_STATE_SQL),
+    (q.stream_latest_flight_state, state.LATEST_FLIGHT_STATE_SQL),
 ]
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from helpers import make_flights
 from flightdeck import schema as S
 from flightdeck.functions.dates import utc_date
-from flightdeck.operators import flatten, generate, store
+from flightdeck.operators import flatten, generate, state, store
 from flightdeck.sources import envelopes, files
 from flightdeck.streaming import jobs as streams
 
@@ -88,21 +88,21 @@ def test_replay_in_one_pass_equals_day_by_day(spark, tmp_path):
     assert got == want and got
 
 
-def test_state_merged_per_delivery_equals_one_merge(spark):
+def test_state_merged_per_delivery_equals_one_merge(spark, tmp_path):
     specs = [dict(date="2026-03-01", flight="AB1", dep="X", dep_sched="s", status=st, batch=b,
                   ingested=dt.datetime(2026, 3, b, tzinfo=UTC))
              for b, st in [(1, "scheduled"), (2, "active"), (3, "landed")]]
     specs.append(dict(date="2026-03-01", flight="AB1", dep="X", dep_sched="s", status="active", batch=2,
                       ingested=dt.datetime(2026, 3, 2, tzinfo=UTC)))
     flights = make_flights(spark, specs)
-    state = store.empty_state(spark)
-    for b in (1, 2, 3):
-        state = store.merge_state(state, store.latest_state(flights.filter(F.col("batch_id") == b)))
-    once = store.merge_state(store.empty_state(spark), store.latest_state(flights))
-    cols = store.STATE_COLUMNS
-    assert sorted(map(tuple, state.select(*cols).collect())) == sorted(map(tuple, once.select(*cols).collect()))
-    row = once.first()
-    assert (row.flight_status, row.versions) == ("landed", 4)
+    table, once = str(tmp_path / "table"), str(tmp_path / "once")
+    for b in (3, 1, 2):
+        state.merge_delivery(spark, table, flights.filter(F.col("batch_id") == b), fold_every=2)
+    state.merge_delivery(spark, table, flights, number=2)
+    state.merge_delivery(spark, once, flights)
+    rows = state.read_state(spark, table).collect()
+    assert rows == state.read_state(spark, once).collect()
+    assert [(r.flight_status, r.versions) for r in rows] == [("landed", 4)]
 
 
 # Made-up API bodies for validation: valid, empty, malformed and wrongly shaped.

@@ -105,11 +105,11 @@ def test_latest_day_share_is_among_listed_airports(spark):
         [("2026-03-05", "A", "a", 6), ("2026-03-05", "B", "b", 3), ("2026-03-05", "C", "c", 1),
          ("2026-03-04", "A", "a", 100)],
         "date string, airport_code string, airport_name string, arrival_count long")
-    shares = {r.airport_code: r.share for r in insights.latest_day_share(top, "arrival_count").collect()}
+    shares = {r.airport_code: r.share for r in insights.listed_share(insights.latest_day(top, "date"), "arrival_count").collect()}
     assert shares == {"A": 0.6, "B": 0.3, "C": 0.1}
     zero = spark.createDataFrame([("2026-03-05", "A", "a", 0)],
                                  "date string, airport_code string, airport_name string, arrival_count long")
-    assert insights.latest_day_share(zero, "arrival_count").first().share is None
+    assert insights.listed_share(zero, "arrival_count").first().share is None
 
 
 def test_top_hub_ties_go_to_earliest_date(spark):
