@@ -9,6 +9,8 @@ takes raw request columns.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
@@ -23,6 +25,10 @@ from flightdeck.model.features import CALENDAR, CATEGORICAL, LABEL
 TREES = 50
 DEPTH = 10
 SEED = 42
+#: Rows of a partition of the training table, and the fewest partitions it has. Trees are
+#: sampled by partition, so their number follows from the rows and not from the cluster.
+PARTITION_ROWS = 250_000
+LEAST_PARTITIONS = 8
 # Calendar values outside their range: null features are encoded as this value.
 MISSING = -1.0
 CALENDAR_RANGES = {
@@ -72,18 +78,15 @@ def training_table(rows: DataFrame, preparation: PipelineModel) -> DataFrame:
     calendar features are all known, as (features, label, weight). Test rows with an
     unknown calendar value are still scored later (the value encodes as out of range).
 
-    Each tree level is one pass over this table, so it is spread over every core; the
-    caller caches it.
+    Each tree level is one pass over this table, so its rows are dealt evenly, copies of
+    one record included; the caller caches it.
     """
     complete = F.lit(True)
     for c in CALENDAR:
         complete = complete & F.col(c).isNotNull()
-    encoded = preparation.transform(rows.filter((F.col("side") == "train") & complete))
-    encoded = encoded.select("features", LABEL, "weight")
-    parallelism = encoded.sparkSession.sparkContext.defaultParallelism
-    if encoded.rdd.getNumPartitions() < parallelism:
-        encoded = encoded.repartition(parallelism)
-    return encoded
+    known = rows.filter((F.col("side") == "train") & complete)
+    partitions = max(math.ceil(known.count() / PARTITION_ROWS), LEAST_PARTITIONS)
+    return preparation.transform(known).select("features", LABEL, "weight").repartition(partitions)
 
 
 def fit_forest(table: DataFrame, preparation: PipelineModel, weighted: bool,

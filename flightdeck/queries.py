@@ -356,10 +356,7 @@ def repack_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "repack_envelopes")
     pages = envelopes.repack(tables.flight_records(spark, data_dir))
     envelopes.write_envelope_files(pages, out)
-    written = envelopes.read_envelope_pages(spark, out)
-    pag = F.from_json("body", "pagination struct<count: bigint, total: bigint>")["pagination"]
-    return written.select("page_no", pag["count"].cast("int").alias("record_count"),
-                          pag["total"].alias("total"), "body")
+    return envelopes.read_envelope_pages(spark, out)
 
 
 def export_ndjson(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from flightdeck import queries as q
 from flightdeck import schema as S
+from flightdeck.model import features
+from flightdeck.plans import delay_model
 from flightdeck.sources import tables
 
 
@@ -111,6 +114,28 @@ def test_model_job_laws(spark, mid_dir, model_results):
         assert r.auc >= 0.58
 
 
+def test_feature_vectors_match_the_vocabulary(spark, small_dir):
+    vocabulary = {(r.feature, r.value): r.idx for r in q.category_vocabulary(spark, small_dir).collect()}
+    sizes = [sum(feature == c for feature, _ in vocabulary) for c in features.CATEGORICAL]
+    rows = delay_model.prepared_rows(tables.flight_records(spark, small_dir)).collect()
+    want = Counter()
+    for r in rows:
+        vector = []
+        for c, size in zip(features.CATEGORICAL, sizes, strict=True):
+            vector += [float(vocabulary.get((c, r[c])) == k) for k in range(size)]
+        vector += [-1.0 if r[c] is None else float(r[c]) for c in features.CALENDAR]
+        want[(r.batch_id, r.flight_iata, r.flight_date, r[features.LABEL], tuple(vector))] += 1
+    found = q.feature_vectors(spark, small_dir).collect()
+    assert Counter((*r[:4], tuple(r.features)) for r in found) == want
+
+
+@pytest.mark.parametrize("job", [q.train_delay_forest, q.train_weighted_delay_forest])
+def test_training_jobs_report_the_test_side(spark, small_dir, job):
+    row = job(spark, small_dir).first()
+    assert row.test_rows == q.keyed_train_test_split(spark, small_dir).filter("side = 'test'").count()
+    assert 0 < row.accuracy <= 1 and 0 < row.weighted_f1 <= 1 and 0 <= row.auc <= 1
+
+
 def test_scored_test_rows_are_the_test_side(spark, small_dir):
     scored = q.score_test_rows(spark, small_dir)
     split = q.keyed_train_test_split(spark, small_dir).filter("side = 'test'")

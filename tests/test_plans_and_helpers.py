@@ -80,14 +80,15 @@ def test_envelope_files_round_trip_and_strict_reading(spark, small_dir, tmp_path
     pages = envelopes.repack(tables.flight_records(spark, small_dir), page_size=50)
     path = str(tmp_path / "pages")
     envelopes.write_envelope_files(pages, path)
+    assert len(list((tmp_path / "pages").glob("part-*"))) == pages.count()
+    back = envelopes.read_envelope_pages(spark, path)
+    assert sorted(r.page_no for r in back.collect()) == list(range(pages.count()))
     records = envelopes.read_envelope_records(spark, path)
     source = tables.flight_records(spark, small_dir).drop("batch_id", "ingested_at")
     assert records.drop("source_file", "position").exceptAll(source).count() == 0
     assert records.count() == source.count()
     # A made-up truncated envelope next to the valid pages.
-    bad = tmp_path / "pages" / "page_no=99999"
-    bad.mkdir()
-    (bad / "part-bad.txt").write_text('{"data": [{"flight_date": "2026-03-01"')
+    (tmp_path / "pages" / "part-bad.txt").write_text('{"data": [{"flight_date": "2026-03-01"')
     with pytest.raises(ValueError):
         envelopes.read_envelope_records(spark, path)
     verdicts = envelopes.validate_envelope_files(spark, path)

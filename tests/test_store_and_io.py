@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from helpers import make_flights
+from helpers import make_flights, multiset
+from flightdeck import queries as q
 from flightdeck import schema as S
 from flightdeck.functions.dates import utc_date
 from flightdeck.operators import flatten, generate, state, store
@@ -225,3 +226,17 @@ def test_stream_ingest_survives_restart_without_repeats(spark, tmp_path, small_d
     want = envelopes.unpack_records(source).select("response_id", "position")
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+@pytest.mark.parametrize(("start", "read", "batch_job"), [
+    (streams.airport_traffic_stream, streams.latest_snapshot, q.airport_daily_traffic),
+    (streams.status_counts_stream, streams.latest_snapshot, q.flight_status_counts),
+    (streams.latest_state_stream, state.read_state, q.latest_flight_state)])
+def test_report_streams_continue_after_a_stop(spark, tmp_path, small_dir, start, read, batch_job):
+    source = spark.read.schema(S.STORE).parquet(os.path.join(small_dir, "flight_records.parquet"))
+    inbox, out, progress = (str(tmp_path / name) for name in ("inbox", "out", "progress"))
+    for k, part in enumerate(source.randomSplit([0.5, 0.5], seed=3)):
+        part.coalesce(1).write.parquet(f"{inbox}/{k}")
+        streams.run(start(streams.read_stream(spark, f"{inbox}/*", S.STORE), out, progress))
+    want = batch_job(spark, small_dir)
+    assert multiset(read(spark, out).select(*want.columns).collect()) == multiset(want.collect())
