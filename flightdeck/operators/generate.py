@@ -93,9 +93,11 @@ def generate_flights(spark: SparkSession, airports: DataFrame, airlines: DataFra
                         ["iata", "airport_name", "icao", "timezone"])
     al, n_al = _indexed(airlines.select("airline_name", "iata", "icao"), ["iata", "airline_name", "icao"])
     chunks = -(-rows_per_day // chunk_rows)
-    base = (days.select("flight_date").distinct()
-            .select("flight_date", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("chunk"))
-            .repartition("flight_date", "chunk")
+    dates = days.select("flight_date").distinct()
+    # A task for each chunk. The number is given because adaptive execution would join the
+    # chunks, which are tiny before their rows exist, in one task.
+    base = (dates.select("flight_date", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("chunk"))
+            .repartition(max(dates.count() * chunks, 1))
             .select("flight_date", F.explode(F.sequence(
                 (F.col("chunk") * chunk_rows).cast("long"),
                 (F.least(F.col("chunk") * chunk_rows + chunk_rows, F.lit(rows_per_day)) - 1)
