@@ -138,18 +138,19 @@ def roc_auc(scored: DataFrame, label: str = "label", score: str = "score",
     """Exact area under the ROC curve (trapezoids from (0, 0), ties counting one half),
     with the class counts. Null when a class is absent."""
     cum = cumulative_counts(scored, label, score, buckets)
-    # Trapezoid of one point: (neg / N) * (tpr + previous tpr) / 2.
-    area = cum.agg(F.sum(F.col("neg").cast("double") * (2 * F.col("cum_pos") - F.col("pos"))).alias("a"))
-    return _auc_row(scored, label, area)
+    return _auc_row(cum.withColumn("pos_above", F.col("cum_pos") - F.col("pos")))
 
 
-def _auc_row(scored: DataFrame, label: str, area: DataFrame) -> DataFrame:
-    totals = class_totals(scored, label)
-    a = area.select("a").scalar()
-    p, n = F.col("positives"), F.col("negatives")
-    return totals.select(
-        F.when((p > 0) & (n > 0), a / (F.lit(2.0) * p * n)).cast("double").alias("auc"),
-        "positives", "negatives")
+def _auc_row(points: DataFrame) -> DataFrame:
+    """The area from the points of a curve: positives and negatives (``pos``, ``neg``) at each
+    and the positives above it. The class counts are sums over the same points."""
+    # Trapezoid of one point: (neg / N) * (tpr + previous tpr) / 2.
+    area = F.sum(F.col("neg").cast("double") * (2 * F.col("pos_above") + F.col("pos")))
+    p, n = (F.coalesce(F.sum(c), F.lit(0)).cast("long") for c in ("pos", "neg"))
+    return (points.agg(area.alias("a"), p.alias("positives"), n.alias("negatives"))
+            .select(F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
+                           F.col("a") / (F.lit(2.0) * F.col("positives") * F.col("negatives"))).alias("auc"),
+                    "positives", "negatives"))
 
 
 def compare_auc(scored_by_model: dict[str, DataFrame], label: str = "label",
@@ -192,9 +193,7 @@ def binned_roc_auc(scored: DataFrame, label: str = "label", score: str = "score"
               .agg(F.count_if(F.col("_label") == 1).alias("pos"),
                    F.count_if(F.col("_label") == 0).alias("neg")))
     above = Window.orderBy(F.col("bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    with_above = binned.withColumn("pos_above", F.coalesce(F.sum("pos").over(above), F.lit(0)))
-    area = with_above.agg(F.sum(F.col("neg").cast("double") * (2 * F.col("pos_above") + F.col("pos"))).alias("a"))
-    return _auc_row(scored, label, area)
+    return _auc_row(binned.withColumn("pos_above", F.coalesce(F.sum("pos").over(above), F.lit(0))))
 
 
 def _scores_cte(scores_sql: str) -> str:

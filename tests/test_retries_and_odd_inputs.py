@@ -43,11 +43,10 @@ def test_indented_file_is_one_envelope(spark, tmp_path):
 
 
 def test_auc_of_billions_of_rows(spark):
-    area = spark.range(1).select(F.lit(9e18).alias("a"))
-    counts = spark.range(1).select(F.lit(3_000_000_000).alias("positives"), F.lit(3_000_000_000).alias("negatives"))
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(metrics, "class_totals", lambda *_: counts)
-        assert metrics._auc_row(counts, "label", area).first().auc == pytest.approx(0.5)
+    many = 3_000_000_000
+    points = spark.createDataFrame([(many, many, 0)], "pos long, neg long, pos_above long")
+    row = metrics._auc_row(points).first()
+    assert row.auc == pytest.approx(0.5) and (row.positives, row.negatives) == (many, many)
 
 
 def test_pivot_tells_codes_apart_by_case(spark):
