@@ -1,15 +1,20 @@
 """A probabilistic suffix tree over words, and the probability it gives to whole texts.
 
 The root holds the smoothed frequency of every word of the training texts. Longer contexts of
-one or two words become states if they pass a divergence test: their next words must differ
-from what the next shorter state predicts by enough to pay for the entries. A word is predicted
-by the state of the longest suffix of the text before it; what that state does not list falls
-back, with its leftover probability, to the next shorter one.
+up to ``LONGEST`` words become states if they pass a divergence test: their next words must
+differ from what the next shorter state predicts by enough to pay for the entries. A word is
+predicted by the state of the longest suffix of the text before it; what that state does not
+list falls back, with its leftover probability, to the next shorter one.
 
-Contexts and next words below a relative frequency of ``LEAST_SHARE`` get no state, as usual for
-such trees. That bounds states and entries by 1 / LEAST_SHARE for each length, whatever the
-corpus, so they can be sent to every task. The root has no bound: the counts of rarer words stay
-in a distributed table and meet the texts in a join.
+A next word is listed if it followed the context ``LEAST_COUNT`` times, whatever the size of the
+corpus, so the tree grows with the corpus and stays in distributed tables. There it is kept as
+weights: the log-probability of a text is the sum of the weights of all runs of words in it. A
+run has one weight for its last word as an entry, relative to the shorter state's prediction
+times the leftover, and one for the leftover of the state that the run itself is.
+
+Runs of words meet in buckets, which are ranges of their hashes. Each slice of texts sends a
+bucket one packed row, so a run that is very common costs no more than another. The weights of
+the ``COMMON`` most frequent runs are also sent to every task, which only saves traffic.
 
 Words are split at space and 0x09-0x0D, with A-Z lower-cased, and each text ends with an end
 token. Words never seen share one class. Null counts as the empty text.
@@ -18,7 +23,9 @@ token. Words never seen share one class. Null counts as the empty text.
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -32,34 +39,31 @@ from flightdeck.llm.tables import written
 from flightdeck.llm.words import slices, word_hashes
 from flightdeck.session import run_dir
 
-LEAST_SHARE = 1e-6
+#: Words of the longest context.
+LONGEST = 2
+#: Occurrences that a next word needs to be listed in a state.
+LEAST_COUNT = 2
 #: Log-likelihood (nats) that a state has to gain for each of its entries.
 NATS_PER_ENTRY = 2.0
 DISCOUNT = 0.75
 SLICE_BYTES = 8 << 20
+#: Training words for each bucket, about.
+BUCKET_WORDS = 1 << 18
+COMMON = 300_000
 
 _END = np.uint64(0x0E0D0E0D0E0D0E0D)
-_BITS = 20
-
-
-class State(NamedTuple):
-    """States of one context length: sorted context keys, the probability each leaves to its
-    suffix, and the listed next words (state number and word in one key) with theirs."""
-
-    contexts: np.ndarray
-    leftover: np.ndarray
-    entries: np.ndarray
-    chances: np.ndarray
+_STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
 class SuffixTree(NamedTuple):
+    """``weights`` has the columns key, n (occurrences), word (whether it is the root's entry of
+    a single word) and weight (nats); the weights of one key add up. ``unseen`` is the chance of
+    the class of unseen words."""
+
     total: int
     vocabulary: int
-    discount: float
-    words: np.ndarray
-    counts: np.ndarray
-    pairs: State
-    triples: State
+    unseen: float
+    weights: DataFrame
 
 
 def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -73,134 +77,142 @@ def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return result, offsets
 
 
-def _counted(texts: DataFrame, keys) -> DataFrame:
-    """Occurrences of the keys that ``keys`` draws from slices of texts, combined in each slice."""
+def runs(found: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length from one word on: keys of the runs within a text, keys of the runs without
+    their last word (their contexts), and the place of their last word. The key of a run less
+    ``_STEP`` times that of its context is the key of the run without its first word."""
+    place = np.arange(len(found)) - np.repeat(offsets[:-1], np.diff(offsets))
+    keys = found
+    yield keys, np.zeros_like(keys), np.arange(len(keys))
+    for length in range(2, LONGEST + 2):
+        context = np.roll(keys, 1)
+        keys = context * _STEP + keys
+        inside = np.flatnonzero(place >= length - 1)
+        yield keys[inside], context[inside], inside
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """The bytes of the values, all first bytes first: equal high bytes then compress well."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
+
+
+def _unpacked(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    size = np.dtype(kind).itemsize
+    return [np.ascontiguousarray(np.frombuffer(x, np.uint8).reshape(size, -1).T).view(kind).reshape(-1)
+            for x in column.to_pylist()]
+
+
+def _dealt(keys: np.ndarray, bits: int) -> Iterator[tuple[int, slice, bytes]]:
+    """Buckets of sorted keys: number, place and packed keys."""
+    edges = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
+    bounds = np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]])
+    for bucket in np.flatnonzero(np.diff(bounds)):
+        at = slice(bounds[bucket], bounds[bucket + 1])
+        yield int(bucket), at, _packed(np.diff(keys[at], prepend=np.uint64(0)))
+
+
+def _word_counts(texts: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        draw = keys()
         for batch in batches:
             for part in slices(batch, "text", SLICE_BYTES):
-                found, counts = np.unique(draw(part.column("text")), return_counts=True)
+                found, counts = np.unique(tokens(part.column("text"))[0], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], names=["key", "n"])
 
     return texts.select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _lookup(index: pd.Index, keys: np.ndarray) -> np.ndarray:
-    return index.get_indexer(keys) if len(index) else np.full(len(keys), -1)
-
-
-def _grow(grams: pd.DataFrame, contexts: np.ndarray, sizes: np.ndarray, shorter: np.ndarray) -> State:
-    """States among ``contexts`` (seen ``sizes`` times) that diverge from the shorter state, which
-    gives the next word of each gram the chance ``shorter``."""
-    place = np.searchsorted(contexts, grams["key"].to_numpy() >> _BITS)
-    n = grams["n"].to_numpy(dtype=float)
-    own = (n - DISCOUNT) / sizes[place]
-    listed = np.bincount(place, weights=own, minlength=len(contexts))
-    leftover = np.maximum(1 - listed, 1e-12)
-    chance = own + leftover[place] * shorter
-    gain = np.bincount(place, weights=n * np.log(chance / shorter), minlength=len(contexts))
-    rest = np.maximum(sizes - np.bincount(place, weights=n, minlength=len(contexts)), 0)
-    entries = np.bincount(place, minlength=len(contexts))
-    kept = (entries > 0) & (gain + rest * np.log(leftover) > NATS_PER_ENTRY * entries)
-    number = np.cumsum(kept) - 1
-    inside = kept[place]
-    word = grams["key"].to_numpy()[inside] & ((1 << _BITS) - 1)
-    return State(contexts[kept], leftover[kept], number[place[inside]] << _BITS | word, chance[inside])
-
-
-class Scorer:
-    """Looks up tokens and contexts of a suffix tree."""
-
-    def __init__(self, tree: SuffixTree):
-        self.tree = tree
-        self.words = pd.Index(tree.words)
-        self.states = [(pd.Index(s.contexts), pd.Index(s.entries), s) for s in (tree.pairs, tree.triples)]
-        self.root = (tree.counts - tree.discount) / max(tree.total, 1)
-
-    def follow(self, length: int, context: np.ndarray, word: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-        """Chance of each word after a context (-1: none), given that of the shorter state."""
-        contexts, entries, state = self.states[length - 1]
-        result = shorter.copy()
-        known = np.flatnonzero(context >= 0)
-        number = _lookup(contexts, context[known])
-        known, number = known[number >= 0], number[number >= 0]
-        entry = np.where(word[known] >= 0, _lookup(entries, number << _BITS | np.maximum(word[known], 0)), -1)
-        result[known] *= state.leftover[number]
-        result[known[entry >= 0]] = state.chances[entry[entry >= 0]]
-        return result
-
-    def chances(self, word: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Chance of each token; for rare words (-1), the factor left to their root frequency."""
-        chance = np.ones(len(word))
-        chance[word >= 0] = self.root[word[word >= 0]]
-        before = contexts(word, starts)
-        for length in (1, 2):
-            chance = self.follow(length, before[length - 1], word, chance)
-        return chance
-
-
-def contexts(word: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the one and two words before each token; -1 where a text starts or a word is rare."""
-    one = np.full(len(word), -1, dtype=np.int64)
-    one[1:] = word[:-1]
-    one[starts] = -1
-    two = np.full(len(word), -1, dtype=np.int64)
-    two[1:] = one[:-1]
-    two[starts] = -1
-    return one, np.where((one >= 0) & (two >= 0), two << _BITS | one, -1)
-
-
-def fit(texts: DataFrame, folder: str) -> tuple[SuffixTree, DataFrame]:
-    """The tree of ``texts`` and the table of all word counts (key, n)."""
-    context = texts.sparkSession.sparkContext
-    counts = written(_counted(texts, lambda: lambda column: tokens(column)[0]), folder, "word_counts")
+def _run_counts(texts: DataFrame, length: int, bits: int) -> DataFrame:
+    """Runs of ``length`` words seen often enough: key, context, shorter (the key without the
+    first word) and n."""
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text", SLICE_BYTES):
+                keys, context, _ = next(itertools.islice(runs(*tokens(part.column("text"))), length - 1, None))
+                keys, first, counts = np.unique(keys, return_index=True, return_counts=True)
+                context, counts = context[first], counts.astype(np.uint32)
+                rows = [(k, packed, _packed(context[at]), _packed(counts[at])) for k, at, packed in _dealt(keys, bits)]
+                yield pa.RecordBatch.from_pylist([dict(zip(sent.names, row)) for row in rows], schema=sent)
+
+    def count(table: pa.Table) -> pa.Table:
+        keys = np.concatenate([np.cumsum(x, dtype=np.uint64) for x in _unpacked(table.column("keys"), np.uint64)])
+        keys, first, place = np.unique(keys, return_index=True, return_inverse=True)
+        counts = np.bincount(place, np.concatenate(_unpacked(table.column("counts"), np.uint32))).astype(np.int64)
+        often = counts >= LEAST_COUNT
+        context = np.concatenate(_unpacked(table.column("contexts"), np.uint64))[first[often]]
+        keys = keys[often]
+        return pa.table({"key": keys.view(np.int64), "context": context.view(np.int64),
+                         "shorter": (keys - context * _STEP).view(np.int64), "n": counts[often]})
+
+    sent = pa.schema([("bucket", pa.int32()), ("keys", pa.binary()), ("contexts", pa.binary()), ("counts", pa.binary())])
+    return (texts.select("text").mapInArrow(send, "bucket int, keys binary, contexts binary, counts binary")
+            .groupBy("bucket").applyInArrow(count, "key long, context long, shorter long, n long"))
+
+
+def _grown(found: DataFrame, known: DataFrame) -> DataFrame:
+    """``found`` runs with the chance of their last word. If their context diverges enough from
+    the shorter one to be a state, ``entry`` is their weight in it; ``rest`` is the state's own.
+    ``known`` has n and chance of the runs that are one word shorter."""
+    sizes = known.select(F.col("key").alias("context"), F.col("n").alias("size"))
+    states = (found.groupBy("context").agg(F.sum("n").alias("listed"), F.count("*").alias("entries"))
+              .join(sizes, "context").select(
+                  "context", "size", "entries", (F.col("size") - F.col("listed")).alias("rest"),
+                  F.greatest(1 - (F.col("listed") - DISCOUNT * F.col("entries")) / F.col("size"), F.lit(1e-12)).alias("leftover")))
+    below = known.select(F.col("key").alias("shorter"), F.col("chance").alias("before"))
+    listed = found.join(below, "shorter").drop("shorter").join(states, "context").withColumn(
+        "own", (F.col("n") - DISCOUNT) / F.col("size") + F.col("leftover") * F.col("before"))
+    kept = listed.groupBy("context").agg(
+        (F.sum(F.col("n") * F.log(F.col("own") / F.col("before"))) + F.first(F.col("rest") * F.log("leftover"))
+         > NATS_PER_ENTRY * F.first("entries")).alias("state"))
+    return listed.join(kept, "context").select(
+        "key", "n", "context", "size", F.when(F.col("state"), F.col("own")).otherwise(F.col("before")).cast("float").alias("chance"),
+        F.when(F.col("state"), F.log(F.col("own") / (F.col("leftover") * F.col("before")))).cast("float").alias("entry"),
+        F.log("leftover").cast("float").alias("rest"))
+
+
+def _free_shuffles(df: DataFrame) -> None:
+    """Spark keeps the shuffle files of finished steps until its driver collects garbage, which
+    can be long after; here they would add up to several times the input."""
+    df.sparkSession.sparkContext._jvm.System.gc()
+
+
+def fit(texts: DataFrame, folder: str) -> SuffixTree:
+    """The tree of ``texts``; its tables are written to ``folder``."""
+    counts = written(_word_counts(texts), folder, "word_counts")
     total, vocabulary, once, twice = counts.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     discount = min(max(once / max(once + 2 * twice, 1), 0.1), 0.9)
-    frequent = counts.where(F.col("n") >= LEAST_SHARE * total).orderBy(F.desc("n"), "key").toPandas()
-    words, sizes = frequent["key"].to_numpy(dtype=np.int64).view(np.uint64), frequent["n"].to_numpy(dtype=float)
-    least = max(2.0, LEAST_SHARE * total)
-    shared = context.broadcast(words)
-
-    def pair_keys():
-        index = pd.Index(shared.value)
-
-        def draw(column: pa.Array) -> np.ndarray:
-            found, offsets = tokens(column)
-            word = index.get_indexer(found)
-            one, _ = contexts(word, offsets[:-1])
-            both = (one >= 0) & (word >= 0)
-            return one[both] << _BITS | word[both]
-        return draw
-
-    pairs = _counted(texts, pair_keys).where(F.col("n") >= least).toPandas().sort_values("key")
-    root = (sizes - discount) / max(total, 1)
-    one = _grow(pairs, np.arange(len(words)), np.maximum(sizes, 1), root[pairs["key"].to_numpy(np.int64) & ((1 << _BITS) - 1)])
-    known = context.broadcast(pairs["key"].to_numpy(dtype=np.int64))
-
-    def triple_keys():
-        index, seen = pd.Index(shared.value), pd.Index(known.value)
-
-        def draw(column: pa.Array) -> np.ndarray:
-            found, offsets = tokens(column)
-            word = index.get_indexer(found)
-            one, two = contexts(word, offsets[:-1])
-            rows = np.flatnonzero((two >= 0) & (word >= 0))
-            latest = _lookup(seen, one[rows] << _BITS | word[rows])
-            rows = rows[latest >= 0]
-            first = _lookup(seen, two[rows])
-            return first[first >= 0] << _BITS | word[rows[first >= 0]]
-        return draw
-
-    triples = _counted(texts, triple_keys).where(F.col("n") >= least).toPandas().sort_values("key")
-    keys = triples["key"].to_numpy(dtype=np.int64)
-    empty = State(*(np.zeros(0, dtype=t) for t in (np.int64, float, np.int64, float)))
-    tree = SuffixTree(total, vocabulary, discount, words, sizes, one, empty)
-    before = pairs["key"].to_numpy(dtype=np.int64)
-    word = keys & ((1 << _BITS) - 1)
-    shorter = Scorer(tree).follow(1, before[keys >> _BITS] & ((1 << _BITS) - 1), word, root[word])
-    two = _grow(triples, np.arange(len(before)), pairs["n"].to_numpy(dtype=float), shorter)
-    return tree._replace(triples=two._replace(contexts=before[two.contexts])), counts
+    unseen = discount * vocabulary / total if total else 1.0
+    known = counts.withColumn("chance", (F.col("n") - discount) / max(total, 1))
+    weights = [known.select("key", "n", F.lit(True).alias("word"), F.log(F.col("chance") / unseen).alias("weight"))]
+    for length in range(2, LONGEST + 2):
+        found = written(_run_counts(texts, length, bucket_bits(total)), folder, f"runs_{length}")
+        _free_shuffles(found)
+        grown = _grown(found, known.where(F.col("n") >= LEAST_COUNT))
+        known = written(grown if length <= LONGEST else grown.where("entry is not null"), folder, f"states_{length}")
+        del grown
+        _free_shuffles(known)
+        states = known.where("entry is not null")
+        weights += [states.select("key", "n", F.lit(False).alias("word"), F.col("entry").alias("weight")),
+                    states.groupBy("context").agg(F.first("size").alias("n"), F.first("rest").alias("weight"))
+                    .select(F.col("context").alias("key"), "n", F.lit(False).alias("word"), "weight")]
+    return SuffixTree(total, vocabulary, unseen, reduce(DataFrame.union, weights))
+
+
+def bucket_bits(total: int) -> int:
+    return max(math.ceil(math.log2(max(total / BUCKET_WORDS, 1))), 1)
+
+
+def _common(weights: DataFrame) -> tuple[pd.DataFrame, int]:
+    """Weights of the most frequent runs, and the number of occurrences from which on they are."""
+    least, room = 1 << 62, COMMON
+    for n, size in weights.groupBy("n").count().orderBy(F.desc("n")).limit(COMMON).toLocalIterator():
+        room -= size
+        if room < 0:
+            break
+        least = n
+    found = weights.where(F.col("n") >= least).toArrow().to_pandas()
+    found["base"] = np.where(found["word"], np.log10(2.0 * found["n"] + 1), 0)
+    return found.groupby("key")[["weight", "base"]].sum(), least
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -209,40 +221,79 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     One row per document: doc_id, n_tokens, n_known, train_tokens, base_score (each token by its
     own frequency, with half a count added to every word and to the unseen class) and score, the
     tree's log10 probability of the text. With no training text every token counts as unseen."""
-    folder = run_dir(docs.sparkSession, "suffix-tree")
-    tree, counts = fit(training, folder)
-    shared = docs.sparkSession.sparkContext.broadcast(tree)
-    room = tree.total + 0.5 * (tree.vocabulary + 1)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer, numbers = Scorer(shared.value), itertools.count(TaskContext.get().partitionId() << 40)
+    tree = fit(training, run_dir(docs.sparkSession, "suffix-tree"))
+    common, least = _common(tree.weights)
+    shared = docs.sparkSession.sparkContext.broadcast((common.index.to_numpy(), common["weight"].to_numpy(), common["base"].to_numpy()))
+    bits, total = bucket_bits(tree.total), tree.total
+    nothing = math.log10(0.5 / (total + 0.5 * (tree.vocabulary + 1)))
+    unseen = math.log10(tree.unseen)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, weight, base = shared.value
+        index, numbers = pd.Index(keys), itertools.count(TaskContext.get().partitionId() << 32)
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 found, offsets = tokens(part.column("text"))
-                word, starts = _lookup(scorer.words, found), offsets[:-1]
-                score = np.add.reduceat(np.log10(scorer.chances(word, starts)), starts)
-                common = word >= 0
-                base = np.zeros(len(word))
-                base[common] = np.log10((scorer.tree.counts[word[common]] + 0.5) / room)
-                rare = np.concatenate([[0], np.cumsum(~common)])[offsets]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(list(itertools.islice(numbers, part.num_rows)), pa.int64()), part.column("doc_id"),
-                    pa.array(np.diff(offsets)), pa.array(np.add.reduceat(common.astype(np.int64), starts)),
-                    pa.array(np.add.reduceat(base, starts)), pa.array(score),
-                    pa.ListArray.from_arrays(pa.array(rare.astype(np.int32)), pa.array(found[~common].view(np.int64))),
-                ], names=["row", "doc_id", "n_tokens", "n_common", "base", "part", "rare"])
-
-    parts = written(docs.select("doc_id", "text").mapInArrow(
-        run, "row long, doc_id long, n_tokens long, n_common long, base double, part double, rare array<long>"),
-        folder, "parts")
-    seen = F.col("n").isNotNull()
-    unseen = tree.discount * tree.vocabulary / tree.total if tree.total else 1.0
-    rare = (parts.select("row", F.explode("rare").alias("key")).join(counts, "key", "left").groupBy("row").agg(
-        F.count("n").alias("n_rare"),
-        F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(room))).alias("rare_base"),
-        F.sum(F.log10(F.when(seen, (F.col("n") - tree.discount) / max(tree.total, 1)).otherwise(unseen))).alias("rare_part")))
-    return parts.drop("rare").join(rare, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-        F.lit(tree.total).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("rare_base", F.lit(0.0))).alias("base_score"),
-        (F.col("part") + F.coalesce("rare_part", F.lit(0.0))).alias("score"))
+                row = np.repeat(np.arange(part.num_rows, dtype=np.uint32), np.diff(offsets))
+                sums, others, rows = np.zeros((3, part.num_rows)), [], []
+                for key, _, last in runs(found, offsets):
+                    at = index.get_indexer(key.view(np.int64)) if len(index) else np.full(len(key), -1)
+                    hit, owner = at >= 0, row[last]
+                    for k, values in enumerate((weight, base, base > 0)):
+                        sums[k] += np.bincount(owner[hit], values[at[hit]], part.num_rows)
+                    others.append(key[~hit])
+                    rows.append(owner[~hit])
+                others, rows = np.concatenate(others), np.concatenate(rows)
+                order = np.argsort(others)
+                others, rows, number = others[order], rows[order], next(numbers)
+                own = pa.StructArray.from_arrays(
+                    [part.column("doc_id").cast(pa.int64()), pa.array(np.diff(offsets)), *map(pa.array, sums)], fields=list(about))
+                own = pa.ListArray.from_arrays(pa.array([0, part.num_rows], pa.int32()), own)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([number % (1 << bits)], pa.int32()), pa.array([number]), pa.array([b""], pa.binary()),
+                     pa.array([b""], pa.binary()), own], names=names)
+                dealt = [(k, packed, _packed(rows[at])) for k, at, packed in _dealt(others, bits)]
+                if dealt:
+                    bucket, packed, owners = zip(*dealt)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(bucket, pa.int32()), pa.array([number] * len(dealt)), pa.array(packed, pa.binary()),
+                         pa.array(owners, pa.binary()), pa.nulls(len(dealt), own.type)], names=names)
+
+    def weigh(asked: pa.Table, held: pa.Table) -> pa.Table:
+        """The weights of the runs that each slice asked for, with the rows they belong to."""
+        n = np.where(held.column("word").to_numpy(), held.column("n").to_numpy(), 0)
+        keys, place = np.unique(held.column("key").to_numpy(), return_inverse=True)
+        weight = np.bincount(place, held.column("weight").to_numpy(), len(keys)).astype(np.float32)
+        base = np.log10(2 * np.bincount(place, n, len(keys)) + 1).astype(np.float32)
+        index, out = pd.Index(keys), []
+        for asks, rows in zip(_unpacked(asked.column("keys"), np.uint64), _unpacked(asked.column("rows"), np.uint32)):
+            at = index.get_indexer(np.cumsum(asks, dtype=np.uint64).view(np.int64)) if len(keys) else np.full(len(asks), -1)
+            hit = at >= 0
+            out.append((_packed(rows[hit]), _packed(weight[at[hit]]), _packed(base[at[hit]])))
+        columns = zip(*out) if out else ([], [], [])
+        return pa.table([asked.column("slice"), *(pa.array(c, pa.binary()) for c in columns), asked.column("own")],
+                        names=["slice", "rows", "weights", "bases", "own"])
+
+    def add(table: pa.Table) -> pa.Table:
+        own = pa.concat_arrays(table.column("own").chunks).flatten()
+        doc_id, sizes, weight, base, seen = own.flatten()
+        rows = np.concatenate(_unpacked(table.column("rows"), np.uint32))
+        weights, bases = (np.concatenate(_unpacked(table.column(c), np.float32)) for c in ("weights", "bases"))
+        weight, base, seen = (x.to_numpy() + np.bincount(rows, more, len(own)) for x, more in (
+            (weight, weights), (base, bases), (seen, bases > 0)))
+        sizes = sizes.to_numpy()
+        return pa.table({"doc_id": doc_id, "n_tokens": sizes, "n_known": np.rint(seen).astype(np.int64),
+                         "train_tokens": np.full(len(own), total, np.int64), "base_score": base + sizes * nothing,
+                         "score": weight / math.log(10) + sizes * unseen})
+
+    names = ["bucket", "slice", "keys", "rows", "own"]
+    about = pa.struct([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("weight", pa.float64()),
+                       ("base", pa.float64()), ("seen", pa.float64())])
+    own = "own array<struct<doc_id: long, n_tokens: long, weight: double, base: double, seen: double>>"
+    asked = docs.select("doc_id", "text").mapInArrow(send, f"bucket int, slice long, keys binary, rows binary, {own}")
+    held = tree.weights.where(F.col("n") < least).withColumn(
+        "bucket", F.shiftrightunsigned("key", 64 - bits).cast("int"))
+    return (asked.groupBy("bucket").cogroup(held.groupBy("bucket"))
+            .applyInArrow(weigh, f"slice long, rows binary, weights binary, bases binary, {own}")
+            .groupBy("slice").applyInArrow(add, "doc_id long, n_tokens long, n_known long, train_tokens long, "
+                                                "base_score double, score double"))

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from flightdeck.llm import (exact_dedup, fingerprint, fixity, fuse_filter, language, mixture, near_dedup, packing,
                             quotes, substring_dedup, suffix_tree)
@@ -142,19 +143,42 @@ def test_suffix_tree_is_a_distribution_and_beats_frequencies(spark, tmp_path):
     training = docs.where("doc_id < 40")
     scores = suffix_tree.score_texts(docs, training).collect()
     assert len(scores) == 62 and all(r.score > r.base_score for r in scores if r.doc_id is not None and r.doc_id < 99)
-    tree, counts = suffix_tree.fit(training, str(tmp_path / "tree"))
-    assert len(tree.pairs.contexts) and tree.total == 40 * 82
-    scorer, every = suffix_tree.Scorer(tree), np.arange(len(tree.words))
-    unseen = tree.discount * tree.vocabulary / tree.total
-    for state in (tree.pairs, tree.triples):
-        for key in state.contexts:
-            length = 1 if state is tree.pairs else 2
-            chance, rest = scorer.root, unseen
-            for k in range(1, length + 1):
-                context = np.full(len(every), key if k == length else key & ((1 << 20) - 1))
-                rest *= scorer.follow(k, context[:1], np.array([-1]), np.ones(1))[0]
-                chance = scorer.follow(k, context, every, chance)
-            assert chance.sum() + rest == pytest.approx(1)
+    tree = suffix_tree.fit(training, str(tmp_path / "tree"))
+    assert tree.total == 40 * 82
+    root = {r.key: r.weight for r in tree.weights.where("word").collect()}
+    pairs, triples = (spark.read.parquet(str(tmp_path / "tree" / f"states_{k}")).where("entry is not null").collect()
+                      for k in (2, 3))
+    assert pairs
+    entries = {r.key: r.entry for r in pairs + triples}
+    rests = {r.context: r.rest for r in pairs + triples}
+    step, size = int(suffix_tree._STEP), 1 << 64
+
+    def key(context: int, shorter: int) -> int:
+        return (context * step + shorter + size // 2) % size - size // 2
+
+    def chance(before: list[int], word: int | None) -> float:
+        """Of a word (None: unseen) after up to two others."""
+        result, run = root.get(word, 0.0), word
+        for k in range(1, len(before) + 1):
+            context = before[-1] if k == 1 else key(*before)
+            run = None if word is None else key(context, run)
+            result += rests.get(context, 0.0) + entries.get(run, 0.0)
+        return tree.unseen * np.exp(result)
+
+    words = [int(x) for x in suffix_tree.tokens(pa.array(["red fox old oak big sea"]))[0].view(np.int64)[:-1]]
+    for before in [[], *([a] for a in words), *([a, b] for a in words for b in words)]:
+        assert sum(chance(before, w) for w in root) + chance(before, None) == pytest.approx(1)
+
+
+def test_context_counts_whatever_the_size_of_the_corpus(spark):
+    # The other words only make the corpus larger: the pair is less than a millionth of it.
+    filler = " ".join(["x y"] * 20_000)
+    rows = [(k, "left right " * 2) for k in range(2)] + [(9, "left"), (10, "right")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    large = docs.union(spark.range(150).select(F.col("id") + 100, F.lit(filler)))
+    asked = docs.where("doc_id = 0")
+    scores = suffix_tree.score_texts(asked, large).first()
+    assert scores.train_tokens > 6_000_000 and scores.score > scores.base_score + 10
 
 
 def test_fingerprints_estimate_shingle_overlap():
