@@ -86,14 +86,12 @@ def exact_duplicates(snapshot: DataFrame, batch: DataFrame) -> DataFrame:
     decided = written(met.union(marked.where("not known").select("digest", "keep_id", "group_size")),
                       folder, "decided")
 
+    # Copies are combined before the join, so that a very common text is not shuffled whole.
     repeated = decided.where("group_size > 1").select("digest")
-    versions = (rows.groupBy("digest", "text").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-                .join(repeated, "digest")
-                .groupBy("digest").agg(F.max("keep_id").alias("keep_id"), F.max("group_size").alias("group_size"),
-                                       F.count("*").alias("texts"))
-                .select("digest", "keep_id", F.when(F.col("texts") == 1, F.col("group_size")).otherwise(
-                    F.raise_error(F.lit("different texts share a SHA-256 digest"))).alias("group_size")))
-    final = decided.where("group_size = 1").select("digest", "keep_id", "group_size").union(versions)
+    versions = (rows.select("digest", "text").distinct().join(repeated, "digest", "left_semi")
+                .groupBy("digest").agg(F.count("*").alias("texts")))
+    final = decided.join(versions, "digest", "left").where(F.when(F.col("texts") > 1, F.raise_error(
+        F.lit("different texts share a SHA-256 digest")).cast("boolean")).otherwise(True)).drop("texts")
     return listed.join(final, "digest").select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"))

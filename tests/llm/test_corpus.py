@@ -89,6 +89,17 @@ def test_exact_copies_match_brute_force(spark, texts):
     assert kept.columns == docs.columns and kept.count() == len(groups)
 
 
+def test_sizes_of_groups_come_from_the_screened_join(spark, texts, monkeypatch):
+    write = exact_dedup.written
+
+    def marked(df, folder, name):
+        return write(df.withColumn("group_size", F.col("group_size") + 1000) if name == "decided" else df, folder, name)
+
+    monkeypatch.setattr(exact_dedup, "written", marked)
+    found = exact_dedup.exact_duplicates(*exact_dedup.halves(table(spark, texts))).collect()
+    assert len(found) == len(texts) and all(r.group_size > 1000 for r in found)
+
+
 def common(left: list, right: list) -> int:
     above = [0] * (len(right) + 1)
     for x in left:
