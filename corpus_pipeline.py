@@ -18,11 +18,13 @@ MIXTURE_SHARE = 0.8
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in which a language can be told; texts that are null or without letters go."""
+    """Documents in which a language can be told; texts that are null or without letters go. A
+    document without a language gets the one that was found."""
     others = [c for c in docs.columns if c != "text"]
     found = language.identify(docs.select(F.struct(*others).alias("row"), "text"), language.fit(docs))
-    return found.where(F.col("lang_pred") != language.UNDETERMINED).select(
-        *[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
+    columns = {c: F.col("row")[c] for c in others} | {"text": F.col("text")}
+    columns["lang"] = F.coalesce(columns["lang"], "lang_pred")
+    return found.where(F.col("lang_pred") != language.UNDETERMINED).select(*[columns[c].alias(c) for c in docs.columns])
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from flightdeck.llm import (exact_dedup, fingerprint, fixity, fuse_filter, language, mixture, near_dedup, packing,
                             quotes, substring_dedup, suffix_tree)
 from flightdeck.llm.words import mix, word_hashes
@@ -146,6 +147,15 @@ def test_languages_held_out_and_odd_texts(spark):
     assert {r.lang_pred for r in language.identify(asked, nothing).collect()} == {"und"}
 
 
+def test_documents_without_a_language_get_the_predicted_one(spark):
+    rows = [(1, "lorat mivel sotan ruvil", "xx"), (2, "grunk blokt zwerp knarf", "yy"), (3, "mivel lorat", None),
+            (4, "zwerp grunk", None), (5, "mivel sotan", "yy"), (6, "12 !?", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = corpus_pipeline.identify_language(spark, docs, "")
+    assert found.columns == docs.columns
+    assert {r.doc_id: r.lang for r in found.collect()} == {1: "xx", 2: "yy", 3: "xx", 4: "yy", 5: "yy"}
+
+
 def test_suffix_tree_is_a_distribution_and_beats_frequencies(spark, tmp_path):
     draw = random.Random(3)
     pairs = [("red", "fox"), ("old", "oak"), ("big", "sea")]
