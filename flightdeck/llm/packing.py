@@ -81,6 +81,7 @@ def pack(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 def measured(docs: DataFrame) -> DataFrame:
     """Documents as ``pack`` takes them: length in UTF-8 bytes, the tokens of a byte-level model,
-    and equal texts as one cluster."""
+    and equal texts as one cluster. Clusters cover exact copies only: texts that differ in one word
+    may share a sequence."""
     return docs.select("doc_id", "source", F.xxhash64("text").alias("cluster"),
                        F.coalesce(F.octet_length("text"), F.lit(0)).alias("length"))
