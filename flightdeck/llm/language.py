@@ -5,9 +5,10 @@ length of a byte is that of its longest known context; where the byte is new to
 coder pays for an escape and goes on with the next shorter one, at last with 8 bits. The
 language that codes the whole text in the fewest bits wins. Texts are lower-cased first.
 
-The counts come from a sample of whole labelled texts: per language at most ``SAMPLE_TEXTS``
-texts and ``SAMPLE_BYTES`` bytes, drawn by a hash of the text. That bounds the model, which is
-sent to every task. Everything else covers all rows and whole texts.
+The counts come from a sample of labelled texts: per language at most ``SAMPLE_TEXTS`` texts and
+``SAMPLE_BYTES`` bytes, drawn by a hash of the text. That bounds the model, which is sent to
+every task. A very long text gives its first ``EXCERPT`` characters, so that it neither uses up
+its language's share nor is left out. Everything else covers all rows and whole texts.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from flightdeck.llm.words import slices, text_bytes
 ORDER = 3
 SAMPLE_TEXTS = 4000
 SAMPLE_BYTES = 8 << 20
+EXCERPT = 1 << 15
 #: Text scored at once; each byte takes some 40 bytes of working memory.
 SLICE_BYTES = 1 << 20
 UNDETERMINED = "und"
@@ -75,8 +77,8 @@ def fit(labelled: DataFrame) -> ContextTrees:
     """Learn from the columns text and lang; rows without either are left out."""
     draw = F.shiftrightunsigned(F.xxhash64("text"), 1)
     rows = (labelled.where("text is not null and lang is not null")
-            .select("text", "lang", draw.alias("draw"), F.octet_length("text").alias("size"))
-            .where(F.col("size") <= SAMPLE_BYTES))
+            .select(F.substring("text", 1, EXCERPT).alias("text"), "lang")
+            .select("text", "lang", draw.alias("draw"), F.octet_length("text").alias("size")))
     # Copies count once. Only about twice the sample of each language is ordered.
     marks = rows.select("lang", "draw", "size").distinct()
     sizes = marks.groupBy("lang").agg(F.count("*").alias("texts"))

@@ -147,6 +147,12 @@ def test_languages_held_out_and_odd_texts(spark):
     assert {r.lang_pred for r in language.identify(asked, nothing).collect()} == {"und"}
 
 
+def test_very_long_texts_teach_their_language(spark):
+    rows = [("lorat mivel sotan " * 500_000, "xx"), ("grunk blokt zwerp", "yy")]
+    trees = language.fit(spark.createDataFrame(rows, "text string, lang string"))
+    assert trees.languages == ["xx", "yy"]
+
+
 def test_documents_without_a_language_get_the_predicted_one(spark):
     rows = [(1, "lorat mivel sotan ruvil", "xx"), (2, "grunk blokt zwerp knarf", "yy"), (3, "mivel lorat", None),
             (4, "zwerp grunk", None), (5, "mivel sotan", "yy"), (6, "12 !?", None)]
