@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightdeck.llm import exact_dedup, language, mixture, near_dedup, packing, substring_dedup, suffix_tree
+from flightdeck.llm import exact_dedup, language, mixture, near_dedup, packing, sharding, substring_dedup, suffix_tree
 from flightdeck.session import table_path
 
 
@@ -63,3 +63,10 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     trees = language.fit(docs.where(~held_out))
     return language.identify(docs.select("doc_id", held_out.alias("held_out"), "text"), trees,
                              columns=["doc_id", "held_out"])
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document in eight shards of nearly equal bytes that never part equal texts."""
+    return sharding.shard_groups(_documents(spark, data_dir)).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
