@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flightdeck import schema as S
-from flightdeck.functions.dates import as_date, utc_date, valid_date
+from flightdeck.functions.dates import as_date, utc_date, utc_midnight_epoch, valid_date
 from flightdeck.session import committed_folders, write_committed
 
 WINDOW_DAYS = 10  # days kept by the first load
@@ -50,6 +50,11 @@ def window_bounds(as_of: str | dt.date, days: int = WINDOW_DAYS,
     return end - dt.timedelta(days=days - 1), end
 
 
+def days_kept(empty: bool, days: int = WINDOW_DAYS) -> int:
+    """Days of the window in a daily run: ``days`` while the store is empty, then one less."""
+    return days if empty else days - 1
+
+
 def in_window(rows: DataFrame, as_of: str | dt.date, days: int = WINDOW_DAYS,
               lag: int = LAG_DAYS) -> DataFrame:
     """Rows whose ``flight_date`` is a valid date within the window; null and
@@ -70,7 +75,8 @@ def live_days(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(_DAYS).parquet(f"{root}/days/{names[-1]}")
 
 
-def _write_days(days: DataFrame, root: str) -> None:
+def publish_days(days: DataFrame, root: str) -> None:
+    """Makes ``days`` (flight_date, load) the live days of the store."""
     write_committed(days.select("flight_date", "load").coalesce(1), f"{root}/days/{_snapshot_name()}")
 
 
@@ -121,7 +127,7 @@ def add_days(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
     written = (spark.read.schema(_LOADED).parquet(f"{root}/loads")
                .filter(F.col("load") == load).select("flight_date", "load").distinct())
     days = live_days(spark, root).unionByName(written)
-    _write_days(days, root)
+    publish_days(days, root)
     return live_days(spark, root)
 
 
@@ -157,36 +163,58 @@ def retain_window(spark: SparkSession, root: str, as_of: str | dt.date,
     start, end = window_bounds(as_of, days, lag)
     kept = live_days(spark, root).filter(
         valid_date(F.col("flight_date")).between(F.lit(start), F.lit(end)))
-    _write_days(kept, root)
+    publish_days(kept, root)
     return live_days(spark, root)
 
 
+def daily_update(spark: SparkSession, root: str, feed: DataFrame, as_of: str | dt.date,
+                 days: int = WINDOW_DAYS, lag: int = LAG_DAYS) -> None:
+    """The store's daily run. Of the feed's rows delivered by the end of the UTC day ``as_of``, an
+    empty store loads the window's ``days`` days. Later runs add the days that are missing in a
+    window one day shorter, which ends on the same day, and drop the days before it."""
+    delivered = feed.filter(F.unix_seconds("ingested_at") < utc_midnight_epoch(as_date(as_of) + dt.timedelta(days=1)))
+    if not backfill_window(spark, root, delivered, as_of, days, lag):
+        later = days_kept(False, days)
+        append_missing_days(spark, root, in_window(delivered, as_of, later, lag))
+        retain_window(spark, root, as_of, later, lag)
+
+
+def replayed_days(first_seen: dict[dt.date, dt.date], first: dt.date, last: dt.date,
+                  days: int = WINDOW_DAYS, lag: int = LAG_DAYS) -> dict[dt.date, dt.date]:
+    """The flight days that daily runs from ``first`` to ``last`` leave in the store, with the run that
+    loaded each. ``first_seen`` has the delivery day of each flight day's first row.
+
+    A run ends with all days of its window that have rows by then, because it loads those that
+    are missing; the window's length depends on what the run before left."""
+    held: dict[dt.date, dt.date] = {}
+    for ordinal in range(first.toordinal(), last.toordinal() + 1):
+        start, end = window_bounds(dt.date.fromordinal(ordinal), days_kept(not held, days), lag)
+        window = map(dt.date.fromordinal, range(start.toordinal(), end.toordinal() + 1))
+        held = {t: max(t + dt.timedelta(days=lag), first, first_seen[t]) for t in window
+                if t in first_seen and first_seen[t].toordinal() <= ordinal}
+    return held
+
+
 def replay_window(flights: DataFrame, days: int = WINDOW_DAYS, lag: int = LAG_DAYS) -> DataFrame:
-    """Final store of replaying the daily job over every delivery day, computed in one
-    pass; one row per stored flight date with its rows and distinct batches.
-
-    On each UTC delivery day D from the first to the last, the job loads every day
-    t in [D - (days + lag - 1), D - lag] that the store lacks, with all rows
-    delivered by the end of D, and then drops days outside that window. A day is
-    therefore loaded on the first D that is at least t + lag, at least the first
-    delivery day, and on which some row for t has been delivered; it keeps exactly
-    the rows delivered by then. The stored days at the end are those inside the
-    last day's window.
+    """Final store of replaying :func:`daily_update` over every delivery day, without building it:
+    one row per stored flight date with its rows and distinct batches.
+
+    A stored day keeps exactly the rows delivered by the day of its load. Only one row per flight
+    date reaches the driver, to tell which days are stored.
     """
     delivered = utc_date(F.col("ingested_at"))
-    first_d = flights.select(F.min(delivered)).scalar()
-    last_d = flights.select(F.max(delivered)).scalar()
     # Only counts are shuffled: a few rows per flight date, however busy the day was.
     counts = (flights.select("flight_date", delivered.alias("d"), "batch_id")
               .groupBy("flight_date", "d", "batch_id").agg(F.count(F.lit(1)).alias("n"))
-              .withColumn("t", valid_date(F.col("flight_date"))).filter(F.col("t").isNotNull()))
-    first_seen = F.min("d").over(Window.partitionBy("flight_date"))
-    span = days + lag - 1
-    kept = (counts.withColumn("loaded_on", F.greatest(F.date_add("t", lag), first_d, first_seen))
-            .filter((F.col("loaded_on") <= F.least(F.date_add("t", span), last_d))
-                    & F.col("t").between(F.date_sub(last_d, span), F.date_sub(last_d, lag))
-                    & (F.col("d") <= F.col("loaded_on"))))
-    return (kept.groupBy("flight_date")
+              .withColumn("t", valid_date(F.col("flight_date"))))
+    seen = counts.groupBy("t").agg(F.min("d").alias("first"), F.max("d").alias("last")).collect()
+    held = {}
+    if seen:
+        held = replayed_days({r["t"]: r["first"] for r in seen if r["t"]}, min(r["first"] for r in seen),
+                             max(r["last"] for r in seen), days, lag)
+    stored = flights.sparkSession.createDataFrame(list(held.items()), "t date, loaded_on date")
+    return (counts.join(F.broadcast(stored), "t").filter(F.col("d") <= F.col("loaded_on"))
+            .groupBy("flight_date")
             .agg(F.sum("n").alias("rows"), F.count_distinct("batch_id").alias("batches")))
 
 
@@ -221,22 +249,28 @@ def _flat_rows_sql(where: str) -> str:
 ROLLING_WINDOW_BACKFILL_SQL = _flat_rows_sql(
     f"{_VALID_DAY} BETWEEN {_RUN_DATE} - 11 AND {_RUN_DATE} - 2")
 
-ROLLING_WINDOW_REPLAY_SQL = f"""
-WITH r AS (
-  SELECT flight_date, batch_id, {_VALID_DAY} AS t,
+# The recursive part carries the number of stored days from one delivery day to the next.
+REPLAY_RUNS_SQL = f"""
+WITH RECURSIVE r AS (
+  SELECT *, {_VALID_DAY} AS t,
          CAST(timezone('UTC', ingested_at) AS DATE) AS d
   FROM flight_records
-), b AS (
-  SELECT min(CAST(timezone('UTC', ingested_at) AS DATE)) AS first_d,
-         max(CAST(timezone('UTC', ingested_at) AS DATE)) AS last_d FROM flight_records
-), days AS (
-  SELECT t, greatest(t + 2, (SELECT first_d FROM b), min(d)) AS loaded_on FROM r
-  WHERE t IS NOT NULL GROUP BY t
-), live AS (
-  SELECT t, loaded_on FROM days, b
-  WHERE loaded_on <= least(t + 11, last_d) AND t BETWEEN last_d - 11 AND last_d - 2
-)
+), b AS (SELECT min(d) AS first_d, max(d) AS last_d FROM r),
+seen AS (SELECT t, min(d) AS seen_on FROM r WHERE t IS NOT NULL GROUP BY t),
+runs AS (
+  SELECT first_d AS d, first_d - 11 AS start,
+         (SELECT count(*) FROM seen WHERE t BETWEEN first_d - 11 AND first_d - 2 AND seen_on <= first_d) AS held
+  FROM b
+  UNION ALL
+  SELECT n.d, n.start, (SELECT count(*) FROM seen WHERE t BETWEEN n.start AND n.d - 2 AND seen_on <= n.d)
+  FROM (SELECT d + 1 AS d, d + 1 - CASE WHEN held = 0 THEN 11 ELSE 10 END AS start FROM runs
+        WHERE d < (SELECT last_d FROM b)) n
+)"""
+ROLLING_WINDOW_REPLAY_SQL = f"""
+{REPLAY_RUNS_SQL}
 SELECT r.flight_date, count(*) AS rows, count(DISTINCT r.batch_id) AS batches
-FROM r JOIN live USING (t) WHERE r.d <= live.loaded_on
+FROM r JOIN seen USING (t), b
+WHERE t BETWEEN (SELECT start FROM runs WHERE runs.d = last_d) AND last_d - 2 AND seen_on <= last_d
+  AND r.d <= greatest(t + 2, first_d, seen_on)
 GROUP BY r.flight_date
 """

@@ -2,8 +2,8 @@
 
 1. Ingest: valid stored API responses are unpacked into the landing table, invalid
    ones quarantined.
-2. Store: an empty store is backfilled with the window's days; otherwise the day's
-   deliveries add the days the store lacks. Retention then drops expired days.
+2. Store: an empty store is backfilled with the window's days; otherwise the deliveries so
+   far add the days that the store lacks, and expired days are dropped.
 3. Flatten the live store to the flat Parquet table.
 4. Write the five report tables from the live store, which is cached for the steps.
 5. Retrain the delay model and save it with its feature preparation.
@@ -15,20 +15,11 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from flightdeck.functions.dates import utc_midnight_epoch
 from flightdeck.operators import store
 from flightdeck.plans import delay_model, ingest, reports, wrangle
 
 
-def deliveries_on(flights: DataFrame, day: dt.date) -> DataFrame:
-    """Rows delivered during the UTC day ``day``."""
-    seconds = F.unix_seconds(F.col("ingested_at"))
-    return flights.filter((seconds >= utc_midnight_epoch(day))
-                          & (seconds < utc_midnight_epoch(day + dt.timedelta(days=1))))
-
-
 def refresh(spark: SparkSession, responses: DataFrame, feed: DataFrame, work_dir: str,
             as_of: dt.date, days: int = store.WINDOW_DAYS, lag: int = store.LAG_DAYS,
             train_model: bool = True) -> DataFrame:
@@ -42,9 +33,7 @@ def refresh(spark: SparkSession, responses: DataFrame, feed: DataFrame, work_dir
     feed = feed.unionByName(ingest.responses_to_store_rows(landed).select(*feed.columns))
     steps.append(("ingest", "landing", landed.count()))
     root, out = f"{work_dir}/store", f"{work_dir}/runs/{as_of}-{uuid.uuid4().hex[:12]}"
-    if not store.backfill_window(spark, root, feed, as_of, days, lag):
-        store.append_missing_days(spark, root, deliveries_on(feed, as_of))
-    store.retain_window(spark, root, as_of, days, lag)
+    store.daily_update(spark, root, feed, as_of, days, lag)
     live = store.read_store(spark, root).persist()
     try:
         steps.append(("store", "store", live.count()))

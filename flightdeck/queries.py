@@ -19,7 +19,7 @@ from flightdeck.model import features, forest, metrics
 from flightdeck.functions.dates import valid_date
 from flightdeck.operators import (cleanse, explore, flatten, generate, insights, quality, state, status, store,
                                   traffic)
-from flightdeck.plans import delay_model, ingest, refresh, reports, wrangle
+from flightdeck.plans import daily_reports, delay_model, ingest, refresh, reports, wrangle
 from flightdeck.session import run_dir
 from flightdeck.sources import envelopes, tables
 from flightdeck.streaming import jobs as streams
@@ -477,6 +477,12 @@ def flight_status_reports(spark: SparkSession, data_dir: str) -> DataFrame:
                                         run_dir(spark, "flight_status_reports"))
 
 
+def incremental_daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five report tables as they stood after the run of each delivery day, kept up to date
+    from stored day totals."""
+    return daily_reports.replay_reports(spark, run_dir(spark, "daily_reports"), tables.flight_records(spark, data_dir))
+
+
 def quarantine_invalid_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Splits the records into a validated table and a quarantine; rows per failed rule."""
     return reports.quarantine(spark, tables.flight_records(spark, data_dir),

@@ -80,24 +80,27 @@ def _hadoop_path(spark: SparkSession, path: str):
     return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def write_committed(df: DataFrame, path: str) -> None:
+def write_committed(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Writes ``df`` as a new Parquet folder and then marks it as complete.
 
     The marker is the library's own: Spark's ``_SUCCESS`` file can be switched off, and
     finished tables would then look unfinished.
     """
-    df.write.mode("error").parquet(path)
+    df.write.mode("error").partitionBy(*partition_by).parquet(path)
     marker, fs = _hadoop_path(df.sparkSession, f"{path}/{COMMITTED}")
     fs.create(marker, True).close()
 
 
+def saved(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to the new folder ``path`` and read back: computed once, and safe from lost
+    executors."""
+    write_committed(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def committed_folders(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
     """Names of the sub-folders of ``path`` (starting with ``prefix``) that
     :func:`write_committed` finished, in name order. A folder left by a failed or running
     write is skipped."""
-    root, fs = _hadoop_path(spark, path)
-    if not fs.exists(root):
-        return []
-    names = [status.getPath().getName() for status in fs.listStatus(root) if status.isDirectory()]
-    return sorted(n for n in names if n.startswith(prefix)
-                  and fs.exists(_hadoop_path(spark, f"{path}/{n}/{COMMITTED}")[0]))
+    markers, fs = _hadoop_path(spark, f"{path}/{prefix}*/{COMMITTED}")
+    return sorted(status.getPath().getParent().getName() for status in fs.globStatus(markers) or [])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,6 @@ from pyspark.sql import types as T
 from helpers import make_flights, multiset
 from flightdeck import queries as q
 from flightdeck import schema as S
-from flightdeck.functions.dates import utc_date
 from flightdeck.operators import flatten, generate, state, store
 from flightdeck.sources import envelopes, files
 from flightdeck.streaming import jobs as streams
@@ -60,33 +60,55 @@ def test_missing_store_reads_empty_and_null_days_append_once(spark, tmp_path):
         "", "2026-03-17", "2026/03/17"]
 
 
-def replay_by_steps(spark, flights, root):
-    """The daily job run day by day with the store operations."""
-    with_day = flights.withColumn("_d", utc_date(F.col("ingested_at")))
-    bounds = with_day.agg(F.min("_d"), F.max("_d")).first()
-    day = bounds[0]
-    while day <= bounds[1]:
-        delivered = with_day.filter(F.col("_d") <= F.lit(day)).drop("_d")
-        batch = store.in_window(delivered, day + dt.timedelta(days=1), days=10, lag=3)
-        store.append_missing_days(spark, root, batch)
-        store.retain_window(spark, root, day)
-        day += dt.timedelta(days=1)
-    return store.read_store(spark, root)
-
-
-def test_replay_in_one_pass_equals_day_by_day(spark, tmp_path):
-    specs = []
-    for i in range(60):
-        delivered = dt.datetime(2026, 3, 1, tzinfo=UTC) + dt.timedelta(days=i % 12, hours=i % 5)
-        flight_day = (delivered.date() - dt.timedelta(days=[2, 2, 1, 0, -1, 9, 3][i % 7])).isoformat()
-        specs.append(dict(date=flight_day, ingested=delivered, batch=i % 12))
-    specs.append(dict(date="bad", ingested=dt.datetime(2026, 3, 2, tzinfo=UTC)))
-    flights = make_flights(spark, specs)
-    stepped = replay_by_steps(spark, flights, str(tmp_path / "store"))
-    want = sorted((r.flight_date, r.rows, r.batches) for r in stepped.groupBy("flight_date").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct("batch_id").alias("batches")).collect())
-    got = sorted(tuple(r) for r in store.replay_window(flights).collect())
-    assert got == want and got
+def plain_replay(rows, first, last):
+    """The daily run on plain rows (flight date, delivery time, batch), day by day; the stored rows
+    after each run."""
+    held, after = [], {}
+    for ordinal in range(first.toordinal(), last.toordinal() + 1):
+        day = dt.date.fromordinal(ordinal)
+        start, end = day - dt.timedelta(days=10 if held else 11), day - dt.timedelta(days=2)
+        window = {(start + dt.timedelta(days=k)).isoformat() for k in range((end - start).days + 1)}
+        missing = window - {r[0] for r in held}
+        held = [r for r in held if r[0] in window] + [r for r in rows if r[0] in missing and r[1].date() <= day]
+        after[day] = sorted(held)
+    return after
+
+
+def scattered_deliveries(seed):
+    """Made-up deliveries of 40 days with gaps of up to two weeks, in which the store runs empty."""
+    draw, rows, day = random.Random(seed), [], 0
+    while day < 40:
+        at = dt.datetime(2026, 3, 1, draw.randrange(24), tzinfo=UTC) + dt.timedelta(days=day)
+        late = draw.choice([2, 2, 3, 1, 0, -1, 9, 10, 11, 11, 12])
+        rows.append(((at.date() - dt.timedelta(days=late)).isoformat(), at, draw.randrange(4)))
+        day += draw.choice([0, 0, 0, 1, 1, 2, 13])
+    return [*rows, ("bad", rows[0][1], 1), (None, rows[0][1], 1)]
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_replay_in_one_pass_equals_day_by_day(spark, seed):
+    rows = scattered_deliveries(seed)
+    after = plain_replay(rows, rows[0][1].date(), max(r[1] for r in rows).date())
+    flights = make_flights(spark, [dict(date=d, ingested=at, batch=b) for d, at, b in rows])
+    last = after[max(after)]
+    assert sorted(tuple(r) for r in store.replay_window(flights).collect()) == sorted(
+        (d, sum(r[0] == d for r in last), len({r[2] for r in last if r[0] == d})) for d in {r[0] for r in last})
+
+
+def test_replay_of_nothing_gives_nothing(spark):
+    assert store.replay_window(make_flights(spark, [dict(date="2026-03-01")]).limit(0)).count() == 0
+
+
+def test_daily_runs_keep_ten_days_first_and_nine_later(spark, tmp_path):
+    rows = [((dt.date(2026, 3, 1) + dt.timedelta(days=k)).isoformat(), dt.datetime(2026, 3, 3, 12, tzinfo=UTC) + dt.timedelta(days=k), k)
+            for k in range(-12, 5)]
+    rows = [(d, max(at, dt.datetime(2026, 3, 3, tzinfo=UTC)), b) for d, at, b in rows]
+    flights = make_flights(spark, [dict(date=d, ingested=at, batch=b) for d, at, b in rows])
+    after = plain_replay(rows, dt.date(2026, 3, 3), dt.date(2026, 3, 6))
+    for day, expected in after.items():
+        store.daily_update(spark, str(tmp_path), flights, day)
+        assert sorted(r.flight_date for r in store.read_store(spark, str(tmp_path)).collect()) == [r[0] for r in expected]
+    assert [len(x) for x in after.values()] == [10, 9, 9, 9]
 
 
 def test_state_merged_per_delivery_equals_one_merge(spark, tmp_path):
