@@ -29,6 +29,8 @@ SEED = 42
 #: sampled by partition, so their number follows from the rows and not from the cluster.
 PARTITION_ROWS = 250_000
 LEAST_PARTITIONS = 8
+#: Copies of one training row that a task numbers at once.
+COPIES_AT_ONCE = 100_000
 # Calendar values outside their range: null features are encoded as this value.
 MISSING = -1.0
 CALENDAR_RANGES = {
@@ -73,20 +75,37 @@ def forest(weighted: bool, trees: int = TREES, depth: int = DEPTH,
     return RandomForestClassifier(**params)
 
 
+def in_fixed_order(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The ``columns`` of ``rows``, dealt to partitions and ordered in them by their values alone.
+
+    Bootstrap samples and split candidates are drawn by partition and place, so a forest trained
+    on this depends on the rows and not on the files or tasks that they came from. Equal rows are
+    counted, then numbered, and each number has a place of its own: many copies of one row are
+    made by several tasks and spread evenly.
+    """
+    partitions = max(math.ceil(rows.count() / PARTITION_ROWS), LEAST_PARTITIONS)
+    counted = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    first = F.explode(F.sequence(F.lit(0), F.col("copies") - 1, F.lit(COPIES_AT_ONCE)))
+    runs = counted.withColumn("first", first).repartition(partitions, *columns, "first")
+    last = F.least(F.col("first") + COPIES_AT_ONCE, "copies") - 1
+    copies = runs.withColumn("copy", F.explode(F.sequence("first", last)))
+    return (copies.withColumn("place", F.xxhash64(*columns, "copy")).repartition(partitions, "place")
+            .sortWithinPartitions("place", "copy", *columns).select(*columns))
+
+
 def training_table(rows: DataFrame, preparation: PipelineModel) -> DataFrame:
     """Encoded training rows: the 'train' side of ``rows`` (from ``model_rows``) whose
-    calendar features are all known, as (features, label, weight). Test rows with an
-    unknown calendar value are still scored later (the value encodes as out of range).
+    calendar features are all known, as (features, label, weight), in a fixed order. Test rows
+    with an unknown calendar value are still scored later (the value encodes as out of range).
 
-    Each tree level is one pass over this table, so its rows are dealt evenly, copies of
-    one record included; the caller caches it.
+    Each tree level is one pass over this table, so the caller caches it.
     """
     complete = F.lit(True)
     for c in CALENDAR:
         complete = complete & F.col(c).isNotNull()
     known = rows.filter((F.col("side") == "train") & complete)
-    partitions = max(math.ceil(known.count() / PARTITION_ROWS), LEAST_PARTITIONS)
-    return preparation.transform(known).select("features", LABEL, "weight").repartition(partitions)
+    ordered = in_fixed_order(known, [*CATEGORICAL, *CALENDAR, LABEL, "weight"])
+    return preparation.transform(ordered).select("features", LABEL, "weight")
 
 
 def fit_forest(table: DataFrame, preparation: PipelineModel, weighted: bool,

@@ -120,6 +120,27 @@ def train_and_evaluate(flights: DataFrame, weighted: bool, model_path: str | Non
         rows.unpersist()
 
 
+def compare_layouts(flights: DataFrame, relaid: DataFrame, trees: int = forest.TREES,
+                    depth: int = forest.DEPTH) -> DataFrame:
+    """Trains the weighted forest on each of two tables that should hold the same rows, and scores the
+    first one's test rows with both. One row: test_rows, differing_predictions (test rows given
+    another class), max_probability_gap and the first model's auc."""
+    rows = prepared_rows(flights).persist()
+    try:
+        first = forest.train(rows, weighted=True, trees=trees, depth=depth)
+        second = forest.train(prepared_rows(relaid), weighted=True, trees=trees, depth=depth)
+        scored = test_scores(first, rows).withColumnsRenamed({"probability": "first_probability", "prediction": "first_prediction"})
+        both = forest.score(second, scored).persist()
+        auc = forest.evaluate(both.select(features.LABEL, F.col("first_prediction").alias("prediction"),
+                                          F.col("first_probability").alias("probability")), "first").select("auc").first()
+        found = both.agg(F.count(F.lit(1)).alias("test_rows"),
+                         F.count_if(F.col("prediction") != F.col("first_prediction")).alias("differing_predictions"),
+                         F.max(F.abs(F.col("probability") - F.col("first_probability"))).alias("max_probability_gap"))
+        return _materialise(found.withColumn("auc", F.lit(auc["auc"]).cast("double")))
+    finally:
+        rows.unpersist()
+
+
 def delay_model_training(flights: DataFrame, model_path: str, trees: int = forest.TREES,
                          depth: int = forest.DEPTH) -> DataFrame:
     """Fits the feature preparation once, trains the unweighted and the weighted forest

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from helpers import make_flights
 from flightdeck.model import features, forest, metrics
 from flightdeck.plans import delay_model
+from flightdeck.sources import tables
 
 SIX = [(1, 0.9), (1, 0.7), (0, 0.7), (1, 0.6), (1, 0.4), (0, 0.2)]
 
@@ -183,3 +184,24 @@ def test_predict_marks_out_of_range_calendar_values(spark, tmp_path):
     out = {r.request_id: r for r in forest.predict(model, requests).collect()}
     assert out[2].probability is None and out[3].label is None
     assert out[1].label in ("Delayed", "On-time") and out[4].probability is not None
+
+
+def test_forest_depends_on_the_rows_alone(spark, small_dir):
+    flights = tables.flight_records(spark, small_dir)
+    # A made-up burst of copies: one labelled flight makes up a third of the table.
+    copied = flights.filter("arrival.delay is not null").limit(1).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(500)))).drop("copy")
+    rows = flights.unionByName(copied).persist()
+    relaid = rows.withColumn("draw", F.rand(1)).repartition(5, "draw").sortWithinPartitions("draw").drop("draw")
+    found = delay_model.compare_layouts(rows, relaid, trees=8, depth=6).first()
+    assert found.test_rows > 0 and found.differing_predictions == 0 and found.max_probability_gap <= 1e-9
+
+
+def test_fixed_order_keeps_every_copy(spark, monkeypatch):
+    monkeypatch.setattr(forest, "COPIES_AT_ONCE", 10)
+    rows = spark.createDataFrame([(1, "a")] * 95 + [(None, "b"), (None, None), (2, "a")], "x int, y string")
+    ordered = forest.in_fixed_order(rows, ["x", "y"])
+    parts = ordered.withColumn("part", F.spark_partition_id()).collect()
+    assert sorted(((r.x, r.y) for r in parts), key=repr) == sorted(((r.x, r.y) for r in rows.collect()), key=repr)
+    assert len({r.part for r in parts if r.x == 1}) > 4
+    again = forest.in_fixed_order(rows.repartition(7), ["x", "y"]).withColumn("part", F.spark_partition_id()).collect()
+    assert again == parts
