@@ -163,9 +163,14 @@ def departure_delay_scores(flights: DataFrame, cap_minutes: int = 60) -> DataFra
 
 
 # Reference SQL (DuckDB) for the feature queries over ``flight_records``.
-_SCHED_TS = """try_strptime(CASE WHEN regexp_full_match(arrival.scheduled,
-      '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:[0-9]{2})')
-    THEN regexp_replace(arrival.scheduled, 'Z$', '+00:00') END, '%Y-%m-%dT%H:%M:%S%z')"""
+def iso_timestamp_sql(text: str) -> str:
+    """DuckDB expression for :func:`flightdeck.functions.dates.iso_timestamp`."""
+    return f"""try_strptime(CASE WHEN regexp_full_match({text},
+      '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(Z|[+-][0-9]{{2}}:[0-9]{{2}})')
+    THEN regexp_replace({text}, 'Z$', '+00:00') END, '%Y-%m-%dT%H:%M:%S%z')"""
+
+
+_SCHED_TS = iso_timestamp_sql("arrival.scheduled")
 
 SCHEDULE_TIMESTAMPS_SQL = f"""
 SELECT batch_id, flight.iata AS flight_iata, arrival.scheduled AS arrival_scheduled,

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from flightdeck import schema as S
 from flightdeck.model import features, forest, metrics
 from flightdeck.functions.dates import valid_date
-from flightdeck.operators import (cleanse, explore, flatten, generate, insights, quality, state, status, store,
-                                  traffic)
+from flightdeck.operators import (cleanse, explore, flatten, generate, insights, journeys, quality, state, status,
+                                  store, traffic)
 from flightdeck.plans import daily_reports, delay_model, ingest, refresh, reports, wrangle
 from flightdeck.session import run_dir
 from flightdeck.sources import envelopes, tables
@@ -195,6 +195,16 @@ def approx_airport_distinct_flights(spark: SparkSession, data_dir: str) -> DataF
     return explore.approx_airport_distinct_flights(tables.flight_records(spark, data_dir))
 
 
+def knock_on_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each flight with its aircraft's previous arrival, and whether that came in too late."""
+    return journeys.knock_on_delays(tables.flight_records(spark, data_dir))
+
+
+def connecting_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Journeys with one change of plane, one to six hours after landing."""
+    return journeys.connecting_flights(tables.flight_records(spark, data_dir))
+
+
 # --- data quality ------------------------------------------------------------------------
 
 def duplicate_record_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ import pytest
 from helpers import assert_matches_sql, sf_dir
 from flightdeck import queries as q
 from flightdeck.model import features, metrics
-from flightdeck.operators import cleanse, explore, flatten, insights, quality, state, status, store, traffic
+from flightdeck.operators import (cleanse, explore, flatten, insights, journeys, quality, state, status, store,
+                                  traffic)
 from flightdeck.plans import ingest
 from flightdeck.sources import envelopes
 
@@ -69,6 +70,8 @@ CASES = [
     (q.latest_flight_state, state.LATEST_FLIGHT_STATE_SQL),
     (q.flight_state_history, state.FLIGHT_STATE_HISTORY_SQL),
     (q.cleanse_flight_records, cleanse.CLEANSE_FLIGHT_RECORDS_SQL),
+    (q.knock_on_delays, journeys.KNOCK_ON_DELAYS_SQL),
+    (q.connecting_flights, journeys.CONNECTING_FLIGHTS_SQL),
     (q.append_fetched_batch, ingest.APPEND_FETCHED_SQL),
     (q.stream_airport_daily_traffic, traffic.AIRPORT_DAILY_TRAFFIC_SQL),
     (q.stream_flight_status_counts, status.FLIGHT_STATUS_COUNTS_SQL),
