@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from flightdeck import schema as S
 from flightdeck.model import features, forest, metrics
 from flightdeck.functions.dates import valid_date
-from flightdeck.operators import (cleanse, explore, flatten, generate, insights, journeys, quality, state, status,
-                                  store, traffic)
+from flightdeck.operators import (cleanse, day_summaries, explore, flatten, generate, insights, journeys,
+                                  name_variants, quality, state, status, store, traffic)
 from flightdeck.plans import daily_reports, delay_model, ingest, refresh, reports, wrangle
-from flightdeck.session import run_dir
+from flightdeck.session import run_dir, saved
 from flightdeck.sources import envelopes, tables
 from flightdeck.streaming import jobs as streams
 
@@ -205,6 +205,18 @@ def connecting_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.connecting_flights(tables.flight_records(spark, data_dir))
 
 
+def distinct_flights_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct flight codes of each airport in the 7, 10 and 28 days up to each date,
+    from summaries stored per day."""
+    summaries = day_summaries.day_summaries(tables.flight_records(spark, data_dir))
+    return day_summaries.distinct_by_window(saved(summaries, run_dir(spark, "day_summaries")), [7, 10, 28])
+
+
+def airport_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand-typed airport names grouped by their commonest spelling."""
+    return name_variants.name_variants(spark, tables.airport_mentions(spark, data_dir))
+
+
 # --- data quality ------------------------------------------------------------------------
 
 def duplicate_record_report(spark: SparkSession, data_dir: str) -> DataFrame:

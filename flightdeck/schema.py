@@ -127,6 +127,13 @@ API_RESPONSE = T.StructType([
     T.StructField("body", S, True),
 ])
 
+AIRPORT_MENTION = T.StructType([
+    T.StructField("mention_id", L, True),
+    T.StructField("noted_at", T.TimestampType(), True),
+    T.StructField("airport_code", S, True),
+    T.StructField("airport_name", S, True),
+])
+
 AIRPORTS = _struct([("airport_name", S), ("iata", S), ("icao", S), ("timezone", S)])
 AIRLINES = _struct([("airline_name", S), ("iata", S), ("icao", S)])
 

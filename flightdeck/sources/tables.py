@@ -44,3 +44,8 @@ def airports(spark: SparkSession, data_dir: str) -> DataFrame:
 def airlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reference list of airlines."""
     return read_parquet(spark, table_path(data_dir, "airlines"), S.AIRLINES)
+
+
+def airport_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airport names as station staff typed them, one row per mention."""
+    return read_parquet(spark, table_path(data_dir, "airport_mentions"), S.AIRPORT_MENTION)
