@@ -565,6 +565,15 @@ def stream_latest_flight_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return state.read_state(spark, f"{out}/table").select(*state.STATE_COLUMNS)
 
 
+def stream_overdue_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights that the record stream shows without a landing two days after their planned arrival."""
+    out = run_dir(spark, "stream_overdue")
+    flights = streams.read_stream(spark, streams.table_glob(data_dir, "flight_records"), S.STORE)
+    overdue = streams.overdue_stream(flights, f"{out}/table", f"{out}/checkpoint")
+    streams.run(overdue)
+    return spark.read.schema(streams.OVERDUE).parquet(f"{out}/table")
+
+
 # --- synthetic data and the daily entry point ----------------------------------------------
 
 def synthesize_flight_days(spark: SparkSession, data_dir: str) -> DataFrame:
