@@ -147,6 +147,43 @@ def unknown_inputs(requests: DataFrame, vocabulary: DataFrame) -> DataFrame:
                       F.size(names).cast("int").alias("unknown_count"))
 
 
+def _folded(value: Column) -> Column:
+    return F.lower(F.btrim(value, F.lit(" \t\r\n\f\x0b")))
+
+
+def input_aliases(flights: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """What users type for an indexed value: per feature and ``alias`` (lower case, trimmed) the ``value``
+    meant. Aliases are the values themselves, then the codes that ``flights`` hold beside an
+    airport's name or an aircraft's model; of several values the most frequent one is meant."""
+    beside = flights.select(F.inline(F.array(*[
+        F.struct(F.lit(kind).alias("kind"), F.col(code).alias("code"), F.col(value).alias("value")) for kind, code, value in (
+            ("airport", "departure.iata", "departure.airport"), ("airport", "arrival.iata", "arrival.airport"),
+            ("model", "aircraft.iata", "aircraft.model"), ("model", "aircraft.icao", "aircraft.model"))]))).distinct()
+    kind = F.when(F.col("feature").endswith("_airport"), "airport").when(F.col("feature") == "aircraft_model", "model")
+    indexed = vocabulary.select("feature", "value", "idx", kind.alias("kind"))
+    codes = indexed.join(beside, ["kind", "value"]).select("feature", _folded(F.col("code")).alias("alias"), F.lit(1).alias("rank"), "idx", "value")
+    names = indexed.select("feature", _folded(F.col("value")).alias("alias"), F.lit(0).alias("rank"), "idx", "value")
+    return (names.union(codes).where("alias is not null").groupBy("feature", "alias")
+            .agg(F.min(F.struct("rank", "idx", "value"))["value"].alias("meant")))
+
+
+def repaired_requests(requests: DataFrame, vocabulary: DataFrame, aliases: DataFrame) -> DataFrame:
+    """``requests`` (unique by request_id) with categorical inputs that the model knows: an indexed value
+    stays, another is replaced by the one that its alias stands for, or by null. ``repaired_inputs``
+    names those replaced by a value."""
+    typed = requests.select("request_id", F.inline(F.array(*[
+        F.struct(F.lit(f).alias("feature"), F.col(f).alias("value")) for f in CATEGORICAL])))
+    known = vocabulary.select("feature", "value", F.lit(True).alias("known"))
+    meant = (typed.join(known, ["feature", "value"], "left").withColumn("alias", _folded(F.col("value")))
+             .join(aliases, ["feature", "alias"], "left")
+             .withColumn("result", F.when(F.col("known"), F.col("value")).otherwise(F.col("meant"))))
+    results = meant.groupBy("request_id").agg(*[F.max(F.when(F.col("feature") == f, F.col("result"))).alias(f"{f}_meant") for f in CATEGORICAL])
+    joined = requests.join(results, "request_id")
+    repaired = F.array_compact(F.array(*[F.when(F.col(f"{f}_meant") != F.col(f), F.lit(f)) for f in CATEGORICAL]))
+    return (joined.withColumn("repaired_inputs", repaired)
+            .withColumns({f: F.col(f"{f}_meant") for f in CATEGORICAL}).drop(*(f"{f}_meant" for f in CATEGORICAL)))
+
+
 def departure_delay_scores(flights: DataFrame, cap_minutes: int = 60) -> DataFrame:
     """Stand-in scored rows for checking the evaluation code on real records.
 

@@ -15,6 +15,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,9 @@ PARTITION_ROWS = 250_000
 LEAST_PARTITIONS = 8
 #: Copies of one training row that a task numbers at once.
 COPIES_AT_ONCE = 100_000
+#: Share of the training rows that a node of the minutes model needs, so that a few extreme delays
+#: don't get leaves of their own.
+LEAST_SHARE = 0.01
 # Calendar values outside their range: null features are encoded as this value.
 MISSING = -1.0
 CALENDAR_RANGES = {
@@ -93,9 +97,9 @@ def in_fixed_order(rows: DataFrame, columns: list[str]) -> DataFrame:
             .sortWithinPartitions("place", "copy", *columns).select(*columns))
 
 
-def training_table(rows: DataFrame, preparation: PipelineModel) -> DataFrame:
+def training_table(rows: DataFrame, preparation: PipelineModel, targets: tuple[str, ...] = (LABEL, "weight")) -> DataFrame:
     """Encoded training rows: the 'train' side of ``rows`` (from ``model_rows``) whose
-    calendar features are all known, as (features, label, weight), in a fixed order. Test rows
+    calendar features are all known, as features and ``targets``, in a fixed order. Test rows
     with an unknown calendar value are still scored later (the value encodes as out of range).
 
     Each tree level is one pass over this table, so the caller caches it.
@@ -104,8 +108,8 @@ def training_table(rows: DataFrame, preparation: PipelineModel) -> DataFrame:
     for c in CALENDAR:
         complete = complete & F.col(c).isNotNull()
     known = rows.filter((F.col("side") == "train") & complete)
-    ordered = in_fixed_order(known, [*CATEGORICAL, *CALENDAR, LABEL, "weight"])
-    return preparation.transform(ordered).select("features", LABEL, "weight")
+    ordered = in_fixed_order(known, [*CATEGORICAL, *CALENDAR, *targets])
+    return preparation.transform(ordered).select("features", *targets)
 
 
 def fit_forest(table: DataFrame, preparation: PipelineModel, weighted: bool,
@@ -115,6 +119,19 @@ def fit_forest(table: DataFrame, preparation: PipelineModel, weighted: bool,
     return PipelineModel(stages=list(preparation.stages) + [fitted])
 
 
+def train_minutes(rows: DataFrame, trees: int = TREES, depth: int = DEPTH, seed: int = SEED) -> PipelineModel:
+    """A forest that predicts ``arrival_delay`` in minutes, trained on the same rows and inputs as the
+    delay classifier; preparation and forest as one model."""
+    preparation = fit_preparation(rows)
+    table = training_table(rows, preparation, ("arrival_delay",)).persist()
+    try:
+        fitted = RandomForestRegressor(labelCol="arrival_delay", featuresCol="features", numTrees=trees, maxDepth=depth,
+                                       minWeightFractionPerNode=LEAST_SHARE, seed=seed, maxMemoryInMB=1024, cacheNodeIds=True).fit(table)
+        return PipelineModel(stages=[*preparation.stages, fitted])
+    finally:
+        table.unpersist()
+
+
 def train(rows: DataFrame, weighted: bool, preparation: PipelineModel | None = None,
           trees: int = TREES, depth: int = DEPTH) -> PipelineModel:
     """Trains one forest on the training side of ``rows``; see :func:`training_table`."""

@@ -98,35 +98,29 @@ def _bucketed(df: DataFrame, buckets: int) -> DataFrame:
 
 def cumulative_counts(scored: DataFrame, label: str = "label", score: str = "score",
                       buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Per distinct score s: pos, neg, and cum_pos / cum_neg = rows of each class with
-    score >= s. Computed range by range; see the module notes."""
+    """Per distinct score s: pos, neg, cum_pos / cum_neg = rows of each class with score >= s,
+    and all_pos / all_neg = rows of each class. Computed range by range; see the module notes."""
     points = _bucketed(_score_points(scored, label, score), buckets)
     totals = points.groupBy("bucket").agg(F.sum("pos").alias("b_pos"), F.sum("neg").alias("b_neg"))
     above = Window.orderBy(F.col("bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("bucket",
                             F.coalesce(F.sum("b_pos").over(above), F.lit(0)).alias("off_pos"),
-                            F.coalesce(F.sum("b_neg").over(above), F.lit(0)).alias("off_neg"))
+                            F.coalesce(F.sum("b_neg").over(above), F.lit(0)).alias("off_neg"),
+                            F.sum("b_pos").over(Window.partitionBy()).alias("all_pos"),
+                            F.sum("b_neg").over(Window.partitionBy()).alias("all_neg"))
     within = (Window.partitionBy("bucket").orderBy(F.col("score").desc())
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (points.join(F.broadcast(offsets), "bucket")
-            .select("score", "pos", "neg",
+            .select("score", "pos", "neg", "all_pos", "all_neg",
                     (F.sum("pos").over(within) + F.col("off_pos")).alias("cum_pos"),
                     (F.sum("neg").over(within) + F.col("off_neg")).alias("cum_neg")))
 
 
-def class_totals(scored: DataFrame, label: str = "label") -> DataFrame:
-    """One row: positives and negatives."""
-    return scored.agg(F.count_if(F.col(label) == 1).alias("positives"),
-                      F.count_if(F.col(label) == 0).alias("negatives"))
-
-
 def roc_curve(scored: DataFrame, label: str = "label", score: str = "score",
               buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Exact ROC: per distinct score, the false- and true-positive rates of predicting 1
     at score >= threshold. Null rates when a class is absent."""
-    totals = class_totals(scored, label)
-    p = totals.select("positives").scalar()
-    n = totals.select("negatives").scalar()
+    p, n = F.col("all_pos"), F.col("all_neg")
     cum = cumulative_counts(scored, label, score, buckets)
     return cum.select(F.col("score").alias("threshold"),
                       F.when(n > 0, F.col("cum_neg") / n).cast("double").alias("fpr"),

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightdeck.functions import display
+
 from flightdeck.functions.dates import DATE_PATTERN, valid_date
 
 
@@ -76,22 +78,6 @@ def traffic_pivot(top: DataFrame, metric: str, codes: list[str] | None = None) -
     return dates.orderBy(F.col("date").asc_nulls_last())
 
 
-def top_hub(reports: dict[str, DataFrame]) -> DataFrame:
-    """For each metric, the single airport-day with the highest value in its report;
-    ties go to the earliest date, then the smallest code."""
-    parts = [
-        df.select(F.lit(metric).alias("metric"), "date", "airport_code", "airport_name",
-                  F.col(metric).cast("long").alias("value"))
-        for metric, df in reports.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    w = Window.partitionBy("metric").orderBy(F.col("value").desc(), F.col("date").asc_nulls_last(),
-                                             F.col("airport_code").asc_nulls_first())
-    return out.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
-
-
 def sort_report(df: DataFrame, keys: list[tuple[str, str]]) -> DataFrame:
     """Sorts by ``keys`` given as (column, 'asc' | 'desc'); nulls go first when
     ascending and last when descending, stated so on every key."""
@@ -105,6 +91,14 @@ def preview(df: DataFrame, n: int, keys: list[tuple[str, str]]) -> DataFrame:
     return sort_report(df, keys).limit(n)
 
 
+def status_board(shares: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` most frequent statuses as a dashboard shows them: capitalised, with a readable count
+    and share. A missing status is shown as a dash."""
+    first = preview(shares, n, [("count", "desc"), ("flight_status", "asc")])
+    return first.select(F.coalesce(display.capitalised(F.trim("flight_status")), F.lit("–")).alias("status"),
+                        display.thousands(F.col("count")).alias("flights"), display.percent(F.col("share")).alias("share"))
+
+
 LATEST_DAY_FLIGHTS_SQL = """
 WITH v AS (
   SELECT max(try_strptime(flight_date, '%Y-%m-%d')) AS d FROM flight_records

@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightdeck.functions.dates import utc_midnight_epoch, valid_date
-from flightdeck.model import features, forest
+from flightdeck.model import features, forest, metrics
 from flightdeck.operators.store import LAG_DAYS, WINDOW_DAYS, window_bounds
 
 
 def prepared_rows(flights: DataFrame) -> DataFrame:
     """Labelled rows with inputs, weight and split side (not yet cached)."""
     return features.model_rows(flights).select(
-        "batch_id", "flight_date", F.col("flight.iata").alias("flight_iata"),
+        "batch_id", "flight_date", F.col("flight.iata").alias("flight_iata"), F.col("arrival.delay").alias("arrival_delay"),
         *features.CATEGORICAL, *features.CALENDAR, features.LABEL, "weight", "side")
 
 
@@ -120,6 +120,50 @@ def train_and_evaluate(flights: DataFrame, weighted: bool, model_path: str | Non
         rows.unpersist()
 
 
+MINUTES = "test_rows long, baseline_rmse double, rmse double, mae double, auc double"
+
+
+def delay_minutes_training(flights: DataFrame, model_path: str, trees: int = forest.TREES,
+                           depth: int = forest.DEPTH) -> DataFrame:
+    """Trains the model of how many minutes late a flight arrives, saves it at ``model_path`` and judges the
+    model loaded again on the test side. One row: the root mean squared error beside that of
+    always answering the training rows' mean, the mean absolute error, and how well the minutes
+    tell delayed flights from others (``auc``, null with one class). Without training or test
+    rows only test_rows is known."""
+    spark, rows = flights.sparkSession, prepared_rows(flights).persist()
+    try:
+        known = F.lit(True)
+        for c in features.CALENDAR:
+            known = known & F.col(c).isNotNull()
+        test = F.col("side") == "test"
+        size = rows.agg(F.count_if(test).alias("test"), F.avg(F.when(~test & known, F.col("arrival_delay"))).alias("mean")).first()
+        if not size.test or size.mean is None:
+            return spark.createDataFrame([(size.test, None, None, None, None)], MINUTES)
+        save(forest.train_minutes(rows, trees, depth), model_path)
+        scored = PipelineModel.load(model_path).transform(rows.filter(test)).select("arrival_delay", features.LABEL, "prediction").persist()
+        error, flat = F.col("arrival_delay") - F.col("prediction"), F.col("arrival_delay") - size.mean
+        found = scored.agg(F.sqrt(F.avg(flat * flat)), F.sqrt(F.avg(error * error)), F.avg(F.abs(error))).first()
+        auc = metrics.roc_auc(scored, features.LABEL, "prediction").first()["auc"]
+        return spark.createDataFrame([(size.test, *found, auc)], MINUTES)
+    finally:
+        rows.unpersist()
+
+
+def compare_models(flights: DataFrame, trees: int = forest.TREES, depth: int = forest.DEPTH) -> DataFrame:
+    """Exact AUC on the test side of the unweighted and the weighted forest, and of the departure delay
+    as the simplest predictor: one row per model."""
+    rows = prepared_rows(flights).persist()
+    try:
+        scored = {name: test_scores(forest.train(rows, weighted, trees=trees, depth=depth), rows).select(
+            F.col(features.LABEL).alias("label"), F.col("probability").alias("score"))
+            for name, weighted in (("unweighted", False), ("weighted", True))}
+        simple = features.with_split(features.labelled(flights)).filter(F.col("side") == "test")
+        scored["departure_delay"] = features.departure_delay_scores(simple)
+        return _materialise(metrics.compare_auc(scored))
+    finally:
+        rows.unpersist()
+
+
 def compare_layouts(flights: DataFrame, relaid: DataFrame, trees: int = forest.TREES,
                     depth: int = forest.DEPTH) -> DataFrame:
     """Trains the weighted forest on each of two tables that should hold the same rows, and scores the

@@ -120,6 +120,11 @@ def status_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return status.status_share(tables.flight_records(spark, data_dir))
 
 
+def status_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most frequent flight statuses as a dashboard shows them."""
+    return insights.status_board(status_share(spark, data_dir))
+
+
 def status_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For cancelled and for delayed flights, the flight date with the most flights."""
     return status.status_peaks(status.status_trend(tables.flight_records(spark, data_dir)))
@@ -474,6 +479,27 @@ def predict_planned_flights(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("request_id", "sched_ts", "wrong_inputs", "unknown_inputs", "probability", "label"))
 
 
+def answer_typed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers each prediction request after turning typed codes and careless spellings into the names
+    that the model learned."""
+    flights = tables.flight_records(spark, data_dir)
+    model = delay_model.train_and_save(flights, run_dir(spark, "delay_model"))
+    vocabulary = saved(category_vocabulary(spark, data_dir), run_dir(spark, "vocabulary"))
+    requests = features.repaired_requests(tables.prediction_requests(spark, data_dir).dropDuplicates(["request_id"]),
+                                          vocabulary, features.input_aliases(flights, vocabulary))
+    return requests.select("request_id", *features.CATEGORICAL, "repaired_inputs").join(forest.predict(model, requests), "request_id")
+
+
+def train_delay_minutes_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trains, saves and judges the model of how many minutes late a flight arrives."""
+    return delay_model.delay_minutes_training(tables.flight_records(spark, data_dir), run_dir(spark, "delay_minutes"))
+
+
+def delay_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well both delay forests and the plain departure delay tell late flights from others."""
+    return delay_model.compare_models(tables.flight_records(spark, data_dir))
+
+
 def delay_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily retrained delay model judged on the week after each of three run dates."""
     return delay_model.backtest(tables.flight_records(spark, data_dir), BACKTEST_RUN_DATES)

@@ -78,7 +78,8 @@ def read_parquet_or_csv(spark: SparkSession, path: str, schema: T.StructType) ->
     """The table at ``path`` from its Parquet files, or from its CSV copy when there are
     no Parquet files. A path holding neither is an error, not an empty table."""
     if _has_files(spark, path, ".parquet"):
-        return spark.read.schema(schema).parquet(path)
+        # A CSV copy may lie in the same folder.
+        return spark.read.option("pathGlobFilter", "*.parquet").schema(schema).parquet(path)
     if _has_files(spark, path, ".csv"):
         return read_csv(spark, path, schema)
     raise FileNotFoundError(f"no Parquet or CSV files under {path}")

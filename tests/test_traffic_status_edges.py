@@ -114,9 +114,9 @@ def test_latest_day_share_is_among_listed_airports(spark):
 
 def test_top_hub_ties_go_to_earliest_date(spark):
     top = spark.createDataFrame(
-        [("2026-03-05", "B", "b", 9), ("2026-03-04", "C", "c", 9), ("2026-03-04", "A", "a", 9)],
-        "date string, airport_code string, airport_name string, total_traffic long")
-    hub = insights.top_hub({"total_traffic": top}).first()
+        [("m", "2026-03-05", "B", "b", 9), ("m", "2026-03-04", "C", "c", 9), ("m", "2026-03-04", "A", "a", 9)],
+        "metric string, date string, airport_code string, airport_name string, value long")
+    hub = insights.top_hub_long(top).first()
     assert (hub.date, hub.airport_code, hub.value) == ("2026-03-04", "A", 9)
 
 
