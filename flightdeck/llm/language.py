@@ -5,10 +5,10 @@ length of a byte is that of its longest known context; where the byte is new to
 coder pays for an escape and goes on with the next shorter one, at last with 8 bits. The
 language that codes the whole text in the fewest bits wins. Texts are lower-cased first.
 
-The counts come from a sample of labelled texts: per language at most ``SAMPLE_TEXTS`` texts and
-``SAMPLE_BYTES`` bytes, drawn by a hash of the text. That bounds the model, which is sent to
-every task. A very long text gives its first ``EXCERPT`` characters, so that it neither uses up
-its language's share nor is left out. Everything else covers all rows and whole texts.
+The counts come from a sample of the labelled texts: all of them are cut into pieces of up to
+``PIECE`` characters, and at most ``SAMPLE_PIECES`` of each language are drawn by a hash, from
+wherever in a text they stand. That bounds the model, which is sent to every task. Everything else
+covers all rows and whole texts.
 """
 
 from __future__ import annotations
@@ -27,9 +27,8 @@ from pyspark.sql import types as T
 from flightdeck.llm.words import slices, text_bytes
 
 ORDER = 3
-SAMPLE_TEXTS = 4000
-SAMPLE_BYTES = 8 << 20
-EXCERPT = 1 << 15
+SAMPLE_PIECES = 4000
+PIECE = 2048
 #: Text scored at once; each byte takes some 40 bytes of working memory.
 SLICE_BYTES = 1 << 20
 UNDETERMINED = "und"
@@ -75,24 +74,23 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def fit(labelled: DataFrame) -> ContextTrees:
     """Learn from the columns text and lang; rows without either are left out."""
-    draw = F.shiftrightunsigned(F.xxhash64("text"), 1)
-    rows = (labelled.where("text is not null and lang is not null")
-            .select(F.substring("text", 1, EXCERPT).alias("text"), "lang")
-            .select("text", "lang", draw.alias("draw"), F.octet_length("text").alias("size")))
+    number = F.explode(F.sequence(F.lit(0), F.floor((F.greatest(F.char_length("text"), F.lit(1)) - 1) / PIECE)))
+    pieces = (labelled.where("text is not null and lang is not null").select("text", "lang", number.alias("number"))
+              .withColumn("draw", F.shiftrightunsigned(F.xxhash64("text", "number"), 1)))
     # Copies count once. Only about twice the sample of each language is ordered.
-    marks = rows.select("lang", "draw", "size").distinct()
-    sizes = marks.groupBy("lang").agg(F.count("*").alias("texts"))
+    marks = pieces.select("lang", "draw").distinct()
+    sizes = marks.groupBy("lang").agg(F.count("*").alias("pieces"))
     few = sizes.limit(BROADCAST_LANGUAGES + 1).count() <= BROADCAST_LANGUAGES
 
     def met(df: DataFrame, table: DataFrame) -> DataFrame:
         return df.join(F.broadcast(table) if few else table, "lang")
 
-    low = met(marks, sizes).where(F.col("draw") / float(1 << 63) <= 2.0 * SAMPLE_TEXTS / F.col("texts"))
-    order = Window.partitionBy("lang").orderBy("draw", "size")
-    drawn = (low.withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLE_TEXTS)
-             .withColumn("sum", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-             .where(F.col("sum") <= SAMPLE_BYTES).groupBy("lang").agg(F.max("draw").alias("last")))
-    sample = met(rows, drawn).where("draw <= last").select("lang", "text").distinct()
+    low = met(marks, sizes).where(F.col("draw") / float(1 << 63) <= 2.0 * SAMPLE_PIECES / F.col("pieces"))
+    order = Window.partitionBy("lang").orderBy("draw")
+    drawn = (low.withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLE_PIECES)
+             .groupBy("lang").agg(F.max("draw").alias("last")))
+    piece = F.substr("text", (F.col("number") * PIECE + 1).cast("int"), F.lit(PIECE))
+    sample = met(pieces, drawn).where("draw <= last").select("lang", "draw", piece.alias("text")).distinct()
     table = (sample.mapInArrow(_count, "lang string, gram long, n long")
              .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
     languages = sorted(table["lang"].unique())

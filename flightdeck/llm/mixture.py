@@ -16,6 +16,8 @@ Rows that tie in the order are taken together or not at all, and a leaf never ex
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,17 +60,21 @@ def _shared_out(nodes: DataFrame, parent: list[str]) -> DataFrame:
 
 def budgets(leaves: DataFrame, share: float, max_epochs: int, weights: dict[str, float]) -> DataFrame:
     """``leaves`` (l0, l1, l2, tokens) with ``share``: the tokens each is to give. The budget is
-    ``share`` of all tokens. ``weights`` names nodes by path, such as ``article/en``."""
+    ``share`` of all tokens. ``weights`` names nodes by path, such as ``article/en``. What lies below a
+    node of weight 0 takes nothing, so its parents don't count it as room either."""
     named = F.create_map(*[F.lit(x) for item in weights.items() for x in item]) if weights else None
     names = ["l0", "l1", "l2"]
     total = leaves.agg(F.coalesce(F.sum("tokens"), F.lit(0)) * F.lit(float(share)))
+    usable = reduce(lambda a, b: a & b, (
+        F.coalesce(named[F.concat_ws("/", *names[:depth])], F.lit(1.0)) > 0 for depth in range(1, 4))) if weights else F.lit(True)
+    leaves = leaves.withColumn("usable", F.when(usable, F.col("tokens")).otherwise(0))
     plan = None
     for depth in range(1, 4):
         path = names[:depth]
         own = F.pow(F.col("tokens").cast("double"), F.lit(DAMPING))
         weight = F.coalesce(named[F.concat_ws("/", *path)], own) if weights else own
-        nodes = (leaves.groupBy(*path).agg(F.sum("tokens").alias("tokens"))
-                 .withColumn("room", F.col("tokens") * F.lit(float(max_epochs))).withColumn("weight", weight))
+        nodes = leaves.groupBy(*path).agg(
+            F.sum("tokens").alias("tokens"), (F.sum("usable") * float(max_epochs)).alias("room")).withColumn("weight", weight)
         nodes = (nodes.withColumn("budget", total.scalar()) if plan is None
                  else nodes.join(plan.select(*path[:-1], F.col("share").alias("budget")), path[:-1]))
         plan = _shared_out(nodes, path[:-1])

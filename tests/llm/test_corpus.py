@@ -153,6 +153,14 @@ def test_very_long_texts_teach_their_language(spark):
     assert trees.languages == ["xx", "yy"]
 
 
+def test_languages_are_learned_from_whole_texts(spark):
+    """Made-up texts that begin alike for 40,000 characters and differ after that."""
+    rows = [("0123 " * 8000 + word * 8000, lang) for word, lang in (("abab ", "xx"), ("cdcd ", "yy"))]
+    trees = language.fit(spark.createDataFrame(rows, "text string, lang string"))
+    asked = spark.createDataFrame([("abab abab", "xx"), ("cdcd cdcd", "yy")], "text string, lang string")
+    assert all(r.lang == r.lang_pred for r in language.identify(asked, trees).collect())
+
+
 def test_documents_without_a_language_get_the_predicted_one(spark):
     rows = [(1, "lorat mivel sotan ruvil", "xx"), (2, "grunk blokt zwerp knarf", "yy"), (3, "mivel lorat", None),
             (4, "zwerp grunk", None), (5, "mivel sotan", "yy"), (6, "12 !?", None)]
@@ -237,6 +245,15 @@ def test_shortages_go_to_siblings_first(spark):
     assert found == pytest.approx({("a", "x", "1"): 10, ("a", "x", "2"): 191, ("a", "y", "1"): 201, ("b", "x", "1"): 402})
 
 
+def test_budget_passes_by_nodes_of_weight_zero(spark):
+    """What a branch of weight 0 could hold is no room; its siblings and their parents' siblings get it."""
+    leaves = spark.createDataFrame([("a", "en", "x", 600), ("a", "en", "y", 100), ("b", "en", "x", 600), ("c", "de", "x", 100)],
+                                   "l0 string, l1 string, l2 string, tokens long")
+    weights = {"a": 0.5, "b": 0.5, "c": 0.0, "a/en/x": 0.0}
+    found = {(r.l0, r.l2): r.share for r in mixture.budgets(leaves, 600 / 1400, 1, weights).collect()}
+    assert found == pytest.approx({("a", "x"): 0, ("a", "y"): 100, ("b", "x"): 500, ("c", "x"): 0})
+
+
 def test_mixture_keeps_rows_whole(spark, texts):
     docs = table(spark, texts)
     everything = mixture.mixed(docs, share=1.0, max_epochs=1)
