@@ -212,8 +212,9 @@ def replay_window(flights: DataFrame, days: int = WINDOW_DAYS, lag: int = LAG_DA
     if seen:
         held = replayed_days({r["t"]: r["first"] for r in seen if r["t"]}, min(r["first"] for r in seen),
                              max(r["last"] for r in seen), days, lag)
-    stored = flights.sparkSession.createDataFrame(list(held.items()), "t date, loaded_on date")
-    return (counts.join(F.broadcast(stored), "t").filter(F.col("d") <= F.col("loaded_on"))
+    # The store holds a window's days at most, so their loads are looked up in a literal.
+    loaded_on = F.create_map(*[F.lit(x) for pair in held.items() for x in pair])[F.col("t")] if held else F.lit(None).cast("date")
+    return (counts.filter(F.col("d") <= loaded_on)
             .groupBy("flight_date")
             .agg(F.sum("n").alias("rows"), F.count_distinct("batch_id").alias("batches")))
 
