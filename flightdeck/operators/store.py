@@ -117,11 +117,16 @@ def read_store(spark: SparkSession, root: str) -> DataFrame:
     return rows.filter(_live_predicate(pairs)).select(*S.STORE_COLUMNS)
 
 
-def add_days(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
+def _first_load(as_of: str | dt.date) -> str:
+    """How the names of loads begin that filled an empty store on the run of ``as_of``."""
+    return f"first-{as_date(as_of)}-"
+
+
+def add_days(spark: SparkSession, root: str, rows: DataFrame, prefix: str = "") -> DataFrame:
     """Writes ``rows`` (whose days the store does not hold) as a new load, partitioned
-    by flight date, and publishes a snapshot with their days added. Returns the live
-    days after the change."""
-    load = uuid.uuid4().hex
+    by flight date, and publishes a snapshot with their days added. The load's name begins with
+    ``prefix``. Returns the live days after the change."""
+    load = prefix + uuid.uuid4().hex
     path = f"{root}/loads/load={load}"
     by_day(rows.select(*S.STORE_COLUMNS)).write.mode("error").partitionBy("day").parquet(path)
     written = (spark.read.schema(_LOADED).parquet(f"{root}/loads")
@@ -137,7 +142,7 @@ def backfill_window(spark: SparkSession, root: str, source: DataFrame, as_of: st
     ``days`` days that end ``lag`` days before ``as_of``. Returns whether it loaded."""
     if live_days(spark, root).limit(1).count() > 0:
         return False
-    add_days(spark, root, in_window(source, as_of, days, lag))
+    add_days(spark, root, in_window(source, as_of, days, lag), _first_load(as_of))
     return True
 
 
@@ -171,10 +176,12 @@ def daily_update(spark: SparkSession, root: str, feed: DataFrame, as_of: str | d
                  days: int = WINDOW_DAYS, lag: int = LAG_DAYS) -> None:
     """The store's daily run. Of the feed's rows delivered by the end of the UTC day ``as_of``, an
     empty store loads the window's ``days`` days. Later runs add the days that are missing in a
-    window one day shorter, which ends on the same day, and drop the days before it."""
+    window one day shorter, which ends on the same day, and drop the days before it. A repeated run
+    keeps the window that the first one of its day had."""
     delivered = feed.filter(F.unix_seconds("ingested_at") < utc_midnight_epoch(as_date(as_of) + dt.timedelta(days=1)))
     if not backfill_window(spark, root, delivered, as_of, days, lag):
-        later = days_kept(False, days)
+        began_empty = live_days(spark, root).filter(F.col("load").startswith(_first_load(as_of))).limit(1).count() > 0
+        later = days_kept(began_empty, days)
         append_missing_days(spark, root, in_window(delivered, as_of, later, lag))
         retain_window(spark, root, as_of, later, lag)
 

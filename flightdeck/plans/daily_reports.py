@@ -33,7 +33,7 @@ REPORTS = dict(zip((*TRAFFIC_TABLES, *STATUS_TABLES), (
     ("flight_status", "count"), ("flight_status", "count")), strict=True))
 
 _TOTALS = ("date string, airport_code string, airport_name string, departure_count long, arrival_count long, "
-           "flight_status string, count long")
+           "flight_status string, count long, run string")
 
 
 def day_totals(flights: DataFrame) -> DataFrame:
@@ -54,12 +54,13 @@ def reports_of(totals: DataFrame) -> dict[str, DataFrame]:
 
 def stored_totals(spark: SparkSession, root: str, as_of: dt.date, days: int = store.WINDOW_DAYS,
                   lag: int = store.LAG_DAYS) -> DataFrame:
-    """Totals of the days that the run before ``as_of`` could have kept."""
+    """Totals of the days that the run before ``as_of`` could have kept, with the run that loaded them."""
     oldest = as_of - dt.timedelta(days=days + lag - 1)
     runs = [name for name in committed_folders(spark, f"{root}/totals") if name >= f"run={oldest}"]
     if not runs:
         return spark.createDataFrame([], _TOTALS)
-    return spark.read.schema(_TOTALS).parquet(*(f"{root}/totals/{run}" for run in runs)).filter(F.col("date") >= str(oldest))
+    found = spark.read.schema(_TOTALS).option("basePath", f"{root}/totals").parquet(*(f"{root}/totals/{run}" for run in runs))
+    return found.filter(F.col("date") >= str(oldest))
 
 
 def update_reports(spark: SparkSession, root: str, flights: DataFrame, as_of: str | dt.date,
@@ -68,8 +69,9 @@ def update_reports(spark: SparkSession, root: str, flights: DataFrame, as_of: st
     of :func:`flightdeck.operators.store.daily_update`, for a job that runs every day. A repeated
     run loads nothing and writes the same reports again."""
     as_of = as_date(as_of)
-    held = {r["date"] for r in stored_totals(spark, root, as_of, days, lag).select("date").distinct().collect()}
-    start, end = store.window_bounds(as_of, store.days_kept(not held, days), lag)
+    loaded = stored_totals(spark, root, as_of, days, lag).select("date", "run").distinct().collect()
+    held, earlier = {r["date"] for r in loaded}, any(r["run"] < str(as_of) for r in loaded)
+    start, end = store.window_bounds(as_of, store.days_kept(not earlier, days), lag)
     missing = {(start + dt.timedelta(days=k)).isoformat() for k in range((end - start).days + 1)} - held
     run = f"run={as_of}-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
     if missing:

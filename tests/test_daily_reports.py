@@ -49,3 +49,15 @@ def test_a_run_reads_new_days_only(spark, tmp_path, small_dir):
     current = daily_reports.report_history(spark, root).filter(F.col("run").startswith("2026-03-21"))
     assert {r.date for r in current.select("date").distinct().collect()} - {None} == {
         f"2026-03-{day}" for day in range(11, 20)}
+
+
+def test_a_repeated_first_run_gives_the_same_reports(spark, tmp_path, small_dir):
+    flights = tables.flight_records(spark, small_dir)
+    for _ in range(2):
+        daily_reports.update_reports(spark, str(tmp_path), flights, "2026-03-20")
+    history = daily_reports.report_history(spark, str(tmp_path))
+    runs = {}
+    for row in history.collect():
+        runs.setdefault(row.run, set()).add(tuple(row[c] for c in history.columns if c != "run"))
+    first, second = runs.values()
+    assert first == second and len({r[history.columns.index("date")] for r in first} - {None}) == 10
