@@ -35,7 +35,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightdeck.llm.tables import written
+from flightdeck.llm.tables import removed, written_once
 from flightdeck.llm.words import slices, word_hashes
 from flightdeck.session import run_dir
 
@@ -50,6 +50,9 @@ SLICE_BYTES = 8 << 20
 #: Training words for each bucket, about.
 BUCKET_WORDS = 1 << 18
 COMMON = 300_000
+#: Parts of the documents that are scored one after another. Their word runs are the largest
+#: shuffle; only one part's files are on disk at a time.
+PARTS = 4
 
 _END = np.uint64(0x0E0D0E0D0E0D0E0D)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -92,14 +95,21 @@ def runs(found: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, n
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """The bytes of the values, all first bytes first: equal high bytes then compress well."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
+    """The compressed values, all first bytes first: the high bytes are often equal."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T)
+    return len(values).to_bytes(4, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
 def _unpacked(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
     size = np.dtype(kind).itemsize
-    return [np.ascontiguousarray(np.frombuffer(x, np.uint8).reshape(size, -1).T).view(kind).reshape(-1)
-            for x in column.to_pylist()]
+
+    def unpacked(data: bytes) -> np.ndarray:
+        if not data:
+            return np.zeros(0, dtype=kind)
+        planes = pa.decompress(data[4:], int.from_bytes(data[:4], "little") * size, "zstd")
+        return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(size, -1).T).view(kind).reshape(-1)
+
+    return [unpacked(x) for x in column.to_pylist()]
 
 
 def _dealt(keys: np.ndarray, bits: int) -> Iterator[tuple[int, slice, bytes]]:
@@ -169,15 +179,9 @@ def _grown(found: DataFrame, known: DataFrame) -> DataFrame:
         F.log("leftover").cast("float").alias("rest"))
 
 
-def _free_shuffles(df: DataFrame) -> None:
-    """Spark keeps the shuffle files of finished steps until its driver collects garbage, which
-    can be long after; here they would add up to several times the input."""
-    df.sparkSession.sparkContext._jvm.System.gc()
-
-
 def fit(texts: DataFrame, folder: str) -> SuffixTree:
     """The tree of ``texts``; its tables are written to ``folder``."""
-    counts = written(_word_counts(texts), folder, "word_counts")
+    counts = written_once(_word_counts(texts), folder, "word_counts")
     total, vocabulary, once, twice = counts.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     discount = min(max(once / max(once + 2 * twice, 1), 0.1), 0.9)
@@ -185,12 +189,10 @@ def fit(texts: DataFrame, folder: str) -> SuffixTree:
     known = counts.withColumn("chance", (F.col("n") - discount) / max(total, 1))
     weights = [known.select("key", "n", F.lit(True).alias("word"), F.log(F.col("chance") / unseen).alias("weight"))]
     for length in range(2, LONGEST + 2):
-        found = written(_run_counts(texts, length, bucket_bits(total)), folder, f"runs_{length}")
-        _free_shuffles(found)
+        found = written_once(_run_counts(texts, length, bucket_bits(total)), folder, f"runs_{length}")
         grown = _grown(found, known.where(F.col("n") >= LEAST_COUNT))
-        known = written(grown if length <= LONGEST else grown.where("entry is not null"), folder, f"states_{length}")
-        del grown
-        _free_shuffles(known)
+        known = written_once(grown if length <= LONGEST else grown.where("entry is not null"), folder, f"states_{length}")
+        removed(found, folder, f"runs_{length}")
         states = known.where("entry is not null")
         weights += [states.select("key", "n", F.lit(False).alias("word"), F.col("entry").alias("weight")),
                     states.groupBy("context").agg(F.first("size").alias("n"), F.first("rest").alias("weight"))
@@ -215,13 +217,29 @@ def _common(weights: DataFrame) -> tuple[pd.DataFrame, int]:
     return found.groupby("key")[["weight", "base"]].sum(), least
 
 
+def _by_bucket(weights: DataFrame, bits: int) -> DataFrame:
+    """One packed row for each bucket: its keys, their weights and their terms of the base score."""
+    def pack(table: pa.Table) -> pa.Table:
+        n = np.where(table.column("word").to_numpy(), table.column("n").to_numpy(), 0)
+        keys, place = np.unique(table.column("key").to_numpy(), return_inverse=True)
+        weight = np.bincount(place, table.column("weight").to_numpy()).astype(np.float32)
+        base = np.log10(2 * np.bincount(place, n) + 1).astype(np.float32)
+        packed = (_packed(np.diff(keys.view(np.uint64), prepend=np.uint64(0))), _packed(weight), _packed(base))
+        return pa.table([table.column("bucket")[:1], *(pa.array([x], pa.binary()) for x in packed)],
+                        names=["bucket", "keys", "weights", "bases"])
+
+    return (weights.withColumn("bucket", F.shiftrightunsigned("key", 64 - bits).cast("int"))
+            .groupBy("bucket").applyInArrow(pack, "bucket int, keys binary, weights binary, bases binary"))
+
+
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """Learn from the texts of ``training`` and score those of ``docs``.
 
     One row per document: doc_id, n_tokens, n_known, train_tokens, base_score (each token by its
     own frequency, with half a count added to every word and to the unseen class) and score, the
     tree's log10 probability of the text. With no training text every token counts as unseen."""
-    tree = fit(training, run_dir(docs.sparkSession, "suffix-tree"))
+    folder = run_dir(docs.sparkSession, "suffix-tree")
+    tree = fit(training, folder)
     common, least = _common(tree.weights)
     shared = docs.sparkSession.sparkContext.broadcast((common.index.to_numpy(), common["weight"].to_numpy(), common["base"].to_numpy()))
     bits, total = bucket_bits(tree.total), tree.total
@@ -261,11 +279,9 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     def weigh(asked: pa.Table, held: pa.Table) -> pa.Table:
         """The weights of the runs that each slice asked for, with the rows they belong to."""
-        n = np.where(held.column("word").to_numpy(), held.column("n").to_numpy(), 0)
-        keys, place = np.unique(held.column("key").to_numpy(), return_inverse=True)
-        weight = np.bincount(place, held.column("weight").to_numpy(), len(keys)).astype(np.float32)
-        base = np.log10(2 * np.bincount(place, n, len(keys)) + 1).astype(np.float32)
-        index, out = pd.Index(keys), []
+        keys, weight, base = (np.concatenate([np.zeros(0, kind), *_unpacked(held.column(c), kind)]) for c, kind in (
+            ("keys", np.uint64), ("weights", np.float32), ("bases", np.float32)))
+        index, out = pd.Index(np.cumsum(keys, dtype=np.uint64).view(np.int64)), []
         for asks, rows in zip(_unpacked(asked.column("keys"), np.uint64), _unpacked(asked.column("rows"), np.uint32)):
             at = index.get_indexer(np.cumsum(asks, dtype=np.uint64).view(np.int64)) if len(keys) else np.full(len(asks), -1)
             hit = at >= 0
@@ -290,10 +306,14 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     about = pa.struct([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("weight", pa.float64()),
                        ("base", pa.float64()), ("seen", pa.float64())])
     own = "own array<struct<doc_id: long, n_tokens: long, weight: double, base: double, seen: double>>"
-    asked = docs.select("doc_id", "text").mapInArrow(send, f"bucket int, slice long, keys binary, rows binary, {own}")
-    held = tree.weights.where(F.col("n") < least).withColumn(
-        "bucket", F.shiftrightunsigned("key", 64 - bits).cast("int"))
-    return (asked.groupBy("bucket").cogroup(held.groupBy("bucket"))
-            .applyInArrow(weigh, f"slice long, rows binary, weights binary, bases binary, {own}")
-            .groupBy("slice").applyInArrow(add, "doc_id long, n_tokens long, n_known long, train_tokens long, "
-                                                "base_score double, score double"))
+    schema = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    held = written_once(_by_bucket(tree.weights.where(F.col("n") < least), bits), folder, "weights")
+    scored = []
+    for part in range(PARTS):
+        asked = (docs.select("doc_id", "text").where(F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)) == part)
+                 .mapInArrow(send, f"bucket int, slice long, keys binary, rows binary, {own}"))
+        found = (asked.groupBy("bucket").cogroup(held.groupBy("bucket"))
+                 .applyInArrow(weigh, f"slice long, rows binary, weights binary, bases binary, {own}")
+                 .groupBy("slice").applyInArrow(add, schema))
+        scored.append(written_once(found, folder, f"scores_{part}"))
+    return reduce(DataFrame.union, scored)

@@ -13,6 +13,25 @@ def written(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def written_once(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """As ``written``, and the shuffle files of ``df`` go as soon as the table is there, instead of
+    when the driver next collects garbage."""
+    conf, setting = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(setting, "false")
+    conf.set(setting, "true")
+    try:
+        return written(df, folder, name)
+    finally:
+        conf.set(setting, before)
+
+
+def removed(df: DataFrame, folder: str, name: str) -> None:
+    """Deletes a table that ``written`` made in this run and no later step reads."""
+    spark = df.sparkSession.sparkContext
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}")
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def connected_components(links: DataFrame, folder: str) -> DataFrame:
     """(node, component) of every node of the undirected ``links`` (a, b); the component is its
     smallest node.
