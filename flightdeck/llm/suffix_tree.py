@@ -32,7 +32,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightdeck.llm.tables import removed, written_once
@@ -52,7 +52,7 @@ BUCKET_WORDS = 1 << 18
 COMMON = 300_000
 #: Parts of the documents that are scored one after another. Their word runs are the largest
 #: shuffle; only one part's files are on disk at a time.
-PARTS = 4
+PARTS = 3
 
 _END = np.uint64(0x0E0D0E0D0E0D0E0D)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -121,6 +121,13 @@ def _dealt(keys: np.ndarray, bits: int) -> Iterator[tuple[int, slice, bytes]]:
         yield int(bucket), at, _packed(np.diff(keys[at], prepend=np.uint64(0)))
 
 
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that sorts the keys, and where each distinct one starts in it."""
+    order = np.argsort(keys)
+    found = keys[order]
+    return order, np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]])[:len(keys)])
+
+
 def _word_counts(texts: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -138,18 +145,20 @@ def _run_counts(texts: DataFrame, length: int, bits: int) -> DataFrame:
         for batch in batches:
             for part in slices(batch, "text", SLICE_BYTES):
                 keys, context, _ = next(itertools.islice(runs(*tokens(part.column("text"))), length - 1, None))
-                keys, first, counts = np.unique(keys, return_index=True, return_counts=True)
-                context, counts = context[first], counts.astype(np.uint32)
+                order, starts = _distinct(keys)
+                counts = np.diff(np.append(starts, len(keys))).astype(np.uint32)
+                keys, context = keys[order[starts]], context[order[starts]]
                 rows = [(k, packed, _packed(context[at]), _packed(counts[at])) for k, at, packed in _dealt(keys, bits)]
                 yield pa.RecordBatch.from_pylist([dict(zip(sent.names, row)) for row in rows], schema=sent)
 
     def count(table: pa.Table) -> pa.Table:
         keys = np.concatenate([np.cumsum(x, dtype=np.uint64) for x in _unpacked(table.column("keys"), np.uint64)])
-        keys, first, place = np.unique(keys, return_index=True, return_inverse=True)
-        counts = np.bincount(place, np.concatenate(_unpacked(table.column("counts"), np.uint32))).astype(np.int64)
+        order, starts = _distinct(keys)
+        counts = np.concatenate(_unpacked(table.column("counts"), np.uint32)).astype(np.int64)
+        counts = np.add.reduceat(counts[order], starts)
         often = counts >= LEAST_COUNT
-        context = np.concatenate(_unpacked(table.column("contexts"), np.uint64))[first[often]]
-        keys = keys[often]
+        first = order[starts[often]]
+        keys, context = keys[first], np.concatenate(_unpacked(table.column("contexts"), np.uint64))[first]
         return pa.table({"key": keys.view(np.int64), "context": context.view(np.int64),
                          "shorter": (keys - context * _STEP).view(np.int64), "n": counts[often]})
 
@@ -163,17 +172,18 @@ def _grown(found: DataFrame, known: DataFrame) -> DataFrame:
     the shorter one to be a state, ``entry`` is their weight in it; ``rest`` is the state's own.
     ``known`` has n and chance of the runs that are one word shorter."""
     sizes = known.select(F.col("key").alias("context"), F.col("n").alias("size"))
-    states = (found.groupBy("context").agg(F.sum("n").alias("listed"), F.count("*").alias("entries"))
-              .join(sizes, "context").select(
-                  "context", "size", "entries", (F.col("size") - F.col("listed")).alias("rest"),
-                  F.greatest(1 - (F.col("listed") - DISCOUNT * F.col("entries")) / F.col("size"), F.lit(1e-12)).alias("leftover")))
     below = known.select(F.col("key").alias("shorter"), F.col("chance").alias("before"))
-    listed = found.join(below, "shorter").drop("shorter").join(states, "context").withColumn(
-        "own", (F.col("n") - DISCOUNT) / F.col("size") + F.col("leftover") * F.col("before"))
-    kept = listed.groupBy("context").agg(
-        (F.sum(F.col("n") * F.log(F.col("own") / F.col("before"))) + F.first(F.col("rest") * F.log("leftover"))
-         > NATS_PER_ENTRY * F.first("entries")).alias("state"))
-    return listed.join(kept, "context").select(
+    # The next words of a context are at most the vocabulary, however often it occurs.
+    of_context = Window.partitionBy("context")
+    listed, entries = F.sum("n").over(of_context), F.count("*").over(of_context)
+    rows = (found.join(below, "shorter").drop("shorter").join(sizes, "context")
+            .withColumns({"listed": listed, "entries": entries})
+            .withColumn("leftover", F.greatest(
+                1 - (F.col("listed") - DISCOUNT * F.col("entries")) / F.col("size"), F.lit(1e-12)))
+            .withColumn("own", (F.col("n") - DISCOUNT) / F.col("size") + F.col("leftover") * F.col("before")))
+    gain = (F.sum(F.col("n") * F.log(F.col("own") / F.col("before"))).over(of_context)
+            + (F.col("size") - F.col("listed")) * F.log("leftover"))
+    return rows.withColumn("state", gain > NATS_PER_ENTRY * F.col("entries")).select(
         "key", "n", "context", "size", F.when(F.col("state"), F.col("own")).otherwise(F.col("before")).cast("float").alias("chance"),
         F.when(F.col("state"), F.log(F.col("own") / (F.col("leftover") * F.col("before")))).cast("float").alias("entry"),
         F.log("leftover").cast("float").alias("rest"))
@@ -197,7 +207,7 @@ def fit(texts: DataFrame, folder: str) -> SuffixTree:
         weights += [states.select("key", "n", F.lit(False).alias("word"), F.col("entry").alias("weight")),
                     states.groupBy("context").agg(F.first("size").alias("n"), F.first("rest").alias("weight"))
                     .select(F.col("context").alias("key"), "n", F.lit(False).alias("word"), "weight")]
-    return SuffixTree(total, vocabulary, unseen, reduce(DataFrame.union, weights))
+    return SuffixTree(total, vocabulary, unseen, written_once(reduce(DataFrame.union, weights), folder, "tree"))
 
 
 def bucket_bits(total: int) -> int:
@@ -257,7 +267,8 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                 for key, _, last in runs(found, offsets):
                     at = index.get_indexer(key.view(np.int64)) if len(index) else np.full(len(key), -1)
                     hit, owner = at >= 0, row[last]
-                    for k, values in enumerate((weight, base, base > 0)):
+                    # Only single words count towards the base score.
+                    for k, values in enumerate((weight, base, base > 0) if key is found else (weight,)):
                         sums[k] += np.bincount(owner[hit], values[at[hit]], part.num_rows)
                     others.append(key[~hit])
                     rows.append(owner[~hit])
@@ -281,10 +292,12 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         """The weights of the runs that each slice asked for, with the rows they belong to."""
         keys, weight, base = (np.concatenate([np.zeros(0, kind), *_unpacked(held.column(c), kind)]) for c, kind in (
             ("keys", np.uint64), ("weights", np.float32), ("bases", np.float32)))
-        index, out = pd.Index(np.cumsum(keys, dtype=np.uint64).view(np.int64)), []
+        keys, out = np.cumsum(keys, dtype=np.uint64), []
         for asks, rows in zip(_unpacked(asked.column("keys"), np.uint64), _unpacked(asked.column("rows"), np.uint32)):
-            at = index.get_indexer(np.cumsum(asks, dtype=np.uint64).view(np.int64)) if len(keys) else np.full(len(asks), -1)
-            hit = at >= 0
+            asks = np.cumsum(asks, dtype=np.uint64)
+            at = np.searchsorted(keys, asks)
+            hit = np.append(keys, np.uint64(0))[at] == asks
+            hit &= at < len(keys)
             out.append((_packed(rows[hit]), _packed(weight[at[hit]]), _packed(base[at[hit]])))
         columns = zip(*out) if out else ([], [], [])
         return pa.table([asked.column("slice"), *(pa.array(c, pa.binary()) for c in columns), asked.column("own")],
@@ -308,6 +321,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     own = "own array<struct<doc_id: long, n_tokens: long, weight: double, base: double, seen: double>>"
     schema = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     held = written_once(_by_bucket(tree.weights.where(F.col("n") < least), bits), folder, "weights")
+    removed(docs, folder, "tree")
     scored = []
     for part in range(PARTS):
         asked = (docs.select("doc_id", "text").where(F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)) == part)

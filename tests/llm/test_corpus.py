@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 from collections import Counter, defaultdict
 
@@ -205,6 +206,28 @@ def test_suffix_tree_is_a_distribution_and_beats_frequencies(spark, tmp_path):
         assert sum(chance(before, w) for w in root) + chance(before, None) == pytest.approx(1)
 
 
+def test_token_counts_and_base_scores_match_brute_force(spark, texts):
+    """Against plain counting, with texts that are null, empty, blank, repeated or very long."""
+    texts = [*texts, (60, "One ONE one\x0btwo \u00c9 \u00e9"), (61, "never seen")]
+    docs = table(spark, texts)
+    split = [(k, [w.lower() for w in (t or "").encode().split()] + [None]) for k, t in texts]
+    learned = [words for k, words in split if k is not None and k % 5 != 1]
+    counts = Counter(w for words in learned for w in words)
+    total, words_known = sum(counts.values()), len(counts)
+
+    def base(words):
+        return sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (words_known + 1))) for w in words)
+
+    def ordered(rows):
+        return sorted(rows, key=lambda r: (r[0] is None, r[0] or 0, r[1]))
+
+    expected = ordered((k, len(w), sum(x in counts for x in w), total, base(w)) for k, w in split)
+    found = ordered((r.doc_id, r.n_tokens, r.n_known, r.train_tokens, r.base_score)
+                    for r in suffix_tree.score_texts(docs, docs.where("doc_id % 5 != 1")).collect())
+    assert [r[:4] for r in found] == [r[:4] for r in expected]
+    assert [r[4] for r in found] == pytest.approx([r[4] for r in expected], rel=1e-5)
+
+
 def test_context_counts_whatever_the_size_of_the_corpus(spark):
     # The other words only make the corpus larger: the pair is less than a millionth of it.
     filler = " ".join(["x y"] * 20_000)
