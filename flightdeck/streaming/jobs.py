@@ -12,13 +12,10 @@ suits a daily run; without it the job keeps running.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from flightdeck.functions.dates import iso_timestamp
 from flightdeck.model.features import iso_timestamp_sql
@@ -119,43 +116,25 @@ def overdue_flights(flights: DataFrame, hours: int = OVERDUE_HOURS) -> DataFrame
     """Flights that were delivered, but not as landed or cancelled, by ``hours`` after their planned
     arrival: the flight, that deadline (``overdue_since``) and its last status before it.
 
-    Each flight has a small state with a timer for its deadline, which goes off once a row is
-    delivered after it. What comes later changes nothing, so the state ends there. Rows must
-    arrive in the order of ``ingested_at``.
+    Each flight is a session that lasts from its first row to its deadline, and ends once a row is
+    delivered after it. What comes later changes nothing. Rows must arrive in the order of
+    ``ingested_at``.
     """
     planned = F.unix_seconds(iso_timestamp(F.col("arrival.scheduled")))
     status = F.lower(F.btrim("flight_status", F.lit(" \t\r\n\f\x0b")))
-    # The watermark counts every row. It stays a millisecond behind, so that rows delivered at one
-    # instant may come in different batches.
-    rows = flights.withWatermark("ingested_at", "1 millisecond").select(
+    # The watermark counts every row.
+    rows = flights.withWatermark("ingested_at", "0 seconds").select(
         F.col("flight.iata").alias("flight_iata"), F.col("arrival.iata").alias("arrival_iata"),
         F.col("arrival.scheduled").alias("arrival_scheduled"), "ingested_at", "batch_id", "flight_status",
         F.coalesce(status.isin("landed", "cancelled"), F.lit(False)).alias("closed"),
-        ((planned + hours * 3600) * 1000).alias("deadline"))
-    in_time = F.coalesce(F.col("ingested_at") <= F.timestamp_millis("deadline"), F.lit(False))
-    found = (rows.where(in_time).withColumn("at", F.unix_micros("ingested_at")).groupBy(*_FLIGHT)
-             .applyInPandasWithState(_watch, ", ".join([*(f"{c} string" for c in _FLIGHT), "deadline long, last_status string"]),
-                                     "deadline long, closed boolean, at long, batch_id long, last_status string",
-                                     "append", GroupStateTimeout.EventTimeTimeout))
-    return found.select(*_FLIGHT, F.timestamp_millis("deadline").alias("overdue_since"), "last_status")
-
-
-def _watch(flight: tuple, batches: Iterator[pd.DataFrame], held: GroupState) -> Iterator[pd.DataFrame]:
-    """Keeps a flight's latest status until its deadline has passed; reports it then if it is open."""
-    if held.hasTimedOut:
-        deadline, closed, _, _, status = held.get
-        held.remove()
-        if not closed:
-            yield pd.DataFrame([[*flight, deadline, status]], columns=[*_FLIGHT, "deadline", "last_status"])
-        return
-    deadline, closed, *last = held.get if held.exists else (None, False, -1, -1, None)
-    for rows in batches:
-        for deadline, row_closed, *row in rows[["deadline", "closed", "at", "batch_id", "flight_status"]].itertuples(index=False):
-            closed = closed or row_closed
-            last = max(last, row, key=lambda x: (x[0], x[1], x[2] is not None, x[2] or ""))
-    held.update((int(deadline), bool(closed), int(last[0]), int(last[1]), last[2]))
-    # A timer goes off when the watermark has passed it.
-    held.setTimeoutTimestamp(int(deadline) - 1)
+        F.timestamp_seconds(planned + hours * 3600).alias("overdue_since"))
+    # A session ends a microsecond after the deadline, so a row delivered at the deadline is in it.
+    left = F.unix_micros("overdue_since") - F.unix_micros("ingested_at") + 1
+    session = F.session_window("ingested_at", F.make_interval(secs=(left / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(18,6)")))
+    last = F.max(F.struct("ingested_at", "batch_id", F.col("flight_status").isNotNull(), "flight_status"))
+    found = rows.where(F.col("ingested_at") <= F.col("overdue_since")).groupBy(*_FLIGHT, "overdue_since", session).agg(
+        F.bool_or("closed").alias("closed"), last["flight_status"].alias("last_status"))
+    return found.where("not closed").select(*_FLIGHT, "overdue_since", "last_status")
 
 
 def overdue_stream(flights: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

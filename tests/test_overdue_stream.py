@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import assert_matches_sql
+from helpers import assert_matches_sql, make_flights
 from flightdeck import schema as S
 from flightdeck.sources import tables
 from flightdeck.streaming import jobs as streams
@@ -37,3 +38,19 @@ def test_reports_survive_restarts(spark, small_dir, tmp_path, cuts):
     found = spark.read.schema(streams.OVERDUE).parquet(str(tmp_path / "table"))
     assert_matches_sql(found, small_dir, streams.STREAM_OVERDUE_FLIGHTS_SQL)
     assert found.count() > 50
+
+
+def test_deadlines_are_exact_and_flights_cost_no_python(spark, tmp_path):
+    """A row delivered at the deadline counts, a later one doesn't. Spark itself keeps the flights' state, as a
+    Python call for each flight is too slow for a large feed. The flights are made up for this test."""
+    due = dt.datetime(2026, 3, 5, 10, tzinfo=dt.timezone.utc)
+    rows = [("A1", "active", -9000), ("A1", "landed", 0), ("B2", None, -9000), ("B2", "diverted", 0), ("B2", "landed", 1),
+            (None, "active", -1), ("C3", "active", 1)]
+    make_flights(spark, [{"flight": code, "status": status, "arr_sched": "2026-03-03T10:00:00+00:00",
+                          "ingested": due + dt.timedelta(seconds=late)} for code, status, late in rows]).write.parquet(str(tmp_path / "source"))
+    stream = streams.read_stream(spark, str(tmp_path / "source"), S.STORE)
+    assert "Pandas" not in streams.overdue_flights(stream)._jdf.queryExecution().analyzed().toString()
+    streams.run(streams.overdue_stream(stream, str(tmp_path / "table"), str(tmp_path / "checkpoint")))
+    found = spark.read.schema(streams.OVERDUE).parquet(str(tmp_path / "table"))
+    assert {(row.flight_iata, row.last_status) for row in found.collect()} == {("B2", "diverted"), (None, "active")}
+    assert found.where(F.unix_seconds("overdue_since") != int(due.timestamp())).isEmpty()
