@@ -1,12 +1,14 @@
 """Flights linked in time: delays that an aircraft carries on, and connections at an airport.
 
 The feed delivers a flight several times, so its rows are merged first. Times are the planned ones.
-Both joins meet flights by place and part of the day, so a busy aircraft or hub is spread over many
+Both jobs meet flights by place and part of the day, so a busy aircraft or hub is spread over many
 tasks and nothing is compared with all flights.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ from flightdeck.functions.dates import iso_timestamp, utc_date
 from flightdeck.model.features import iso_timestamp_sql
 
 LEAST_CONNECTION, LONGEST_CONNECTION = 3600, 6 * 3600  # seconds between landing and departure
+_NEVER = 1 << 60  # seconds
+_SPANS = 20  # spans that a task takes together
+_CELLS = 1 << 21  # arrivals times destinations that are counted at once
 
 
 def planned_flights(flights: DataFrame, keys: dict[str, Column]) -> DataFrame:
@@ -61,24 +66,68 @@ def connecting_flights(flights: DataFrame, least: int = LEAST_CONNECTION, longes
     the origin: per origin, via and destination the pairs of flights (``connections``) and the
     shortest time from the first departure to the second arrival in whole minutes.
 
-    Flights of one route and time are counted first, so the pairs that meet at a hub depend on its
-    routes and not on how many flights there are."""
+    Pairs of flights are counted without being formed. An airport's time is cut into spans as long as
+    the time in which a passenger can leave. Arrivals of one span meet the totals of each destination's
+    departures in two spans, so the work grows with flights times destinations, also at a busy hub."""
     own = planned_flights(flights.where("departure.iata is not null and arrival.iata is not null"),
                           {"flight_iata": F.col("flight.iata"), "start": F.col("departure.iata"), "end": F.col("arrival.iata")})
-    own = own.select("start", "end", F.unix_seconds("planned_departure").alias("departs"), F.unix_seconds("planned_arrival").alias("lands"))
-    hour = 3600
-    first = own.groupBy(F.col("start").alias("origin"), F.col("end").alias("via"), "lands").agg(
-        F.count(F.lit(1)).alias("arriving"), F.max("departs").alias("left_at"))
-    first = first.withColumn("hour", F.explode(F.sequence(F.floor((F.col("lands") + least) / hour),
-                                                          F.floor((F.col("lands") + longest) / hour))))
-    second = own.groupBy(F.col("start").alias("via"), F.col("end").alias("destination"), "departs").agg(
-        F.count(F.lit(1)).alias("departing"), F.min("lands").alias("there_at"))
-    second = second.withColumn("hour", F.floor(F.col("departs") / hour))
-    pairs = first.join(second, ["via", "hour"]).where(
-        (F.col("departs") - F.col("lands")).between(least, longest) & (F.col("origin") != F.col("destination")))
-    return pairs.groupBy("origin", "via", "destination").agg(
-        F.sum(F.col("arriving") * F.col("departing")).alias("connections"),
-        F.floor(F.min(F.col("there_at") - F.col("left_at")) / 60).alias("shortest_minutes"))
+    departs, lands = F.unix_seconds("planned_departure"), F.unix_seconds("planned_arrival")
+    width = longest - least + 1
+    span = F.floor((departs - least) / width)
+
+    def end(arrives: bool, via: str, span: Column, other: str, at: Column, far: Column) -> Column:
+        return F.struct(F.lit(arrives).alias("arrives"), F.col(via).alias("via"), span.alias("span"),
+                        F.col(other).alias("other"), at.alias("at"), far.alias("far"))
+
+    # The other end of a flight counts from the change of plane: the least time in the air is the best.
+    ends = own.select(F.inline(F.array(end(True, "end", F.floor(lands / width), "start", lands, -departs),
+                                       end(False, "start", span, "end", departs, lands),
+                                       end(False, "start", span - 1, "end", departs, lands))))
+    counted = ends.groupBy("via", "span", "arrives", "other", "at").agg(F.count(F.lit(1)).alias("flights"), F.min("far").alias("far"))
+
+    def connect(group: pd.DataFrame) -> pd.DataFrame:
+        return _connections(group, least, longest)
+
+    found = counted.groupBy("via", F.floor(F.col("span") / _SPANS)).applyInPandas(connect, "origin string, via string, destination string, connections long, seconds long")
+    return found.groupBy("origin", "via", "destination").agg(
+        F.sum("connections").alias("connections"), F.floor(F.min("seconds") / 60).alias("shortest_minutes"))
+
+
+def _connections(group: pd.DataFrame, least: int, longest: int) -> pd.DataFrame:
+    """Connections at one airport in some consecutive spans, for each origin and destination."""
+    names, group["code"] = np.unique(group["other"].to_numpy(), return_inverse=True)
+    pairs, seconds = np.zeros((len(names), len(names)), np.int64), np.full((len(names), len(names)), _NEVER)
+    for span, rows in group.sort_values(["span", "code"]).groupby("span"):
+        arrives = rows["arrives"].to_numpy()
+        if arrives.all() or not arrives.any():
+            continue
+        (origin, origin_at, arriving, left), (column, departs, departing, lands) = (
+            [rows[c].to_numpy()[side] for c in ("code", "at", "flights", "far")] for side in (arrives, ~arrives))
+        # Row i of ``before`` counts the departures before time i.
+        times, place = np.unique(departs, return_inverse=True)
+        before = np.zeros((len(times) + 1, len(names)), np.int64)
+        before[place + 1, column] = departing
+        before = before.cumsum(axis=0)
+        # All arrivals of the span can reach a departure at ``middle``, so the earliest arrival at a
+        # destination is the least of those from a first departure up to there and from there to a last one.
+        middle = np.searchsorted(times, span * (longest - least + 1) + longest)
+        there = np.full((len(times) + 1, len(names)), _NEVER)
+        there[np.where(place < middle, place, place + 1), column] = lands
+        there[:middle + 1] = np.minimum.accumulate(there[:middle + 1][::-1])[::-1]
+        there[middle + 1:] = np.minimum.accumulate(there[middle + 1:])
+
+        first, last = np.searchsorted(times, origin_at + least), np.searchsorted(times, origin_at + longest, "right")
+        origins, begins = np.unique(origin, return_index=True)
+        step = max(1, _CELLS // len(origin))
+        for k in range(0, len(names), step):
+            some = slice(k, k + step)
+            pairs[origins, some] += np.add.reduceat((before[last, some] - before[first, some]) * arriving[:, None], begins)
+            best = np.minimum.reduceat(np.minimum(there[first, some], there[last, some]) + left[:, None], begins)
+            seconds[origins, some] = np.minimum(seconds[origins, some], best)
+    np.fill_diagonal(pairs, 0)
+    x, y = np.nonzero(pairs)
+    return pd.DataFrame({"origin": names[x], "via": group["via"].iloc[0], "destination": names[y],
+                         "connections": pairs[x, y], "seconds": seconds[x, y]})
 
 
 # Reference SQL (DuckDB).
