@@ -24,6 +24,9 @@ CSV_OPTIONS = {
     "multiLine": "true",
 }
 
+#: Rows of a CSV file.
+CSV_FILE_ROWS = 250_000
+
 
 def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
                   mode: str = "error") -> None:
@@ -46,12 +49,14 @@ def csv_ready(df: DataFrame) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "error") -> None:
-    """Writes CSV with a header. One file only on request: it funnels every row
-    through one task."""
+    """Writes CSV with a header, in files of at most ``CSV_FILE_ROWS`` rows: fields may hold line
+    breaks, so a reader takes each file whole. One file only on request: it funnels every
+    row through one task."""
     out = csv_ready(df)
     if single_file:
         out = out.coalesce(1)
-    out.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    rows = 0 if single_file else CSV_FILE_ROWS  # 0 is no limit
+    out.write.mode(mode).option("maxRecordsPerFile", rows).options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

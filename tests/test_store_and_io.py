@@ -14,7 +14,7 @@ from helpers import make_flights, multiset
 from flightdeck import queries as q
 from flightdeck import schema as S
 from flightdeck.operators import flatten, generate, state, store
-from flightdeck.sources import envelopes, files
+from flightdeck.sources import envelopes, files, tables
 from flightdeck.streaming import jobs as streams
 
 UTC = dt.timezone.utc
@@ -262,3 +262,12 @@ def test_report_streams_continue_after_a_stop(spark, tmp_path, small_dir, start,
         streams.run(start(streams.read_stream(spark, f"{inbox}/*", S.STORE), out, progress))
     want = batch_job(spark, small_dir)
     assert multiset(read(spark, out).select(*want.columns).collect()) == multiset(want.collect())
+
+
+def test_csv_files_hold_a_bounded_number_of_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "CSV_FILE_ROWS", 100)
+    df = spark.range(1000).coalesce(1)
+    files.write_csv(df, str(tmp_path / "csv"))
+    files.write_csv(df, str(tmp_path / "one"), single_file=True)
+    assert len(list((tmp_path / "csv").glob("*.csv"))) == 10 and len(list((tmp_path / "one").glob("*.csv"))) == 1
+    assert files.read_parquet_or_csv(spark, str(tmp_path / "csv"), df.schema).distinct().count() == 1000
