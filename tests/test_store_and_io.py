@@ -271,3 +271,14 @@ def test_csv_files_hold_a_bounded_number_of_rows(spark, tmp_path, monkeypatch):
     files.write_csv(df, str(tmp_path / "one"), single_file=True)
     assert len(list((tmp_path / "csv").glob("*.csv"))) == 10 and len(list((tmp_path / "one").glob("*.csv"))) == 1
     assert files.read_parquet_or_csv(spark, str(tmp_path / "csv"), df.schema).distinct().count() == 1000
+
+
+@pytest.mark.parametrize("kind", ["lines"])
+def test_exported_json_takes_a_part_of_its_text_on_disk(spark, small_dir, tmp_path, kind):
+    flights, out = tables.flight_records(spark, small_dir), tmp_path / kind
+    if kind == "lines":
+        envelopes.write_ndjson(flights, str(out))
+    else:
+        envelopes.write_envelope_files(envelopes.repack(flights), str(out))
+    text = spark.read.text(str(out)).selectExpr("sum(octet_length(value))").first()[0]
+    assert text > 500 * flights.count() and sum(f.stat().st_size for f in out.glob("part-*")) < text / 4
