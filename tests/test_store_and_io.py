@@ -273,7 +273,7 @@ def test_csv_files_hold_a_bounded_number_of_rows(spark, tmp_path, monkeypatch):
     assert files.read_parquet_or_csv(spark, str(tmp_path / "csv"), df.schema).distinct().count() == 1000
 
 
-@pytest.mark.parametrize("kind", ["lines"])
+@pytest.mark.parametrize("kind", ["lines", "pages"])
 def test_exported_json_takes_a_part_of_its_text_on_disk(spark, small_dir, tmp_path, kind):
     flights, out = tables.flight_records(spark, small_dir), tmp_path / kind
     if kind == "lines":
