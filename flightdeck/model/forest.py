@@ -27,8 +27,9 @@ TREES = 50
 DEPTH = 10
 SEED = 42
 #: Rows of a partition of the training table, and the fewest partitions it has. Trees are
-#: sampled by partition, so their number follows from the rows and not from the cluster.
-PARTITION_ROWS = 250_000
+#: sampled by partition, so their number follows from the rows and not from the cluster. Each tree
+#: level reads a partition's rows, two to four kilobytes each in memory, in one task.
+PARTITION_ROWS = 50_000
 LEAST_PARTITIONS = 8
 #: Copies of one training row that a task numbers at once.
 COPIES_AT_ONCE = 100_000

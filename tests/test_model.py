@@ -205,3 +205,10 @@ def test_fixed_order_keeps_every_copy(spark, monkeypatch):
     assert len({r.part for r in parts if r.x == 1}) > 4
     again = forest.in_fixed_order(rows.repartition(7), ["x", "y"]).withColumn("part", F.spark_partition_id()).collect()
     assert again == parts
+
+
+def test_training_partitions_stay_small(spark):
+    rows = spark.range(600_000).select((F.col("id") % 1000).alias("x"))
+    sizes = forest.in_fixed_order(rows, ["x"]).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in sizes) == 600_000
+    assert max(r["count"] for r in sizes) < 60_000
