@@ -5,7 +5,8 @@
 2. Store: an empty store is backfilled with the window's days; otherwise the deliveries so
    far add the days that the store lacks, and expired days are dropped.
 3. Flatten the live store to the flat Parquet table.
-4. Write the five report tables from the live store, which is cached for the steps.
+4. Write the five report tables from the live store. Each step reads the columns it needs from the
+   store's files: whole records take many times as much room in a cache.
 5. Retrain the delay model and save it with its feature preparation.
 """
 
@@ -34,18 +35,15 @@ def refresh(spark: SparkSession, responses: DataFrame, feed: DataFrame, work_dir
     steps.append(("ingest", "landing", landed.count()))
     root, out = f"{work_dir}/store", f"{work_dir}/runs/{as_of}-{uuid.uuid4().hex[:12]}"
     store.daily_update(spark, root, feed, as_of, days, lag)
-    live = store.read_store(spark, root).persist()
-    try:
-        steps.append(("store", "store", live.count()))
-        flat = wrangle.wrangle(spark, live, f"{out}/flat")
-        steps.append(("flatten", "flat", flat.first()["row_count"]))
-        for table, n in reports.write_traffic_reports(spark, live, f"{out}/reports").collect():
-            steps.append(("report", table, n))
-        for table, n in reports.write_status_reports(spark, live, f"{out}/reports").collect():
-            steps.append(("report", table, n))
-        if train_model:
-            quality = delay_model.delay_model_training(live, f"{out}/model")
-            steps.append(("model", "delay_model", quality.first()["test_rows"]))
-    finally:
-        live.unpersist()
+    live = store.read_store(spark, root)
+    steps.append(("store", "store", live.count()))
+    flat = wrangle.wrangle(spark, live, f"{out}/flat")
+    steps.append(("flatten", "flat", flat.first()["row_count"]))
+    for table, n in reports.write_traffic_reports(spark, live, f"{out}/reports").collect():
+        steps.append(("report", table, n))
+    for table, n in reports.write_status_reports(spark, live, f"{out}/reports").collect():
+        steps.append(("report", table, n))
+    if train_model:
+        quality = delay_model.delay_model_training(live, f"{out}/model")
+        steps.append(("model", "delay_model", quality.first()["test_rows"]))
     return spark.createDataFrame(steps, "step string, table_name string, row_count bigint")

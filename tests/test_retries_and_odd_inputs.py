@@ -68,6 +68,15 @@ def test_refresh_after_a_stop_equals_a_clean_run(spark, small_dir, tmp_path):
     assert sizes[0] == sizes[1] > 0
 
 
+def test_refresh_caches_no_whole_records(spark, small_dir, tmp_path, monkeypatch):
+    cached, write = [], refresh.reports.write_status_reports
+    monkeypatch.setattr(refresh.reports, "write_status_reports",
+                        lambda session, live, path: cached.append(live.storageLevel.useMemory) or write(session, live, path))
+    refresh.refresh(spark, tables.api_responses(spark, small_dir), tables.flight_records(spark, small_dir), str(tmp_path),
+                    dt.date(2026, 3, 20), train_model=False)
+    assert cached == [False]
+
+
 def test_values_of_another_json_type_are_null(spark):
     body = ('{"data": [{"flight_date": "d", "flight_status": 5, "departure": {"terminal": 3, "gate": true, "iata": "DEL",'
             ' "icao": {"a": 1}, "delay": 7}}, 9]}')
