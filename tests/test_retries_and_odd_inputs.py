@@ -29,6 +29,17 @@ def test_body_verdicts(spark):
     assert found == BODIES
 
 
+def test_values_of_other_types_become_null_beside_sound_records(spark):
+    """The records are made up."""
+    sound = '{"flight_status": "a\\": 5", "departure": {"delay": 5, "gate": "7"}}'
+    odd = '{"flight_status" : 5, "live": {"a": 1}, "departure": {"delay": 5, "gate": 7}, "arrival": {"gate": "B"}}'
+    body = f'{{"data": [{sound}, {odd}, {sound}]}}'
+    rows = spark.createDataFrame([(1, None, body)], "response_id long, fetched_at timestamp, body string")
+    found = envelopes.unpack_records(rows).orderBy("position").select(
+        "flight_status", "live", "departure.delay", "departure.gate", "arrival.gate").collect()
+    assert [tuple(r) for r in found] == [('a": 5', None, 5, "7", None), (None, None, 5, None, "B"), ('a": 5', None, 5, "7", None)]
+
+
 def test_large_body_keeps_its_records(spark):
     record = F.concat(F.lit('{"data": ['), F.repeat(F.lit('{"flight_status": "' + "x" * 1000 + '"}, '), 135_000),
                       F.lit("{}]}"))
