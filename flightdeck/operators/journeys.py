Merge each aircraft's flights once (knock_on_delays)

Symptom: the job shuffled 235 MB for 0.07 GB of flight records and used 678 CPU seconds a GB.
Evidence: the plan read, parsed and merged all deliveries four times, because the later steps each need other columns of the merged flights.
Fix: the merged flights are written once to the shared folder and read from there; days are summed up straight from them, without merging landings again.
Effect: at 1 GB of input CPU 1010 -> 527 s, shuffle 2.25 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.38 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 436 -> 236 MB; at 6 GB of input CPU 4351 -> 2140 s, shuffle 13.21 -> 6.57 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 2.24 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 604 -> 403 MB; with hot keys, at 1 GB of input CPU 955 -> 592 s, shuffle 2.25 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.38 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 436 -> 236 MB.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from flightdeck.functions.dates import iso_timestamp, utc_date
 from flightdeck.model.features import iso_timestamp_sql
+from flightdeck.session import run_dir, saved
 
 LEAST_CONNECTION, LONGEST_CONNECTION = 3600, 6 * 3600  # seconds between landing and departure
 _NEVER = 1 << 60  # seconds
@@ -39,8 +40,9 @@ def knock_on_delays(flights: DataFrame) -> DataFrame:
     """Each flight with the last planned arrival of its aircraft before it departs (``previous_arrival``),
     that arrival's delay, and whether the aircraft came in after the planned departure
     (``late_inbound``, null if either is unknown)."""
-    own = planned_flights(flights.where("aircraft.registration is not null"),
-                          {"registration": F.col("aircraft.registration"), "flight_iata": F.col("flight.iata")})
+    own = saved(planned_flights(flights.where("aircraft.registration is not null"),
+                                {"registration": F.col("aircraft.registration"), "flight_iata": F.col("flight.iata")}),
+                run_dir(flights.sparkSession, "aircraft_flights"))
     landed = F.struct(F.col("planned_arrival").alias("time"), F.max("arrival_delay").alias("delay"))
     arrivals = own.groupBy("registration", "planned_arrival").agg(landed.alias("landed"))
     events = own.drop("arrival_delay").withColumn("at", F.col("planned_departure")).unionByName(
@@ -50,7 +52,12 @@ def knock_on_delays(flights: DataFrame) -> DataFrame:
 
     earlier = Window.partitionBy("registration", "day").orderBy("at", "departs").rowsBetween(Window.unboundedPreceding, 0)
     today = events.withColumn("today", F.last("landed", ignorenulls=True).over(earlier)).where("departs")
-    days = events.groupBy("registration", "day").agg(F.max("landed").alias("landed"))
+    # Of landings at one time, the greatest is the one with the greatest known delay.
+    landings = own.select("registration", utc_date(F.col("planned_arrival")).alias("day"),
+                          F.struct(F.col("planned_arrival").alias("time"), F.col("arrival_delay").alias("delay")).alias("landed"))
+    days = (own.select("registration", utc_date(F.col("planned_departure")).alias("day"))
+            .unionByName(landings, allowMissingColumns=True)
+            .groupBy("registration", "day").agg(F.max("landed").alias("landed")))
     before = Window.partitionBy("registration").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     carried = days.select("registration", "day", F.last("landed", ignorenulls=True).over(before).alias("carried"))
 
