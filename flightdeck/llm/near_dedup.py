Compare near copies without a step for each shingle (op8)

Symptom: finding near copies used 464 CPU seconds a GB on 0.51 GB of documents, 348 of them in Python.
Evidence: a profile of the Python steps showed most time in the search for a common order of shingles, which ran for every pair, in Python sets built for each text of a group, and in 48 passes over all shingles for the sketches.
Fix: shingles that only one text has are left out first, so the search runs only where common ones differ in order; shared shingles are counted with array operations; the smallest draws of a sketch are looked for among the low ones.
Effect: at 0.6 GB of input CPU 741 -> 543 s, shuffle 1.60 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.60 GB, longest task 27 -> 15 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 15056 -> 3108 s, shuffle 23.28 -> 23.28 GB, spill 0.00 -> 0.00 GB, read 15.20 -> 15.20 GB, longest task 129 -> 32 s, peak JVM execution memory of a task 579 -> 579 MB; with hot keys, at 0.6 GB of input CPU 7086 -> 1124 s, shuffle 1.81 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 526 -> 50 s, peak JVM execution memory of a task 377 -> 377 MB.

@@ -34,6 +34,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 16
 PICKS = 3
+#: Shingles of each text, about, among which its smallest are searched. If they are too few, all are.
+LOW_DRAWS = 24
 #: Texts of one sketch's group that meet in a block, on either side.
 BLOCK_TEXTS = 512
 
@@ -43,16 +45,27 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 _SEEDS = np.arange(1, SKETCHES + 1, dtype=np.uint64) * _STEP
 
 
+def _places(values: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each value stands in the sorted ``known`` ones, and whether it is there."""
+    if len(known) == 0:
+        return np.zeros(len(values), dtype=np.int64), np.zeros(len(values), dtype=bool)
+    at = np.searchsorted(known, values) % len(known)
+    return at, known[at] == values
+
+
 def order_sketches(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """``SKETCHES`` hashes for each row of shingles; rows without shingles get zeros."""
     counts = np.diff(rows)
     row = np.repeat(np.arange(len(counts)), counts)
     group = values ^ mix(row.astype(np.uint64))
-    order = np.argsort(group, kind="stable")
+    # Only shingles that a text repeats have to be told apart.
+    in_order = np.sort(group)
+    repeated = np.flatnonzero(_places(group, np.unique(in_order[1:][in_order[1:] == in_order[:-1]]))[1])
+    order = repeated[np.argsort(group[repeated], kind="stable")]
     fresh = np.ones(len(order), dtype=bool)
     fresh[1:] = group[order[1:]] != group[order[:-1]]
     first = np.flatnonzero(fresh)
-    occurrence = np.empty(len(order), dtype=np.uint64)
+    occurrence = np.zeros(len(group), dtype=np.uint64)
     occurrence[order] = np.arange(len(order)) - np.repeat(first, np.diff(np.append(first, len(order))))
     labelled = mix(values + occurrence * _STEP)
 
@@ -68,14 +81,21 @@ def order_sketches(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
         inside = counts[row] >= PICKS
         labelled, sizes = labelled[inside], counts[many]
         starts = np.cumsum(sizes) - sizes
+        limits = np.repeat((np.minimum(LOW_DRAWS / sizes, 1 - 1e-15) * 2.0**64).astype(np.uint64), sizes)
         for k in range(SKETCHES):
             drawn = mix(labelled + _SEEDS[k])
+            low = drawn <= limits
+            found = np.add.reduceat(low, starts, dtype=np.int64)
+            if found.min() < PICKS:
+                low, found = np.ones(len(drawn), dtype=bool), sizes
+            low = np.flatnonzero(low)
+            drawn, begins = drawn[low], np.cumsum(found) - found
             picks = np.empty((PICKS, len(many)), dtype=np.int64)
             for pick in range(PICKS):
-                least = np.minimum.reduceat(drawn, starts)
-                picks[pick] = np.flatnonzero(drawn == np.repeat(least, sizes))
+                least = np.minimum.reduceat(drawn, begins)
+                picks[pick] = np.flatnonzero(drawn == np.repeat(least, found))
                 drawn[picks[pick]] = _LAST
-            picks.sort(axis=0)
+            picks = np.sort(low[picks], axis=0)
             total = np.full(len(many), k, dtype=np.uint64)
             for pick in picks:
                 total = mix(total * _STEP + labelled[pick])
@@ -115,20 +135,35 @@ def common_in_order(left: np.ndarray, right: np.ndarray, band: int) -> int:
     return matched + rest - (state & ((1 << rest) - 1)).bit_count()
 
 
+def _without_ends(left: np.ndarray, right: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
+    """How many values two sequences begin and end with alike, and what is between."""
+    ends = 0
+    for step in (1, -1):
+        size = min(len(left), len(right))
+        differ = np.flatnonzero(left[::step][:size] != right[::step][:size])
+        size = int(differ[0]) if len(differ) else size
+        left, right = (x[size:] if step > 0 else x[:len(x) - size] for x in (left, right))
+        ends += size
+    return ends, left, right
+
+
 def aligned(left: np.ndarray, right: np.ndarray) -> bool:
-    """Whether two shingle sequences are near-duplicates. The band is as wide as the number of
-    shingles that near-duplicates may have apart, so it excludes none."""
+    """Whether two shingle sequences are near-duplicates. Only shingles that both have can be in
+    common, and where these are in the same order they need no search. The band is as wide as the
+    number of shingles that near-duplicates may have apart, so it excludes none."""
     total = len(left) + len(right)
+
+    def enough(common: int) -> bool:
+        return common >= SIMILARITY * (total - common) - 1e-9
+
+    outer, left, right = _without_ends(left, right)
+    inner, left, right = _without_ends(
+        left[_places(left, np.sort(right))[1]], right[_places(right, np.sort(left))[1]])
+    common = outer + inner
+    if enough(common) or not enough(common + min(len(left), len(right))):
+        return enough(common)
     band = int(total * (1 - SIMILARITY) / (1 + SIMILARITY)) + 1
-    head = min(len(left), len(right))
-    differ = np.flatnonzero(left[:head] != right[:head])
-    head = int(differ[0]) if len(differ) else head
-    left, right = left[head:], right[head:]
-    tail = min(len(left), len(right))
-    differ = np.flatnonzero(left[::-1][:tail] != right[::-1][:tail])
-    tail = int(differ[0]) if len(differ) else tail
-    common = head + tail + common_in_order(left[:len(left) - tail], right[:len(right) - tail], band)
-    return common >= SIMILARITY * (total - common) - 1e-9
+    return enough(common + common_in_order(left, right, band))
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,22 +193,28 @@ class _Text(NamedTuple):
     component: bytes
     stray: bool
     shingles: np.ndarray
-    distinct: set[int]
 
 
 def _links(block: list[_Text]) -> Iterator[tuple[bytes, bytes]]:
     """Links between the strays of a block and its other side that join two components."""
+    strays, others = ([x for x in block if x.stray is stray] for stray in (True, False))
+    if not strays or not others:
+        return
     linked = set()
-    others = [y for y in block if not y.stray]
-    for x in (x for x in block if x.stray):
-        for y in others:
+    # Every text of a group has a shingle.
+    sizes = np.array([len(y.shingles) for y in others])
+    known, codes = np.unique(np.concatenate([y.shingles for y in others]), return_inverse=True)
+    for x in strays:
+        at, there = _places(x.shingles, known)
+        shared = np.zeros(len(known), dtype=bool)
+        shared[at[there]] = True
+        less, more = np.minimum(sizes, len(x.shingles)), np.maximum(sizes, len(x.shingles))
+        # No more shingles than these can be in common, in whatever order.
+        common = np.minimum(np.add.reduceat(shared[codes], np.cumsum(sizes) - sizes, dtype=np.int64), less)
+        for k in np.flatnonzero(common >= SIMILARITY * (less + more - common) - 1e-9):
+            y = others[k]
             both = frozenset((x.component, y.component))
-            less, more = sorted((len(x.shingles), len(y.shingles)))
-            if len(both) == 1 or both in linked or less < SIMILARITY * more:
-                continue
-            repeats = min(len(x.shingles) - len(x.distinct), len(y.shingles) - len(y.distinct))
-            common = len(x.distinct & y.distinct) + repeats
-            if common >= SIMILARITY * (less + more - common) - 1e-9 and aligned(x.shingles, y.shingles):
+            if len(both) == 2 and both not in linked and aligned(x.shingles, y.shingles):
                 linked.add(both)
                 yield x.key, y.key
 
@@ -191,7 +232,7 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         yield block
                         place, block = (sketch, row, column), []
                     own = values.hashes[values.rows[k]:values.rows[k + 1]]
-                    block.append(_Text(*text, own, set(own.tolist())))
+                    block.append(_Text(*text, own))
         yield block
 
     for block in blocks():
